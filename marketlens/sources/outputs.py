@@ -34,3 +34,32 @@ def write_and_count(spark: SparkSession, df: DataFrame, path: str,
     """
     write_table(df, path, partition_by)
     return spark.read.parquet(path).count()
+
+
+OUTPUT_DIR_KEY = "marketlens.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs write their outputs.
+
+    Taken from the session setting ``marketlens.output.dir``; failing that, a
+    ``marketlens-output`` folder in the session's shared checkpoint folder
+    (``spark.checkpoint.dir``).  On a local master with neither set, a fresh
+    scratch folder is created once per session.
+    """
+    root = spark.conf.get(OUTPUT_DIR_KEY, None)
+    if root:
+        return root.rstrip("/")
+    cp = spark.conf.get("spark.checkpoint.dir", None)
+    if cp:
+        root = f"{cp.rstrip('/')}/marketlens-output"
+    elif spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="marketlens-output-")
+    else:
+        raise RuntimeError(
+            f"set {OUTPUT_DIR_KEY} (or spark.checkpoint.dir) to a shared folder for job outputs"
+        )
+    spark.conf.set(OUTPUT_DIR_KEY, root)
+    return root
