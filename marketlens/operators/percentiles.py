@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import col_of
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 1_000
 # Width of the bracket around each level, as a multiple of the sketch error.
 BRACKET_FACTOR = 10
 

@@ -19,6 +19,7 @@ from marketlens.plans import approx as A
 from marketlens.plans import listings as L
 from marketlens.plans import models as M
 from marketlens.plans import purchases as P
+from marketlens.operators.positions import materialize
 from marketlens.plans.runs import run_listing_reports, run_purchase_reports
 from marketlens.sources.outputs import output_root, write_table
 from marketlens.sources.tables import load_listing_tables, load_purchase_tables, read_table
@@ -39,7 +40,10 @@ def publish(
 
 
 def _sample(spark: SparkSession, root: str) -> DataFrame:
-    return L.listing_sample(load_listing_tables(spark, root))
+    """The listing sample, materialised once: reports read it several times
+    (statistics, medians, modes), and recomputing it would repeat the
+    outlier cut-offs and the flats-listings shuffle join each time."""
+    return materialize(L.listing_sample(load_listing_tables(spark, root)))
 
 
 # --------------------------------------------------------------------------

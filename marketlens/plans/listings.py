@@ -73,7 +73,8 @@ def flat_outlier_bounds(flats: DataFrame, approximate: bool = False) -> DataFram
     sketch estimate, within a tenth of a percent of rank.
     """
     return percentile_bounds(
-        flats, BOUND_SPEC, BOUND_TYPES, approximate=approximate, accuracy=10_000
+        flats, BOUND_SPEC, BOUND_TYPES, approximate=approximate,
+        accuracy=10_000 if approximate else None,
     )
 
 
