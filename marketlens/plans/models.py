@@ -233,10 +233,14 @@ def days_on_market_model(sample: DataFrame) -> DataFrame:
     """Predict days on market of closed listings (linear model on log days).
 
     Features: log area, rooms and balconies (with unknown indicators), metro
-    flag, log unit price, publication year and month.  Returns id, actual
-    and predicted days, and the split.
+    flag, log unit price, publication year and month, and the log of the
+    days from publication to the latest publication date in the data - a
+    listing published shortly before the snapshot can only have closed
+    quickly.  Returns id, actual and predicted days, and the split.
     """
     closed = sample.where(F.col("days_exposition").isNotNull())
+    latest = sample.agg(F.max("first_day_exposition").alias("_latest"))
+    closed = closed.crossJoin(F.broadcast(latest))
     feats = closed.select(
         "id",
         F.col("days_exposition").alias("days"),
@@ -250,6 +254,7 @@ def days_on_market_model(sample: DataFrame) -> DataFrame:
         F.log("unit_price").alias("log_price"),
         F.year("first_day_exposition").cast("double").alias("year"),
         F.month("first_day_exposition").cast("string").alias("month"),
+        F.log1p(F.greatest(F.datediff("_latest", "first_day_exposition"), F.lit(0))).alias("log_horizon"),
         holdout_split("id").alias("split"),
     ).where(F.col("log_area").isNotNull() & F.col("log_price").isNotNull())
     pipeline = Pipeline(
@@ -258,7 +263,7 @@ def days_on_market_model(sample: DataFrame) -> DataFrame:
             OneHotEncoder(inputCol="month_ix", outputCol="month_vec", handleInvalid="keep"),
             VectorAssembler(
                 inputCols=["log_area", "rooms_f", "rooms_unknown", "balcony_f", "balcony_unknown",
-                           "metro", "log_price", "year", "month_vec"],
+                           "metro", "log_price", "year", "month_vec", "log_horizon"],
                 outputCol="features",
             ),
             LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0),
