@@ -177,3 +177,74 @@ def equal_tiers(
     label_arr = F.array(*[F.lit(x) for x in labels])
     tile = tile_of(F.col("_pos"), n, len(labels))
     return positioned.withColumn(out, label_arr[tile - 1]).drop("_pos")
+
+
+def _range_column(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool],
+                  rows_per_range: int, seed: int) -> Column:
+    """Range index of each row in the total order, from sampled boundaries."""
+    n = df.count()
+    ranges = max(1, math.ceil(n / max(1, rows_per_range)))
+    if ranges == 1:
+        return F.lit(0)
+    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
+    sample = [tuple(r) for r in df.select(*cols).sample(False, fraction, seed).collect()]
+    sample.sort(key=cmp_to_key(lambda a, b: _compare(a, b, ascending)))
+    step = len(sample) / ranges
+    bounds: list[tuple] = []
+    for i in range(1, ranges):
+        b = sample[min(len(sample) - 1, int(i * step))]
+        if not bounds or _compare(bounds[-1], b, ascending) < 0:
+            bounds.append(b)
+    return sum((_after(cols, ascending, b).cast("int") for b in bounds), F.lit(0))
+
+
+def with_previous(
+    df: DataFrame,
+    order: Sequence[tuple[str, bool]],
+    carry: Sequence[str],
+    prefix: str = "prev_",
+    rows_per_range: int = ROWS_PER_RANGE,
+    seed: int = 11,
+) -> DataFrame:
+    """Add, for each row, the ``carry`` columns of the row just before it in ``order``.
+
+    A ``lag`` over a window partitioned by an entity sends each entity to one
+    task, so an entity holding a third of all rows would run alone.  Here the
+    total order (entity first, then a unique tie-break) is cut into sampled
+    ranges; ``lag`` runs within each range, and the first row of a range
+    takes its predecessor from the last row of the previous non-empty range,
+    found in a table with one row per range (broadcast: its size is bounded
+    by the number of ranges).  The first row overall gets nulls.  The order
+    must be ascending; output columns are the input's plus ``prefix + c``.
+    """
+    cols = [c for c, _ in order]
+    ascending = [a for _, a in order]
+    if not cols or not all(ascending):
+        raise ValueError("with_previous needs a non-empty, all-ascending order")
+    ranged = df.withColumn("_range", _range_column(df, cols, ascending, rows_per_range, seed))
+    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, ascending))
+    within = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry],
+    )
+    # Struct comparison is lexicographic with nulls first, like the window order.
+    key = F.struct(*[F.col(c) for c in cols])
+    last_of_range = ranged.groupBy("_range").agg(
+        F.max_by(F.struct(*[F.col(c) for c in carry]), key).alias("_last")
+    )
+    # Each range's predecessor is the last row of the closest earlier range.
+    pw = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_range.select(
+        "_range",
+        F.last("_last", ignorenulls=True).over(pw).alias("_pred"),
+    )
+    joined = within.join(F.broadcast(carried), "_range", "left")
+    first = F.col("_rn") == 1
+    return joined.select(
+        *[c for c in within.columns if c not in ("_range", "_rn") and not c.startswith(prefix)],
+        *[
+            F.when(first, F.col("_pred")[c]).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
+            for c in carry
+        ],
+    )

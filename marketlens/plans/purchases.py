@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import event_date, event_time, month_start, seconds_between
+from marketlens.functions.dates import event_date, event_time, month_start
 from marketlens.functions.numeric import (
     count_where,
     ratio,
@@ -32,7 +32,7 @@ from marketlens.functions.numeric import (
     rounded_share,
 )
 from marketlens.operators.percentiles import join_on_keys, percentile_columns, percentile_table
-from marketlens.operators.positions import equal_tiers, materialize
+from marketlens.operators.positions import equal_tiers, materialize, with_previous
 from marketlens.operators.segments import payer_group
 
 REGULAR_MIN_PURCHASES = 25
@@ -366,17 +366,24 @@ def race_frequency_tiers(
     return agg.select("tier", "race", F.col("buyers").cast("long"), "paying_buyers", "mean_gap")
 
 
-def purchase_gaps(purchases: DataFrame) -> DataFrame:
-    """Days since the same player's previous transaction, for every distinct transaction."""
+def purchase_gaps(purchases: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
+    """Days since the same player's previous transaction, for every distinct transaction.
+
+    The previous transaction is found over ranges of the whole order (player,
+    date, time, id) rather than per player, so one very active player is
+    spread over several tasks (see ``operators.positions.with_previous``).
+    """
     txns = distinct_transactions(purchases).select(
         "transaction_id", "id", event_date("date").alias("purchase_date"), "time"
     )
-    w = Window.partitionBy("id").orderBy("purchase_date", "time", "transaction_id")
-    return txns.select(
+    order = [("id", True), ("purchase_date", True), ("time", True), ("transaction_id", True)]
+    with_prev = with_previous(materialize(txns), order, ["id", "purchase_date"], rows_per_range=rows_per_range)
+    same_player = F.col("prev_id") == F.col("id")
+    return with_prev.select(
         "transaction_id",
         "id",
         "purchase_date",
-        F.datediff("purchase_date", F.lag("purchase_date").over(w)).cast("int").alias("gap_days"),
+        F.when(same_player, F.datediff("purchase_date", "prev_purchase_date")).cast("int").alias("gap_days"),
     )
 
 
@@ -699,11 +706,11 @@ def purchase_integrity_checks(
     known_players = players.select("id", F.lit(True).alias("_player_ok"))
     known_items = items.select("item_code", F.lit(True).alias("_item_ok"))
     t = txns.join(known_players, "id", "left").join(_dim(known_items), "item_code", "left")
-    delay = seconds_between("received_at", event_time("date", "time"))
+    late = F.col("received_at") > event_time("date", "time") + F.expr("INTERVAL 1 HOUR")
     per_txn = t.agg(
         count_where(F.col("_player_ok").isNull()).alias("unknown_player"),
         count_where(F.col("_item_ok").isNull()).alias("unknown_item"),
-        count_where(delay > 3600).alias("late_arrival"),
+        count_where(late).alias("late_arrival"),
     )
     known_races = races.select("race_id", F.lit(True).alias("_race_ok"))
     per_player = players.join(_dim(known_races), "race_id", "left").agg(

@@ -136,3 +136,30 @@ def test_rounding_helpers(spark):
         rounded_share(F.lit(1), F.lit(8), 2).alias("e"),
     ).first()
     assert (row.a, row.b, row.c, row.d, row.e) == (19900.0, 20000.0, 2.0, 0.67, 0.13)
+
+
+@pytest.mark.parametrize("rows_per_range", [5, 10_000])
+def test_previous_row_across_ranges(spark, rows_per_range):
+    from marketlens.operators.positions import with_previous
+
+    rng = random.Random(9)
+    # Player 1 holds most rows, so ranges must split inside one player.
+    rows = [(1 if rng.random() < 0.6 else rng.randint(2, 6), rng.randint(0, 20), i) for i in range(120)]
+    df = spark.createDataFrame(rows, "pid long, day long, tid long")
+    out = with_previous(df, [("pid", True), ("day", True), ("tid", True)], ["pid", "day"], rows_per_range=rows_per_range)
+    got = {r.tid: (r.prev_pid, r.prev_day) for r in out.collect()}
+    ordered = sorted(rows)
+    expect = {ordered[0][2]: (None, None)}
+    for a, b in zip(ordered, ordered[1:]):
+        expect[b[2]] = (a[0], a[1])
+    assert got == expect
+
+
+def test_purchase_gaps_split_over_ranges(spark, tables_dir):
+    from marketlens.plans import purchases as P
+    from marketlens.sources.tables import read_table
+
+    pur = read_table(spark, tables_dir, "purchases")
+    small = {r.transaction_id: r.gap_days for r in P.purchase_gaps(pur, rows_per_range=3000).collect()}
+    whole = {r.transaction_id: r.gap_days for r in P.purchase_gaps(pur).collect()}
+    assert small == whole
