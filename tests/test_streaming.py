@@ -135,3 +135,39 @@ def test_feed_monitor_counts_repeats(spark, feed, scratch_dir):
     got = S.read_amount_anomalies(spark, scratch_dir).agg(F.sum("rows"), F.sum("repeats")).first()
     assert got[0] == allrows.count()
     assert got[1] == allrows.count() - allrows.select("transaction_id").distinct().count()
+
+
+def test_item_hourly_sales_and_late_arrivals(spark, feed, scratch_dir):
+    folder, allrows = feed
+    txns = P.distinct_transactions(allrows)
+    S.start_item_hourly_sales(_stream(spark, folder), f"{scratch_dir}/hourly").awaitTermination()
+    hour = F.date_trunc("hour", event_time("date", "time")).cast("timestamp_ntz")
+    expect = txns.where(F.col("amount") > 0).groupBy(hour, "item_code").agg(F.count("*"), F.sum("amount"))
+    ok, why = same_rows(_rows(S.read_item_hourly_sales(spark, f"{scratch_dir}/hourly")), _rows(expect))
+    assert ok, why
+
+    S.start_late_arrivals(_stream(spark, folder), f"{scratch_dir}/late").awaitTermination()
+    from marketlens.functions.dates import seconds_between
+
+    delay = seconds_between("received_at", event_time("date", "time"))
+    expect = txns.groupBy(event_date("date")).agg(F.count("*"), F.count_if(delay > 3600), F.max(delay))
+    ok, why = same_rows(_rows(S.read_late_arrivals(spark, f"{scratch_dir}/late")), _rows(expect))
+    assert ok, why
+
+
+def test_listing_flow(spark, scratch_dir, tmp_path):
+    from marketlens.functions.dates import add_rounded_days
+    from marketlens.sources.schemas import ADVERTISEMENT
+    from tests.conftest import data_dir
+
+    ads = spark.read.schema(ADVERTISEMENT).parquet(f"{data_dir()}/odd/advertisement.parquet")
+    feed_dir = str(tmp_path / "ads")
+    ads.repartition(3).write.parquet(feed_dir)
+    stream = folder_stream(spark, feed_dir, "advertisement", max_files_per_trigger=1)
+    S.start_listing_daily_flow(stream, scratch_dir).awaitTermination()
+    pub = ads.groupBy(F.col("first_day_exposition").alias("day")).count()
+    rem = ads.where(F.col("days_exposition").isNotNull()).groupBy(
+        add_rounded_days("first_day_exposition", "days_exposition").alias("day")).count()
+    expect = pub.join(rem, "day", "full").select("day", F.coalesce(pub["count"], F.lit(0)), F.coalesce(rem["count"], F.lit(0)))
+    ok, why = same_rows(_rows(S.read_listing_daily_flow(spark, scratch_dir)), _rows(expect))
+    assert ok, why
