@@ -198,31 +198,44 @@ def _range_column(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool],
     return sum((_after(cols, ascending, b).cast("int") for b in bounds), F.lit(0))
 
 
-def with_previous(
+def add_range(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
-    carry: Sequence[str],
-    prefix: str = "prev_",
     rows_per_range: int = ROWS_PER_RANGE,
     seed: int = 11,
 ) -> DataFrame:
-    """Add, for each row, the ``carry`` columns of the row just before it in ``order``.
-
-    A ``lag`` over a window partitioned by an entity sends each entity to one
-    task, so an entity holding a third of all rows would run alone.  Here the
-    total order (entity first, then a unique tie-break) is cut into sampled
-    ranges; ``lag`` runs within each range, and the first row of a range
-    takes its predecessor from the last row of the previous non-empty range,
-    found in a table with one row per range (broadcast: its size is bounded
-    by the number of ranges).  The first row overall gets nulls.  The order
-    must be ascending; output columns are the input's plus ``prefix + c``.
-    """
+    """Add ``_range``: the index of the contiguous slice of the total order
+    ``order`` that each row falls in (about ``rows_per_range`` rows each)."""
     cols = [c for c, _ in order]
     ascending = [a for _, a in order]
-    if not cols or not all(ascending):
-        raise ValueError("with_previous needs a non-empty, all-ascending order")
-    ranged = df.withColumn("_range", _range_column(df, cols, ascending, rows_per_range, seed))
-    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, ascending))
+    return df.withColumn("_range", _range_column(df, cols, ascending, rows_per_range, seed))
+
+
+def _ascending_order(order: Sequence[tuple[str, bool]]) -> list[str]:
+    cols = [c for c, _ in order]
+    if not cols or not all(a for _, a in order):
+        raise ValueError("the order must be non-empty and all ascending")
+    return cols
+
+
+def _from_earlier_ranges(per_range: DataFrame, col: str) -> DataFrame:
+    """For each range, the last non-null ``col`` of the ranges before it.
+
+    ``per_range`` has one row per range, so this window and the broadcast
+    that follows are bounded by the number of ranges.
+    """
+    pw = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(
+        per_range.select("_range", F.last(col, ignorenulls=True).over(pw).alias("_pred"))
+    )
+
+
+def previous_within_ranges(
+    ranged: DataFrame, order: Sequence[tuple[str, bool]], carry: Sequence[str], prefix: str = "prev_"
+) -> DataFrame:
+    """``carry`` columns of the preceding row in ``order``, for a frame with ``_range``."""
+    cols = _ascending_order(order)
+    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, [True] * len(cols)))
     within = ranged.select(
         "*",
         F.row_number().over(w).alias("_rn"),
@@ -233,18 +246,53 @@ def with_previous(
     last_of_range = ranged.groupBy("_range").agg(
         F.max_by(F.struct(*[F.col(c) for c in carry]), key).alias("_last")
     )
-    # Each range's predecessor is the last row of the closest earlier range.
-    pw = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_of_range.select(
-        "_range",
-        F.last("_last", ignorenulls=True).over(pw).alias("_pred"),
-    )
-    joined = within.join(F.broadcast(carried), "_range", "left")
+    joined = within.join(_from_earlier_ranges(last_of_range, "_last"), "_range", "left")
     first = F.col("_rn") == 1
     return joined.select(
-        *[c for c in within.columns if c not in ("_range", "_rn") and not c.startswith(prefix)],
+        *[c for c in ranged.columns],
         *[
             F.when(first, F.col("_pred")[c]).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
             for c in carry
         ],
     )
+
+
+def carry_forward_within_ranges(
+    ranged: DataFrame, order: Sequence[tuple[str, bool]], flag: str, carry: Sequence[str], out: str
+) -> DataFrame:
+    """Struct ``out`` of the ``carry`` columns of the latest row at or before
+    each row (in ``order``) whose ``flag`` is true, for a frame with ``_range``."""
+    cols = _ascending_order(order)
+    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, [True] * len(cols))).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    marked = F.when(F.col(flag), F.struct(*[F.col(c) for c in carry]))
+    within = ranged.withColumn("_cur", F.last(marked, ignorenulls=True).over(w))
+    key = F.when(F.col(flag), F.struct(*[F.col(c) for c in cols]))
+    last_of_range = ranged.groupBy("_range").agg(F.max_by(marked, key).alias("_last"))
+    joined = within.join(_from_earlier_ranges(last_of_range, "_last"), "_range", "left")
+    return joined.select(*ranged.columns, F.coalesce("_cur", "_pred").alias(out))
+
+
+def with_previous(
+    df: DataFrame,
+    order: Sequence[tuple[str, bool]],
+    carry: Sequence[str],
+    prefix: str = "prev_",
+    rows_per_range: int = ROWS_PER_RANGE,
+    seed: int = 11,
+) -> DataFrame:
+    """Add, for each row, the ``carry`` columns of the row just before it in ``order``.
+
+    A ``lag`` over a window partitioned by an entity sends each entity to one
+    task, so an entity holding a third of all rows would run alone.  Here the
+    total order (entity first, then a unique tie-break) is cut into sampled
+    ranges; ``lag`` runs within each range, and the first row of a range
+    takes its predecessor from the last row of the previous non-empty range,
+    found in a table with one row per range (broadcast: its size is bounded
+    by the number of ranges).  The first row overall gets nulls.  The order
+    must be ascending; output columns are the input's plus ``prefix + c``.
+    """
+    _ascending_order(order)
+    ranged = add_range(df, order, rows_per_range, seed)
+    return previous_within_ranges(ranged, order, carry, prefix).drop("_range")

@@ -171,3 +171,32 @@ def test_listing_flow(spark, scratch_dir, tmp_path):
     expect = pub.join(rem, "day", "full").select("day", F.coalesce(pub["count"], F.lit(0)), F.coalesce(rem["count"], F.lit(0)))
     ok, why = same_rows(_rows(S.read_listing_daily_flow(spark, scratch_dir)), _rows(expect))
     assert ok, why
+
+
+@pytest.mark.parametrize("rows_per_range", [7, 100_000])
+def test_sessions_split_over_ranges_match_brute_force(spark, rows_per_range):
+    import datetime as dt
+    import random
+
+    rng = random.Random(4)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for t in range(150):
+        pid = 1 if rng.random() < 0.6 else rng.randint(2, 4)
+        rows.append((t, pid, base + dt.timedelta(minutes=rng.randint(0, 600)), float(rng.choice([0, 5, 10]))))
+    df = spark.createDataFrame(rows, "transaction_id long, id long, event_time timestamp_ntz, amount double")
+    got = sorted(tuple(r) for r in S.sessions_of(df, rows_per_range=rows_per_range).collect())
+    expect = []
+    for pid in sorted({r[1] for r in rows}):
+        evs = sorted((r[2], r[0], r[3]) for r in rows if r[1] == pid)
+        cur = None
+        for ts, _, amt in evs:
+            if cur is None or ts >= cur[2] + dt.timedelta(minutes=30):
+                if cur:
+                    expect.append(tuple(cur))
+                cur = [pid, ts, ts, 0, 0.0]
+            cur[2] = ts
+            cur[3] += 1
+            cur[4] += amt if amt > 0 else 0.0
+        expect.append(tuple(cur))
+    assert got == sorted(expect)
