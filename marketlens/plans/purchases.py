@@ -78,7 +78,7 @@ def payer_share_by_race(players: DataFrame, races: DataFrame) -> DataFrame:
         F.count("*").alias("_players"),
         count_where(F.col("payer") == 1).alias("_payers"),
     )
-    joined = races.join(F.broadcast(per_race), "race_id", "left")
+    joined = races.join(per_race, "race_id", "left")
     agg = joined.groupBy("race").agg(
         F.coalesce(F.sum("_players"), F.lit(0)).cast("long").alias("players"),
         F.sum("_payers").cast("long").alias("_payers"),

@@ -254,11 +254,14 @@ def start_player_running_totals(stream: DataFrame, out: str, **trigger) -> Strea
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest batch per key."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_top", F.max("batch_id").over(w)).where(
-        F.col("batch_id") == F.col("_top")
-    ).drop("_top", "batch_id")
+    """Rows of the latest batch per key.
+
+    The latest batch id per key is one small aggregation; a join on (key,
+    batch id) then keeps that version's rows, so a key with many rows is
+    not funnelled through one window partition.
+    """
+    newest = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return df.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
 def read_player_running_totals(spark: SparkSession, out: str) -> DataFrame:
