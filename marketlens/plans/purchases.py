@@ -2,8 +2,8 @@
 
 Two readings of the purchase log appear, and each report states which it uses:
 
-* *as stored*: every row counts, repeats included (the original study's
-  figures);
+* *as stored*: every row counts, repeats included (the headline player and
+  purchase reports);
 * *distinct transactions*: rows sharing a ``transaction_id`` are identical
   copies and count once (:func:`distinct_transactions`).
 

@@ -1,4 +1,4 @@
-"""Readers for the two study domains.
+"""Readers for the two data domains.
 
 A table called ``name`` lives at ``{root}/{name}.parquet`` (a file or a folder
 of part files).  Readers always apply the declared schema from
