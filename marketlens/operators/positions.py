@@ -43,7 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force the upstream shuffle to be recomputed.  Without
     one, the frame is persisted to memory and disk instead.
     """
-    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
+    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        sc = df.sparkSession.sparkContext
+        if sc.getCheckpointDir() is None:
+            # Named as a session setting after start-up: point the context at it.
+            sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
