@@ -8,8 +8,6 @@ rounds halves to even; both work on the shortest decimal form of a double, so
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,16 +48,6 @@ def rounded_share(num: str | Column, den: str | Column, digits: int) -> Column:
     return F.round(exact_ratio(num, den), digits).cast("double")
 
 
-def decimal_lit(value: float) -> Column:
-    """A decimal literal holding exactly the written value (0.1 stays 0.1)."""
-    return F.lit(Decimal(repr(float(value))))
-
-
-def ceil_rank(p: float, n: str | Column) -> Column:
-    """Smallest integer k with k >= p * n, computed without binary error."""
-    return F.ceil(decimal_lit(p) * col_of(n).cast("decimal(20,0)")).cast("long")
-
-
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (0 when none)."""
     return F.count_if(cond).cast("long")

@@ -7,7 +7,7 @@ against that one broadcast row, so trimming never shuffles the fact table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +89,3 @@ def outlier_checks(
 def with_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     """Attach the one-row ``bounds`` to every row (a broadcast of one row)."""
     return df.crossJoin(F.broadcast(bounds))
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in df.columns if c not in set(cols)])

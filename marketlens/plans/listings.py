@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import add_rounded_days, month_name, month_start
-from marketlens.functions.numeric import count_where, exact_ratio, ratio, round_half_away, round_half_even, rounded_share
+from marketlens.functions.numeric import count_where, ratio, round_half_away, round_half_even, rounded_share
 from marketlens.operators.modes import grouped_modes
 from marketlens.operators.percentiles import (
     approx_percentiles,
