@@ -82,6 +82,7 @@ def percentile_table(
     kind: str = "discrete",
     accuracy: int = DEFAULT_ACCURACY,
     out: str = "value",
+    bounded_domain: bool = False,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys``.
 
@@ -89,7 +90,15 @@ def percentile_table(
     the ``keys``, ``p`` (double), ``out`` (the percentile, as a double) and
     ``n`` (the group's non-null count).  Groups with no non-null value are
     absent; callers outer-join to keep them.
+
+    ``bounded_domain`` is for values whose set of possible values is small by
+    construction (a price rounded to hundreds within a band, a month):
+    values are then counted per group and ranked by a running sum over the
+    distinct values, in two shuffles instead of four.  Without that bound
+    the sketch-bracketed path keeps every window small.
     """
+    if bounded_domain:
+        return _percentiles_by_value_counts(df, keys, value, probs, kind, out)
     levels = _levels(probs)
     keys = list(keys)
     margin = BRACKET_FACTOR / accuracy
@@ -197,11 +206,62 @@ def percentile_table(
     )
 
 
+def _percentiles_by_value_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    probs: Sequence[float],
+    kind: str,
+    out: str,
+) -> DataFrame:
+    levels = _levels(probs)
+    keys = list(keys)
+    counts = (
+        df.select(*keys, col_of(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(F.count("*").alias("_c"))
+    )
+    cum = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    # Running and total counts first; the levels are exploded afterwards so
+    # that they do not multiply the counts.
+    ranked = counts.select(
+        *keys,
+        "_v",
+        "_c",
+        F.sum("_c").over(cum).alias("_cum"),
+        F.sum("_c").over(whole).alias("_n"),
+    ).withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(len(levels) - 1))))
+    k_lo, k_hi, frac = _target_ranks(kind, _decimal_array(levels)[F.col("_i")], F.col("_n"))
+
+    def pick(k: Column) -> Column:
+        return F.max(F.when((F.col("_cum") - F.col("_c") < k) & (F.col("_cum") >= k), F.col("_v")))
+
+    picked = ranked.groupBy(*keys, "_i").agg(
+        F.first("_n").alias("n"),
+        pick(k_lo).alias("_vlo"),
+        pick(k_hi).alias("_vhi"),
+        F.first(frac).alias("_frac"),
+    )
+    result = F.col("_vlo") if kind == "discrete" else (
+        (1.0 - F.col("_frac")) * F.col("_vlo") + F.col("_frac") * F.col("_vhi")
+    )
+    levels_arr = F.array(*[F.lit(p) for p in levels])
+    return picked.select(
+        *keys,
+        levels_arr[F.col("_i")].alias("p"),
+        result.alias(out),
+        F.col("n").cast("long").alias("n"),
+    )
+
+
 def percentile_columns(
     df: DataFrame,
     keys: Sequence[str],
     specs: dict[str, tuple[str | Column, float, str]],
     accuracy: int = DEFAULT_ACCURACY,
+    bounded_domain: bool = False,
 ) -> DataFrame:
     """Several exact percentiles per group as one wide row per group.
 
@@ -235,7 +295,8 @@ def percentile_columns(
         ).select(*keys, F.col("_s.m").alias("_measure"), F.col("_s.v").alias("_value"))
         probs = sorted({float(specs[m][1]) for m in members})
         table = percentile_table(
-            stacked, keys + ["_measure"], "_value", probs, kind, accuracy, out="_pv"
+            stacked, keys + ["_measure"], "_value", probs, kind, accuracy, out="_pv",
+            bounded_domain=bounded_domain,
         )
         wanted = F.array(
             *[

@@ -35,6 +35,9 @@ from marketlens.sources.tables import ListingTables
 METRO = "Nordgrad"
 PROVINCE = "province"
 TOWN = "town"
+# Unit prices are whole hundreds inside the band, so a group holds at most
+# 3,201 distinct unit prices: a proven bound that lets unit-price percentiles
+# use the value-count path (``bounded_domain=True``).
 PRICE_BAND = (20_000, 340_000)
 
 # Time-on-market buckets: inclusive day ranges; anything else (open listings,
@@ -381,7 +384,7 @@ def city_price_monthly(sample: DataFrame) -> DataFrame:
     stats = rows.groupBy(*keys).agg(
         F.count("*").alias("listings"), F.avg("unit_price").alias("price_mean")
     )
-    med = percentile_columns(rows, keys, {"price_median": ("unit_price", 0.5, "discrete")})
+    med = percentile_columns(rows, keys, {"price_median": ("unit_price", 0.5, "discrete")}, bounded_domain=True)
     return join_on_keys(stats, med, keys, "left").select(
         "city", "month", F.col("listings").cast("long"), "price_mean", "price_median"
     )
@@ -496,7 +499,7 @@ def price_profile_by_rooms(sample: DataFrame) -> DataFrame:
         F.stddev_samp("unit_price").alias("price_stddev"),
         F.avg("total_area").alias("area_mean"),
     )
-    med = percentile_columns(closed, keys, {"price_median": ("unit_price", 0.5, "discrete")})
+    med = percentile_columns(closed, keys, {"price_median": ("unit_price", 0.5, "discrete")}, bounded_domain=True)
     return join_on_keys(stats, med, keys, "left").select(
         "region",
         F.col("rooms").cast("int"),
@@ -568,7 +571,7 @@ def settlement_kind_profile(
         F.count("days_exposition").alias("closed"),
         F.avg("unit_price").alias("price_mean"),
     )
-    med = percentile_columns(rows, ["type"], {"price_median": ("unit_price", 0.5, "discrete")})
+    med = percentile_columns(rows, ["type"], {"price_median": ("unit_price", 0.5, "discrete")}, bounded_domain=True)
     return join_on_keys(stats, med, ["type"], "left").select(
         "type",
         F.col("listings").cast("long"),
@@ -594,7 +597,7 @@ def city_price_stats(sample: DataFrame) -> DataFrame:
         F.avg("unit_price").alias("mean"),
         F.stddev_samp("unit_price").alias("stddev"),
     )
-    med = percentile_columns(sample, ["city"], {"median": ("unit_price", 0.5, "interpolated")})
+    med = percentile_columns(sample, ["city"], {"median": ("unit_price", 0.5, "interpolated")}, bounded_domain=True)
     return join_on_keys(stats, med, ["city"], "left").select(
         "city",
         F.col("listings").cast("long"),

@@ -52,6 +52,25 @@ def test_discrete_and_interpolated_percentiles_match_brute_force(spark):
     assert ("empty", 0.5) not in disc
 
 
+def test_value_count_path_matches_brute_force(spark):
+    rng = random.Random(8)
+    rows = [(g, float(rng.randint(0, 30) * 100)) for g, n in [("a", 1), ("b", 4), ("c", 999)] for _ in range(n)]
+    rows += [(None, 500.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.07, 0.1, 0.5, 0.99]
+    disc = {(r.g, r.p): r.value for r in percentile_table(df, ["g"], "v", probs, bounded_domain=True).collect()}
+    interp = {r.g: r.value for r in percentile_table(df, ["g"], "v", [0.5], "interpolated", bounded_domain=True).collect()}
+    by = defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            by[g].append(v)
+    assert set(interp) == set(by)
+    for g, vs in by.items():
+        for p in probs:
+            assert disc[(g, p)] == _disc(vs, p)
+        assert interp[g] == _median(vs)
+
+
 def test_edge_case_percentiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
     got = {r.p: r.value for r in percentile_table(df, [], "v", [0.01, 0.5, 0.99]).collect()}
