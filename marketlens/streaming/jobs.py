@@ -310,21 +310,41 @@ def sessions_of(
     )
 
 
+SESSION_BUCKETS = 1024
+
+
 def start_player_sessions(stream: DataFrame, out: str, **trigger) -> StreamingQuery:
     """Keep every player's sessions current as transactions arrive.
 
-    Each batch appends its new transactions to an event store, then
-    recomputes the sessions of just the players it touched from their full
-    history and writes them as that player's new version.  A late row that
-    bridges two sessions merges them; one that lands in a gap splits nothing
-    and extends a session, exactly as a batch recomputation would.
+    Each batch appends its new transactions to an event store partitioned
+    by a hash bucket of the player id, then recomputes the sessions of just
+    the players it touched from their full history and writes them as that
+    player's new version.  Only the buckets the batch touched are read back
+    (at most ``SESSION_BUCKETS`` bucket numbers reach the driver), so a batch
+    that touches few players reads a small part of the history.  A late row
+    that bridges two sessions merges them; one that lands in a gap extends a
+    session, exactly as a batch recomputation would.
     """
     spark = stream.sparkSession
+    store = f"{out.rstrip('/')}/events"
 
     def batch(df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        rows = df.select("transaction_id", "id", event_time("date", "time").alias("event_time"), "amount")
-        write_partial(rows, out, "events", batch_id)
-        history = read_partials(spark, out, "events").where(F.col("batch_id") <= batch_id).drop("batch_id")
+        bucket = F.pmod(F.xxhash64("id"), F.lit(SESSION_BUCKETS)).cast("int")
+        rows = df.select(
+            "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount",
+            bucket.alias("bucket"), F.lit(batch_id).alias("batch_id"),
+        )
+        rows.write.mode("overwrite").partitionBy("bucket", "batch_id").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(store)
+        touched_buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        if not touched_buckets:
+            return {"sessions": sessions_of(rows.drop("bucket", "batch_id"))}
+        history = (
+            spark.read.parquet(store)
+            .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
+            .drop("bucket", "batch_id")
+        )
         touched = history.join(rows.select("id").distinct(), "id", "left_semi")
         return {"sessions": sessions_of(touched)}
 
