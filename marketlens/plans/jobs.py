@@ -247,6 +247,10 @@ def purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
     return P.purchase_gaps(_t(spark, root).purchases)
 
 
+def purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return P.purchase_sessions(_t(spark, root).purchases)
+
+
 def active_buyers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return P.active_buyers(t.players, t.purchases)

@@ -33,6 +33,7 @@ from marketlens.functions.numeric import (
 )
 from marketlens.operators.percentiles import join_on_keys, percentile_columns, percentile_table
 from marketlens.operators.positions import equal_tiers, materialize, with_previous
+from marketlens.operators.sessions import sessions_of
 from marketlens.operators.segments import payer_group
 
 REGULAR_MIN_PURCHASES = 25
@@ -387,6 +388,21 @@ def purchase_gaps(purchases: DataFrame, rows_per_range: int = 2_000_000) -> Data
     )
 
 
+def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Purchase sessions per player over the whole log (distinct transactions).
+
+    A session is a burst of transactions separated by less than
+    ``gap_minutes``; the same definition the session stream maintains
+    incrementally, computed here in one batch over ranges of the whole order.
+    """
+    events = distinct_transactions(purchases).select(
+        "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount"
+    )
+    return sessions_of(materialize(events), gap_minutes).select(
+        "id", "session_start", "session_end", F.col("purchases").cast("long"), "spend"
+    )
+
+
 # --------------------------------------------------------------------------
 # Distinct-transaction reports
 # --------------------------------------------------------------------------

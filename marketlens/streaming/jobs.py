@@ -23,10 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import add_rounded_days, event_date, event_time, seconds_between
-from marketlens.operators.positions import add_range, carry_forward_within_ranges, previous_within_ranges
+from marketlens.operators.sessions import sessions_of
 from marketlens.streaming.feeds import read_partials, start_partials, write_partial
 
-SESSION_GAP_MINUTES = 30
 LATE_SECONDS = 3600
 CLOSE_AFTER_HOURS = 24
 
@@ -281,35 +280,6 @@ def read_player_running_totals(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def sessions_of(
-    events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, rows_per_range: int = 2_000_000
-) -> DataFrame:
-    """Sessions per player from (id, event_time, amount, transaction_id) rows.
-
-    A new session starts at a player's first transaction and wherever the
-    gap to the previous one is ``gap_minutes`` or more.  The previous
-    transaction and the current session start are found over ranges of the
-    whole order (player, time, id), not per player, so one very active player
-    is spread over several tasks; the sessions are then a plain aggregation.
-    """
-    order = [("id", True), ("event_time", True), ("transaction_id", True)]
-    ranged = add_range(events, order, rows_per_range)
-    with_prev = previous_within_ranges(ranged, order, ["id", "event_time"])
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    starts = (
-        F.col("prev_id").isNull()
-        | (F.col("prev_id") != F.col("id"))
-        | (F.col("event_time") >= F.col("prev_event_time") + gap)
-    )
-    flagged = with_prev.withColumn("_start", starts)
-    carried = carry_forward_within_ranges(flagged, order, "_start", ["event_time"], "_session")
-    return carried.groupBy("id", F.col("_session.event_time").alias("session_start")).agg(
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("purchases"),
-        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0)).alias("spend"),
-    )
-
-
 SESSION_BUCKETS = 1024
 
 

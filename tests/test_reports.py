@@ -204,3 +204,18 @@ def test_scans_read_only_needed_columns(spark, tables_dir):
     schemas = [line for line in sample_plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("airports_nearest" not in line for line in schemas)
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,town)" in sample_plan
+
+
+def test_batch_sessions_equal_stream_definition(spark, tables_dir):
+    from marketlens.functions.dates import event_time
+    from marketlens.sources.tables import read_table
+    from marketlens.streaming.jobs import sessions_of
+
+    pur = read_table(spark, tables_dir, "purchases")
+    got = sorted(tuple(r) for r in P.purchase_sessions(pur).collect())
+    events = P.distinct_transactions(pur).select(
+        "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount"
+    )
+    small = sorted(tuple(r) for r in sessions_of(events, rows_per_range=5000).collect())
+    assert got == small
+    assert sum(r[3] for r in got) == pur.select("transaction_id").distinct().count()
