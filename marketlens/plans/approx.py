@@ -29,12 +29,20 @@ def approx_amount_quantiles(purchases: DataFrame, probs=AMOUNT_LEVELS, accuracy:
 
 
 def approx_buyers_per_item(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers per item code, with exact distinct positive transactions."""
+    """Estimated distinct buyers per item code, with exact distinct positive transactions.
+
+    The sketch and the exact count run as two aggregations joined on the
+    item: in one aggregate, Spark's rewrite of the exact distinct count would
+    carry a sketch buffer for every (item, transaction) pair.
+    """
     pos = purchases.where(positive())
-    return pos.groupBy("item_code").agg(
-        F.approx_count_distinct("id", rsd).cast("long").alias("buyers_estimate"),
-        F.count_distinct("transaction_id").cast("long").alias("purchases"),
+    buyers = pos.groupBy("item_code").agg(
+        F.approx_count_distinct("id", rsd).cast("long").alias("buyers_estimate")
+    )
+    txns = distinct_transactions(pos).groupBy("item_code").agg(
+        F.count("*").cast("long").alias("purchases")
     )
+    return buyers.join(txns, "item_code").select("item_code", "buyers_estimate", "purchases")
 
 
 def approx_daily_distinct_buyers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
