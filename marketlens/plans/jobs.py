@@ -223,7 +223,11 @@ def players_load(spark: SparkSession, root: str) -> DataFrame:
 
 def purchases_load(spark: SparkSession, root: str) -> DataFrame:
     clean = P.clean_purchases(_t(spark, root).purchases)
-    return publish(spark, "purchases_clean", clean, partition_by=["event_date"])
+    # Range-partitioning on (date, id) gives each task a contiguous slice of
+    # days, so each writes files for only a few date folders, and a very
+    # busy day is still split across tasks.
+    ranged = clean.repartitionByRange("event_date", "transaction_id")
+    return publish(spark, "purchases_clean", ranged, partition_by=["event_date"])
 
 
 def purchases_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -280,7 +280,7 @@ def read_player_running_totals(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-SESSION_BUCKETS = 1024
+SESSION_BUCKETS = 64
 
 
 def start_player_sessions(stream: DataFrame, out: str, **trigger) -> StreamingQuery:
@@ -304,7 +304,10 @@ def start_player_sessions(stream: DataFrame, out: str, **trigger) -> StreamingQu
             "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount",
             bucket.alias("bucket"), F.lit(batch_id).alias("batch_id"),
         )
-        rows.write.mode("overwrite").partitionBy("bucket", "batch_id").option(
+        # Few files per bucket and batch: range-partition on (bucket, player,
+        # time) so each task covers a contiguous run of buckets, and a bucket
+        # holding a very active player is still split across tasks.
+        rows.repartitionByRange("bucket", "id", "event_time").write.mode("overwrite").partitionBy("bucket", "batch_id").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(store)
         touched_buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
