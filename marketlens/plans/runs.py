@@ -6,6 +6,8 @@ output root with ``mode("overwrite")``: a rerun after a stop replaces earlier
 outputs and leaves exactly one complete copy of each.  The listing sample,
 which every listing report reads, is written first and the reports are
 computed from the written table, so the trimming and joins run once.
+Every report of a run uses the same DataFrames, whose file listing is taken
+once when they are created: all reports see one snapshot of the tables.
 """
 
 from __future__ import annotations
