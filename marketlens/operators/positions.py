@@ -113,23 +113,7 @@ def with_global_position(
     """
     cols = [c for c, _ in order]
     ascending = [a for _, a in order]
-    n = df.count()
-    ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-    if ranges > 1:
-        fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
-        sample = [tuple(r) for r in df.select(*cols).sample(False, fraction, seed).collect()]
-        sample.sort(key=cmp_to_key(lambda a, b: _compare(a, b, ascending)))
-        step = len(sample) / ranges
-        bounds = []
-        for i in range(1, ranges):
-            b = sample[min(len(sample) - 1, int(i * step))]
-            if not bounds or _compare(bounds[-1], b, ascending) < 0:
-                bounds.append(b)
-        range_col = sum(
-            (_after(cols, ascending, b).cast("int") for b in bounds), F.lit(0)
-        )
-    else:
-        range_col = F.lit(0)
+    range_col, n = _range_column(df, cols, ascending, rows_per_range, seed)
 
     ranged = df.withColumn("_range", range_col)
     counts = sorted(
@@ -185,12 +169,13 @@ def equal_tiers(
 
 
 def _range_column(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool],
-                  rows_per_range: int, seed: int) -> Column:
-    """Range index of each row in the total order, from sampled boundaries."""
+                  rows_per_range: int, seed: int) -> tuple[Column, int]:
+    """Range index of each row in the total order (from sampled boundaries)
+    and the row count."""
     n = df.count()
     ranges = max(1, math.ceil(n / max(1, rows_per_range)))
     if ranges == 1:
-        return F.lit(0)
+        return F.lit(0), n
     fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
     sample = [tuple(r) for r in df.select(*cols).sample(False, fraction, seed).collect()]
     sample.sort(key=cmp_to_key(lambda a, b: _compare(a, b, ascending)))
@@ -200,7 +185,7 @@ def _range_column(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool],
         b = sample[min(len(sample) - 1, int(i * step))]
         if not bounds or _compare(bounds[-1], b, ascending) < 0:
             bounds.append(b)
-    return sum((_after(cols, ascending, b).cast("int") for b in bounds), F.lit(0))
+    return sum((_after(cols, ascending, b).cast("int") for b in bounds), F.lit(0)), n
 
 
 def add_range(
@@ -213,7 +198,7 @@ def add_range(
     ``order`` that each row falls in (about ``rows_per_range`` rows each)."""
     cols = [c for c, _ in order]
     ascending = [a for _, a in order]
-    return df.withColumn("_range", _range_column(df, cols, ascending, rows_per_range, seed))
+    return df.withColumn("_range", _range_column(df, cols, ascending, rows_per_range, seed)[0])
 
 
 def _ascending_order(order: Sequence[tuple[str, bool]]) -> list[str]:
