@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.positions import add_range, carry_forward_within_ranges, previous_within_ranges
@@ -37,3 +37,64 @@ def sessions_of(
         F.count("*").alias("purchases"),
         F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0)).alias("spend"),
     )
+
+
+def merge_sessions(
+    sessions: DataFrame,
+    events: DataFrame,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+    rows_per_range: int = 2_000_000,
+) -> DataFrame:
+    """Merge new events into existing sessions.
+
+    ``sessions`` has (id, session_start, session_end, purchases, spend) -
+    sessions already separated by at least ``gap_minutes``; ``events`` has
+    (transaction_id, id, event_time, amount).  Both become intervals, sorted
+    per player by start; an interval opens a new session when it starts at
+    least ``gap_minutes`` after the latest end seen so far for that player
+    (a running maximum, since an event can fall inside a long session).
+    The running maximum and the session start are computed over ranges of
+    the whole order, like :func:`sessions_of`, so one busy player is spread
+    over several tasks.  Returns the merged sessions.
+    """
+    intervals = sessions.select(
+        "id",
+        F.col("session_start").alias("_s"),
+        F.col("session_end").alias("_e"),
+        F.lit(0).alias("_kind"),
+        F.lit(0).cast("long").alias("_tid"),
+        F.col("purchases").cast("long").alias("_n"),
+        F.col("spend").alias("_spend"),
+    ).unionByName(
+        events.select(
+            "id",
+            F.col("event_time").alias("_s"),
+            F.col("event_time").alias("_e"),
+            F.lit(1).alias("_kind"),
+            F.col("transaction_id").cast("long").alias("_tid"),
+            F.lit(1).cast("long").alias("_n"),
+            F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
+        )
+    )
+    order = [("id", True), ("_s", True), ("_kind", True), ("_tid", True)]
+    ranged = add_range(intervals, order, rows_per_range)
+    sort = [F.col(c).asc_nulls_first() for c, _ in order]
+    # Latest end before each row, within its range and player ...
+    w_in = Window.partitionBy("_range", "id").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_pm_in", F.max("_e").over(w_in))
+    # ... and in the player's earlier ranges (one row per range and player).
+    per = ranged.groupBy("_range", "id").agg(F.max("_e").alias("_range_max"))
+    w_prev = Window.partitionBy("id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per.select("_range", "id", F.max("_range_max").over(w_prev).alias("_pm_prev"))
+    joined = within.join(carried, ["_range", "id"], "left")
+    latest_end = F.greatest("_pm_in", "_pm_prev")
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    flagged = joined.withColumn(
+        "_start", latest_end.isNull() | (F.col("_s") >= latest_end + gap)
+    ).drop("_pm_in", "_pm_prev")
+    starts = carry_forward_within_ranges(flagged, order, "_start", ["_s"], "_session")
+    return starts.groupBy("id", F.col("_session._s").alias("session_start")).agg(
+        F.max("_e").alias("session_end"),
+        F.sum("_n").alias("purchases"),
+        F.sum("_spend").alias("spend"),
+    )

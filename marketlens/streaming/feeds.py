@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,8 +48,13 @@ def folder_stream(
     return reader.parquet(folder)
 
 
-def write_partial(df: DataFrame, out: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{part}/batch_id={batch_id}")
+def write_partial(
+    df: DataFrame, out: str, part: str, batch_id: int, partition_by: list[str] | None = None
+) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{out.rstrip('/')}/{part}/batch_id={batch_id}")
 
 
 def start_partials(
@@ -59,12 +65,24 @@ def start_partials(
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> StreamingQuery:
-    """Run ``batch_fn`` on every micro-batch and write its partial tables idempotently."""
+    """Run ``batch_fn`` on every micro-batch and write its partial tables idempotently.
+
+    ``partition_by`` optionally names partition columns per partial table
+    (within the batch's folder), so readers can prune on them.
+    """
+    partition_by = partition_by or {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for part, df in batch_fn(batch, batch_id).items():
-            write_partial(df, out, part, batch_id)
+        # Several partial tables read the same micro-batch: keep it for the
+        # duration of the handler instead of re-running the source and state.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for part, df in batch_fn(batch, batch_id).items():
+                write_partial(df, out, part, batch_id, partition_by.get(part))
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import add_rounded_days, event_date, event_time, seconds_between
-from marketlens.operators.sessions import sessions_of
+from marketlens.operators.sessions import SESSION_GAP_MINUTES, merge_sessions, sessions_of
 from marketlens.streaming.feeds import read_partials, start_partials, write_partial
 
 LATE_SECONDS = 3600
@@ -281,52 +281,62 @@ def read_player_running_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 SESSION_BUCKETS = 64
+SESSION_SCHEMA = (
+    "id long, session_start timestamp_ntz, session_end timestamp_ntz, purchases long, spend double"
+)
+
+
+def _session_records(spark: SparkSession, out: str, before_batch: int, buckets: list[int]) -> DataFrame:
+    """Current sessions (latest record per key, not deleted) in the given buckets."""
+    try:
+        changes = read_partials(spark, out, "sessions")
+    except AnalysisException:  # nothing written yet
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    changes = changes.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < before_batch))
+    latest = _latest(changes, ["id", "session_start"])
+    return latest.where(~F.col("deleted")).select("id", "session_start", "session_end", "purchases", "spend")
 
 
 def start_player_sessions(stream: DataFrame, out: str, **trigger) -> StreamingQuery:
     """Keep every player's sessions current as transactions arrive.
 
-    Each batch appends its new transactions to an event store partitioned
-    by a hash bucket of the player id, then recomputes the sessions of just
-    the players it touched from their full history and writes them as that
-    player's new version.  Only the buckets the batch touched are read back
-    (at most ``SESSION_BUCKETS`` bucket numbers reach the driver), so a batch
-    that touches few players reads a small part of the history.  A late row
-    that bridges two sessions merges them; one that lands in a gap extends a
-    session, exactly as a batch recomputation would.
+    The output is a changelog of session records keyed by (player, session
+    start), partitioned by batch and by a hash bucket of the player.  Each
+    batch reads only the current sessions of the players it touched that lie
+    within one gap of its new transactions (bucket-pruned), merges the new
+    transactions into them (:func:`marketlens.operators.sessions.merge_sessions`),
+    and writes the merged sessions plus a deletion record for every old
+    session that was absorbed.  A late transaction that bridges two sessions
+    merges them; one in a gap opens or extends a session.  Work per batch
+    follows the sessions near the new transactions, not the full history.
     """
     spark = stream.sparkSession
-    store = f"{out.rstrip('/')}/events"
+    gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
 
     def batch(df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         bucket = F.pmod(F.xxhash64("id"), F.lit(SESSION_BUCKETS)).cast("int")
-        rows = df.select(
-            "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount",
-            bucket.alias("bucket"), F.lit(batch_id).alias("batch_id"),
-        )
-        # Few files per bucket and batch: range-partition on (bucket, player,
-        # time) so each task covers a contiguous run of buckets, and a bucket
-        # holding a very active player is still split across tasks.
-        rows.repartitionByRange("bucket", "id", "event_time").write.mode("overwrite").partitionBy("bucket", "batch_id").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(store)
-        touched_buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            return {"sessions": sessions_of(rows.drop("bucket", "batch_id"))}
-        history = (
-            spark.read.parquet(store)
-            .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
-            .drop("bucket", "batch_id")
+        rows = df.select("transaction_id", "id", event_time("date", "time").alias("event_time"), "amount")
+        buckets = [r.b for r in rows.select(bucket.alias("b")).distinct().collect()]
+        span = rows.groupBy("id").agg(F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"))
+        current = _session_records(spark, out, batch_id, buckets) if buckets else spark.createDataFrame([], SESSION_SCHEMA)
+        near = current.join(span, "id").where(
+            (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap)
+        ).drop("_lo", "_hi")
+        merged = merge_sessions(near, rows)
+        absorbed = near.join(merged.select("id", "session_start"), ["id", "session_start"], "left_anti")
+        records = merged.select(*[F.col(c) for c in ["id", "session_start", "session_end", "purchases", "spend"]],
+                                F.lit(False).alias("deleted")).unionByName(
+            absorbed.withColumn("deleted", F.lit(True))
         )
-        touched = history.join(rows.select("id").distinct(), "id", "left_semi")
-        return {"sessions": sessions_of(touched)}
+        return {"sessions": records.withColumn("bucket", bucket)}
 
-    return start_partials(dedup_transactions(stream), out, _checkpoint(out), batch, **trigger)
+    return start_partials(dedup_transactions(stream), out, _checkpoint(out), batch,
+                          partition_by={"sessions": ["bucket"]}, **trigger)
 
 
 def read_player_sessions(spark: SparkSession, out: str) -> DataFrame:
-    latest = _latest(read_partials(spark, out, "sessions"), ["id"])
-    return latest.select(
+    latest = _latest(read_partials(spark, out, "sessions"), ["id", "session_start"])
+    return latest.where(~F.col("deleted")).select(
         "id",
         F.col("session_start").cast("timestamp_ntz"),
         F.col("session_end").cast("timestamp_ntz"),

@@ -200,3 +200,27 @@ def test_sessions_split_over_ranges_match_brute_force(spark, rows_per_range):
             cur[4] += amt if amt > 0 else 0.0
         expect.append(tuple(cur))
     assert got == sorted(expect)
+
+
+def test_merge_sessions_equals_recompute(spark):
+    import datetime as dt
+    import random
+
+    from marketlens.operators.sessions import merge_sessions, sessions_of
+
+    rng = random.Random(21)
+    base = dt.datetime(2024, 1, 1)
+    old = []
+    new = []
+    for t in range(200):
+        pid = 1 if rng.random() < 0.5 else rng.randint(2, 5)
+        row = (t, pid, base + dt.timedelta(minutes=rng.randint(0, 900)), float(rng.choice([-1, 0, 5, 10])))
+        (old if rng.random() < 0.7 else new).append(row)
+    schema = "transaction_id long, id long, event_time timestamp_ntz, amount double"
+    old_df = spark.createDataFrame(old, schema)
+    new_df = spark.createDataFrame(new, schema)
+    current = sessions_of(old_df)
+    for rows_per_range in (9, 100_000):
+        merged = sorted(tuple(r) for r in merge_sessions(current, new_df, rows_per_range=rows_per_range).collect())
+        full = sorted(tuple(r) for r in sessions_of(old_df.unionByName(new_df)).collect())
+        assert merged == full
