@@ -224,3 +224,43 @@ def test_merge_sessions_equals_recompute(spark):
         merged = sorted(tuple(r) for r in merge_sessions(current, new_df, rows_per_range=rows_per_range).collect())
         full = sorted(tuple(r) for r in sessions_of(old_df.unionByName(new_df)).collect())
         assert merged == full
+
+
+def test_resume_after_stop_with_new_files(spark, feed, scratch_dir, tmp_path):
+    import glob
+    import shutil
+
+    folder, allrows = feed
+    files = sorted(glob.glob(f"{folder}/*.parquet"))
+    live = tmp_path / "live"
+    live.mkdir()
+    for f in files[:-1]:
+        shutil.copy(f, live)
+    revenue_out, sessions_out = f"{scratch_dir}/revenue", f"{scratch_dir}/sessions"
+    S.start_daily_revenue(_stream(spark, str(live)), revenue_out).awaitTermination()
+    S.start_player_sessions(_stream(spark, str(live)), sessions_out).awaitTermination()
+    # The last file arrives after the stop; both jobs resume from their checkpoints.
+    shutil.copy(files[-1], live)
+    S.start_daily_revenue(_stream(spark, str(live)), revenue_out).awaitTermination()
+    S.start_player_sessions(_stream(spark, str(live)), sessions_out).awaitTermination()
+
+    txns = P.distinct_transactions(allrows)
+    a = F.col("amount")
+    expect = txns.groupBy(event_date("date")).agg(
+        F.count("*"), F.count_if(a > 0), F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)),
+        F.count_distinct(F.when(a > 0, F.col("id"))),
+    )
+    ok, why = same_rows(_rows(S.read_daily_revenue(spark, revenue_out)), _rows(expect))
+    assert ok, why
+    events = txns.select("transaction_id", "id", event_time("date", "time").alias("event_time"), "amount")
+    ok, why = same_rows(_rows(S.read_player_sessions(spark, sessions_out)), _rows(S.sessions_of(events)))
+    assert ok, why
+
+
+def test_each_closed_hour_is_emitted_once(spark, feed, scratch_dir):
+    from marketlens.streaming.feeds import read_partials
+
+    folder, _ = feed
+    S.start_watermarked_hourly_revenue(_stream(spark, folder), scratch_dir).awaitTermination()
+    closed = read_partials(spark, scratch_dir, "closed")
+    assert closed.count() == closed.select("hour").distinct().count() > 0
