@@ -81,22 +81,22 @@ def flat_outlier_bounds(flats: DataFrame, approximate: bool = False) -> DataFram
     )
 
 
-def _flags(bounds_attached: DataFrame) -> dict[str, Column]:
-    return outlier_checks(
-        upper={
-            "area_fail": ("total_area", "area_p99", True),
-            "rooms_fail": ("rooms", "rooms_p99", False),
-            "balcony_fail": ("balcony", "balcony_p99", False),
-        },
-        between={"ceiling_fail": ("ceiling_height", "ceiling_p1", "ceiling_p99")},
-    )
+# Failure flags of the outlier checks, against the cut-off columns.
+FLAT_CHECKS = dict(
+    upper={
+        "area_fail": ("total_area", "area_p99", True),
+        "rooms_fail": ("rooms", "rooms_p99", False),
+        "balcony_fail": ("balcony", "balcony_p99", False),
+    },
+    between={"ceiling_fail": ("ceiling_height", "ceiling_p1", "ceiling_p99")},
+)
 
 
 def flagged_flats(flats: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Flats with one boolean failure flag per outlier check."""
     bounds = bounds if bounds is not None else flat_outlier_bounds(flats)
     attached = with_bounds(flats, bounds)
-    flags = _flags(attached)
+    flags = outlier_checks(**FLAT_CHECKS)
     return attached.select(*flats.columns, *[c.alias(n) for n, c in flags.items()])
 
 
