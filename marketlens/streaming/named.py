@@ -3,12 +3,15 @@
 Each job starts its stream over the table folder with the ``availableNow``
 trigger, waits until everything that has arrived is processed, and returns
 the merged result.  Output and checkpoint live under
-``{output root}/streams/{job}``; running a job again resumes from its
-checkpoint and adds nothing twice.
+``{output root}/streams/{job}/{layout}-{input key}``, where the key is a hash of
+the tables folder and ``layout`` names the version of the output layout: a job
+resumes only its own checkpoint for the same input, and running it again adds
+nothing twice.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,15 @@ from marketlens.sources.outputs import output_root
 from marketlens.streaming import jobs as S
 from marketlens.streaming.feeds import table_stream
 
+# Version of the stream output layout; a new layout starts fresh checkpoints.
+LAYOUT = "v2"
+
+
+def stream_folder(spark: SparkSession, root: str, job: str) -> str:
+    """Output and checkpoint folder of ``job`` reading the tables in ``root``."""
+    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{output_root(spark)}/streams/{job}/{LAYOUT}-{key}"
+
 
 def _run(
     spark: SparkSession,
@@ -26,7 +38,7 @@ def _run(
     start: Callable[..., object],
     read: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
-    out = f"{output_root(spark)}/streams/{job}"
+    out = stream_folder(spark, root, job)
     query = start(table_stream(spark, root, table), out)
     query.awaitTermination()
     return read(spark, out)

@@ -264,3 +264,16 @@ def test_each_closed_hour_is_emitted_once(spark, feed, scratch_dir):
     S.start_watermarked_hourly_revenue(_stream(spark, folder), scratch_dir).awaitTermination()
     closed = read_partials(spark, scratch_dir, "closed")
     assert closed.count() == closed.select("hour").distinct().count() > 0
+
+
+def test_stream_jobs_keep_inputs_apart(spark):
+    from marketlens.plans import purchases as P2
+    from marketlens.sources.tables import read_table
+    from marketlens.streaming import named
+    from tests.conftest import data_dir
+
+    for folder in ("sf0.001", "odd", "sf0.001"):
+        root = f"{data_dir()}/{folder}"
+        got = named.stream_late_arrivals(spark, root)
+        txns = P2.distinct_transactions(read_table(spark, root, "purchases"))
+        assert got.agg(F.sum("transactions")).first()[0] == txns.count()
