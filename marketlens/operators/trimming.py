@@ -31,12 +31,14 @@ def percentile_bounds(
     of its rank.  ``types`` casts outputs back to the input column types.
     """
     names = list(spec)
+    # Stack each input column once, even when several cut-offs read it.
+    columns = list(dict.fromkeys(c for c, _ in spec.values()))
     stacked = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(name).alias("m"), F.col(spec[name][0]).cast("double").alias("v"))
-                    for name in names
+                    F.struct(F.lit(c).alias("m"), F.col(c).cast("double").alias("v"))
+                    for c in columns
                 ]
             )
         ).alias("_s")
@@ -52,7 +54,7 @@ def percentile_bounds(
         *[
             F.max(
                 F.when(
-                    (F.col("_measure") == name) & (F.col("p") == float(spec[name][1])),
+                    (F.col("_measure") == spec[name][0]) & (F.col("p") == float(spec[name][1])),
                     F.col("_pv"),
                 )
             ).alias(name)
