@@ -32,16 +32,14 @@ def feed(spark, tmp_path_factory):
             # Copies of early transactions arrive again in the last file.
             rows = rows.unionByName(ordered.where(F.col("_part") == 1).drop("_part").limit(20))
         rows.coalesce(1).write.parquet(f"{folder}/part={part}")
-    files = []
     import glob
     import shutil
 
+    # One flat folder, files named in arrival order, as a feed would deliver them.
     flat = str(tmp_path_factory.mktemp("flatfeed"))
     for part in (1, 2, 3):
         for i, f in enumerate(sorted(glob.glob(f"{folder}/part={part}/*.parquet"))):
-            target = f"{flat}/{part:02d}-{i:03d}.parquet"
-            shutil.copy(f, target)
-            files.append(target)
+            shutil.copy(f, f"{flat}/{part:02d}-{i:03d}.parquet")
     return flat, raw.unionByName(ordered.where(F.col("_part") == 1).drop("_part").limit(20))
 
 
