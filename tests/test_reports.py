@@ -219,3 +219,16 @@ def test_batch_sessions_equal_stream_definition(spark, tables_dir):
     small = sorted(tuple(r) for r in sessions_of(events, rows_per_range=5000).collect())
     assert got == small
     assert sum(r[3] for r in got) == pur.select("transaction_id").distinct().count()
+
+
+def test_gap_and_tier_windows_partition_by_range(spark, tables_dir):
+    from marketlens.operators.positions import equal_tiers
+    from marketlens.sources.tables import read_table
+
+    pur = read_table(spark, tables_dir, "purchases")
+    gaps_plan = _plan(P.purchase_gaps(pur, rows_per_range=5000))
+    assert "hashpartitioning(_range" in gaps_plan
+    assert "BatchEvalPython" not in gaps_plan and "ArrowEvalPython" not in gaps_plan
+    buyers = pur.groupBy("id").agg(F.sum("amount").alias("spend"))
+    tiers_plan = _plan(equal_tiers(buyers, [("spend", False), ("id", True)], ["a", "b", "c"], rows_per_range=100))
+    assert "hashpartitioning(_range" in tiers_plan
