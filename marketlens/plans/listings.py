@@ -231,12 +231,15 @@ def listing_duration_profile(sample: DataFrame) -> DataFrame:
             "rooms_median": ("rooms", 0.5, "discrete"),
         },
     )
-    room_modes = grouped_modes(closed, keys, "rooms", "rooms_mode", keep_all_null=True).drop("mode_count")
+    room_modes = grouped_modes(closed, keys, "rooms", "rooms_mode", keep_all_null=False).drop("mode_count")
     balcony_modes = grouped_modes(closed, keys, "balcony", "balcony_mode", keep_all_null=False).drop("mode_count")
+    # Every group is in ``stats``: a left join gives a null room mode to a
+    # group whose rooms are all unknown; the inner join drops groups whose
+    # balconies are all unknown.
     out = (
         join_on_keys(stats, medians, keys, "left")
         .join(balcony_modes, keys, "inner")
-        .join(room_modes, keys, "inner")
+        .join(room_modes, keys, "left")
     )
     return out.select(
         "duration",
