@@ -232,3 +232,15 @@ def test_gap_and_tier_windows_partition_by_range(spark, tables_dir):
     buyers = pur.groupBy("id").agg(F.sum("amount").alias("spend"))
     tiers_plan = _plan(equal_tiers(buyers, [("spend", False), ("id", True)], ["a", "b", "c"], rows_per_range=100))
     assert "hashpartitioning(_range" in tiers_plan
+
+
+def test_load_checks_on_empty_tables(spark):
+    empty = ListingTables(
+        spark.createDataFrame([], FLATS),
+        spark.createDataFrame([], ADVERTISEMENT),
+        spark.createDataFrame([], SETTLEMENTS),
+        spark.createDataFrame([], SETTLEMENT_KINDS),
+    )
+    rows = {r.check: (r.rows, r.share) for r in L.listing_load_checks(empty).collect()}
+    assert len(rows) == 11
+    assert all(v == (0, None) for v in rows.values())
