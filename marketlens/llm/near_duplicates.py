@@ -1,7 +1,7 @@
 """Near duplicates by b-bit MinHash.
 
-1. Each text's shingle set gives ``MINIMA`` minima.  Stretches of five make
-   band keys; of each minimum only the low ``BITS`` bits are kept, as bit
+1. Each text's shingle set gives ``MINIMA`` minima.  Stretches of the first
+   ones make band keys; of each minimum only the low ``BITS`` bits are kept, as bit
    planes packed into longs.
 2. Texts with equal sets form a class and go on as its smallest id.
 3. Classes that share a band key are candidates.  Their packed signatures
@@ -29,11 +29,15 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.shingles import shingle_set
 from marketlens.operators.checkpoints import materialize
 
-MINIMA = 128
+#: Enough to tell most pairs just below a threshold from those above it without their full sets.
+MINIMA = 512
+BANDS = 25
 BAND_ROWS = 5
 BITS = 4
 #: Standard deviations that an estimate may lie below the threshold before a pair is given up.
 SLACK = 4
+#: Times that every text is compared with a few others before all that are still apart are.
+ROUNDS = 2
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1)
@@ -51,9 +55,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(lowest: np.ndarray) -> np.ndarray:
-    bands = MINIMA // BAND_ROWS
-    rows = lowest[: bands * BAND_ROWS].reshape(bands, BAND_ROWS).astype(np.uint64)
-    key = np.arange(1, bands + 1, dtype=np.uint64)
+    rows = lowest[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+    key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in rows.T:
         key = (key ^ column) * np.uint64(0x9FB21C651E98DF25)
         key ^= key >> np.uint64(28)
@@ -123,6 +126,57 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+SIDE = ("n_shingles", "planes", "component")
+
+
+def _may_be_linked(limit: float, percent: int) -> Column:
+    """Whether sizes and signatures of two sides leave room for a link."""
+    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
+        estimated_similarity("planes_a", "planes_b") >= limit
+    )
+
+
+def _still_apart(candidates: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Candidates in bands that more than one component has part in, with their component."""
+    if links is None:
+        return candidates.withColumn("component", F.col("doc_id"))
+    placed = candidates.join(
+        connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left"
+    ).withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(mixed.where("low < high").select("band"), "band")
+
+
+def _one_partner_each(
+    candidates: DataFrame, heads: DataFrame, turn: int, limit: float, percent: int
+) -> DataFrame:
+    """For each text, the likeliest link (a, b) to one or two chosen texts of each of its bands.
+
+    One is the text that meets most others, so that a group gathers round few
+    texts; the other changes with the turn.
+    """
+    candidates = materialize(candidates)
+    chosen = candidates.groupBy("band").agg(
+        F.max_by("doc_id", F.struct("crowd", "doc_id")).alias("first"),
+        F.min_by("doc_id", F.xxhash64(F.lit(turn), "component", "doc_id")).alias("last"),
+    )
+    pairs = candidates.select("band", "doc_id").join(chosen, "band").select(
+        F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")
+    ).where("a <> b").distinct()
+    texts = heads.join(candidates.select("doc_id", "component").distinct(), "doc_id")
+    left, right = (
+        texts.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in SIDE])
+        for side in "ab"
+    )
+    alike = estimated_similarity("planes_a", "planes_b")
+    return (
+        pairs.join(left, "a").join(right, "b")
+        .where("component_a <> component_b").where(_may_be_linked(limit, percent))
+        .groupBy("a").agg(F.max_by("b", F.struct(alike, "b")).alias("b"))
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
@@ -132,7 +186,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     id.  Null and empty texts, and texts of white space alone, are linked with
     nothing.  Ids must be unique for ``kept`` to leave one row of each group.
     """
-    limit = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5
+    agree = percent / 100 + (1 - percent / 100) * 2.0**-BITS
+    limit = percent / 100 - SLACK * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - 2.0**-BITS)
     signed = materialize(signatures(docs, words))
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     members = materialize(
@@ -142,39 +197,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     heads = signed.where("n_shingles > 0").join(
         members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"
     )
-    banded = heads.select("doc_id", "planes", F.explode("bands").alias("band"))
-    # Another partner in each band, so that groups hang together by many different texts.
-    partner = F.min_by("doc_id", F.xxhash64("band", "doc_id"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), partner.alias("b")).where("n > 1")
-    candidates = materialize(banded.join(shared.select("band", "b"), "band"))
-
-    partners = candidates.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b", "planes").distinct()
-    other = heads.select(F.col("doc_id").alias("b"), F.col("planes").alias("planes_b"))
-    likeliest = (
-        partners.join(other, "b").withColumn("alike", estimated_similarity("planes", "planes_b"))
-        .where(F.col("alike") >= limit)
-        .groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
-    )
-    links = materialize(_confirmed(materialize(likeliest), docs, words, percent))
-    grouped = connected_components(links)
-
-    placed = candidates.select("band", "doc_id", "planes").join(
-        grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left"
-    ).withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high")
-    rest = materialize(placed.join(mixed.select("band"), "band"))
+    banded = heads.select("doc_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = banded.join(shared, "band")
+    # The text that a group's others were copied from meets more of them than they meet each other.
+    crowds = met.groupBy("doc_id").agg(F.sum("n").alias("crowd"))
+    candidates = materialize(met.drop("n").join(crowds, "doc_id"))
+
+    links = None
+    for turn in range(ROUNDS):
+        likely = _one_partner_each(_still_apart(candidates, links), heads, turn, limit, percent)
+        found = _confirmed(materialize(likely), docs, words, percent)
+        links = materialize(found if links is None else links.union(found))
+    rest = materialize(_still_apart(candidates, links).join(heads, "doc_id"))
     left, right = (
-        rest.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "planes")])
+        rest.select("band", F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in (*SIDE, "bands")])
         for side in "ab"
     )
-    apart = (
-        left.join(right, "band")
-        .where(F.col("component_a") < F.col("component_b"))
-        .where(estimated_similarity("planes_a", "planes_b") >= limit)
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    )
+    # A pair that shares several bands counts in the first of them only.
+    earlier = [F.slice(f"bands_{side}", F.lit(1), F.array_position("bands_a", F.col("band")).cast("int") - 1)
+               for side in "ab"]
+    apart = left.join(right, "band").where(
+        (F.col("component_a") < F.col("component_b")) & _may_be_linked(limit, percent)
+        & ~F.arrays_overlap(*earlier)
+    ).select("a", "b")
     more = _confirmed(materialize(apart), docs, words, percent)
     final = connected_components(links.union(more)).withColumnRenamed("id", "class_id")
     component = F.coalesce("component", "class_id")
