@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.hashed_search import nearest_by_codes
 from marketlens.llm.mixing import mix_sources, word_count
 from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.packing import pack_pieces
 from marketlens.llm.personal_data import replace_personal_data
+from marketlens.llm.pivot_search import highest_products
 from marketlens.llm.quality import held_out, learn_quality, score_quality
+from marketlens.llm.repeated_text import remove_repeats
 from marketlens.llm.sharding import interleave_into_shards
 from marketlens.llm.tokens import token_pieces
 from marketlens.operators.checkpoints import materialize
@@ -86,3 +89,21 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def surrogate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, with personal data replaced by made-up values of the same form."""
     return replace_personal_data(_table(spark, tables, "documents"), surrogate_secret(spark))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner products that codes find."""
+    return nearest_by_codes(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def highest_vector_products(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest products in 64ths, exactly."""
+    return highest_products(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, 20, 64)
+
+
+def deduplicated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that earlier ones have."""
+    return remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
