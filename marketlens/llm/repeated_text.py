@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 from marketlens.llm.run_index import RunIndex
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
+#: Steps of the two looks for segments that can match, a quick and a close one.
+COARSE, FINE = 18, 4
+#: Places whose anchors are found together, few enough for a processor's cache.
+STRETCH = 1 << 15
 #: Text that a task looks at together, in bytes.
 CHUNK = 2 << 20
 #: Text of documents for each bucket of segments, and for each group of documents, in bytes.
@@ -48,31 +52,35 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
-def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cut texts, laid in a row, into segments: (text, start, size, anchor)."""
-    lengths = np.diff(ends, prepend=0)
-    padded = np.append(data, np.zeros(LENGTH + 8, np.uint8))
-    eight = _words(padded)
-    count = len(data)
-    gram = _mixed(eight[: count + LENGTH - GRAM]) + _mixed(eight[8:][: count + LENGTH - GRAM] ^ np.uint64(1))
-    gram = _mixed(gram + (eight[GRAM - 8 :][: count + LENGTH - GRAM] >> np.uint64(32)))
-    least = (gram & ~_PLACE) | np.arange(len(gram), dtype=np.uint64)
-    window, width = LENGTH - GRAM + 1, 1
+def _anchors(eight: np.ndarray) -> np.ndarray:
+    """The place of the anchor of each string of ``LENGTH`` bytes."""
+    window = LENGTH - GRAM + 1
+    gram = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    gram = (gram ^ (gram >> np.uint64(32))) * np.uint64(0x7FB5D329728EA185)
+    least, width = (gram & ~_PLACE) | np.arange(len(gram), dtype=np.uint64), 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    if width < window:
-        least = np.minimum(least[: width - window], least[window - width :])
-    least = least[:count]
-    room = np.repeat(ends, lengths) - np.arange(count) >= LENGTH
-    text = np.repeat(np.arange(len(ends)), lengths)
-    places = np.flatnonzero(room)
-    if not len(places):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    new = np.flatnonzero((np.diff(least[places]) != 0) | (np.diff(text[places]) != 0)) + 1
-    first = places[np.append(0, new)]
-    last = places[np.append(new - 1, len(places) - 1)]
-    return text[first], first, last - first + LENGTH, _mixed(least[first] >> np.uint64(24))
+    return (np.minimum(least[: width - window], least[window - width :]) & _PLACE).astype(np.int64)
+
+
+def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut texts, laid in a row, into segments: (text, start, size, place of the anchor inside)."""
+    lengths = np.diff(ends, prepend=0)
+    eight = _words(np.append(data, np.zeros(LENGTH, np.uint8)))
+    more = LENGTH - GRAM + 8
+    anchor = np.concatenate([
+        at + _anchors(eight[at : min(at + STRETCH, len(data)) + more]) for at in range(0, len(data), STRETCH)
+    ])
+    text = np.repeat(np.arange(len(ends), dtype=np.int32), lengths)
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))
+    first = np.flatnonzero(new)
+    of = text[first]
+    # Strings start no later than LENGTH before their text's end.
+    last = np.minimum(np.append(first[1:] - 1, len(data) - 1), ends[of] - LENGTH)
+    whole = last >= first
+    first, of = first[whole], of[whole]
+    return of, first, last[whole] - first + LENGTH, anchor[first] - first
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -81,11 +89,37 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
-def _digests(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each of the segments that lie in ``data`` in a row."""
-    inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    weights = _mixed(np.arange(1, int(sizes.max(initial=0)) + 1, dtype=np.uint64)) | np.uint64(1)
-    return _mixed(np.add.reduceat((data + np.uint64(1)) * weights[inside], np.cumsum(sizes) - sizes))
+def _digests(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``data`` (eight bytes or more), read eight bytes at a time."""
+    eight = _words(data)
+    digest = _mixed(eight[starts + sizes - 8] + sizes.astype(np.uint64))
+    for at in range(0, int(sizes.max(initial=0)) - 8, 8):
+        more = np.where(sizes > at + 8, eight[np.minimum(starts + at, len(eight) - 1)], np.uint64(at))
+        digest = (digest ^ more) * np.uint64(0x9FB21C651E98DF25)
+        digest ^= digest >> np.uint64(29)
+    return digest
+
+
+def may_match(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray,
+              documents: np.ndarray, step: int) -> np.ndarray:
+    """Which segments can have a string in common with another document.
+
+    A common string holds the anchor.  Of the places that lie a multiple of
+    ``step`` before the anchor, one is among the string's first ``step``, and
+    the rest of the string from there is common too.
+    """
+    size = np.full(len(starts), LENGTH - step + 1)
+    found = np.zeros(len(starts), bool)
+    for back in range(0, LENGTH - GRAM + 1, step):
+        inside = np.flatnonzero((anchors >= back) & (anchors - back + size <= sizes))
+        if len(inside):
+            digests = _digests(data, starts[inside] + anchors[inside] - back, size[inside])
+            _, same = np.unique(digests, return_inverse=True)
+            low, high = (np.full(same.max() + 1, limit) for limit in (np.iinfo(np.int64).max, np.iinfo(np.int64).min))
+            np.minimum.at(low, same, documents[inside])
+            np.maximum.at(high, same, documents[inside])
+            found[inside] |= (low < high)[same]
+    return found
 
 
 def settle_equal(digests: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -151,9 +185,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for ids, data, ends in _chunks(batch):
                 text, first, sizes, anchors = segments(data, ends)
+                if not len(text):
+                    continue
                 documents, starts = ids[text], first - (ends - np.diff(ends, prepend=0))[text]
-                repeated = settle_equal(_digests(_gather(data, first, sizes), sizes), documents)
-                bucket = (anchors % np.uint64(buckets)).astype(np.int32)
+                repeated = settle_equal(_digests(data, first, sizes), documents)
+                grams = _digests(data, first + anchors, np.full(len(first), GRAM))
+                bucket = (_mixed(grams) % np.uint64(buckets)).astype(np.int32)
                 rows = []
                 for g, packed in _spans(documents[repeated], starts[repeated], sizes[repeated], groups):
                     rows.append((g % buckets, packed, None, g.to_bytes(4, "little")))
@@ -162,7 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
                 for part in np.split(order, cuts) if len(order) else []:
                     fields = (np.diff(documents[part], prepend=0), starts[part].astype(np.int32),
-                              anchors[part].astype(np.uint32))
+                              anchors[part].astype(np.uint8))
                     rows.append((
                         int(bucket[part[0]]), _pack(*fields),
                         _pack(_gather(data, first[part], sizes[part])), _pack(sizes[part].astype(np.uint8)),
@@ -184,22 +221,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 parts.append((
                     np.cumsum(np.frombuffer(fields, np.int64, count)),
                     np.frombuffer(fields, np.int32, count, 8 * count).astype(np.int64),
-                    np.frombuffer(fields, np.uint32, count, 12 * count),
+                    np.frombuffer(fields, np.uint8, count, 12 * count).astype(np.int64),
                     np.frombuffer(zstandard.decompress(texts), np.uint8), sizes,
                 ))
         if parts:
             documents, starts, anchors, data, sizes = map(np.concatenate, zip(*parts))
-            digests = _digests(data, sizes)
-            repeated = settle_equal(digests, documents)
+            offsets = np.cumsum(sizes) - sizes
+            repeated = settle_equal(_digests(data, offsets, sizes), documents)
             rows += _spans(documents[repeated], starts[repeated], sizes[repeated], groups)
-            # Segments alone with their anchor, or with it in one document only, match nothing.
-            _, same = np.unique(anchors, return_inverse=True)
-            low, high = np.full(same.max() + 1, np.iinfo(np.int64).max), np.full(same.max() + 1, np.iinfo(np.int64).min)
-            np.minimum.at(low, same, documents)
-            np.maximum.at(high, same, documents)
-            left = np.flatnonzero(~repeated & (low < high)[same])
+            left = np.flatnonzero(~repeated)
+            for step in COARSE, FINE:
+                left = left[may_match(data, offsets[left], sizes[left], anchors[left], documents[left], step)]
             if len(left):
-                offsets = np.cumsum(sizes) - sizes
                 index = RunIndex(_gather(data, offsets[left], sizes[left]), np.cumsum(sizes[left]), documents[left], LENGTH)
                 text, at = index.earlier_matches()
                 of = left[text]
@@ -207,6 +240,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         columns = list(zip(*rows)) if rows else [[], []]
         return pa.table([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary())], ["part", "spans"])
 
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zstandard.compress((t.as_py() or "").encode(), 1) for t in batch["text"]]
+            yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "text"])
+
     def finish(texts: pa.Table, spans: pa.Table) -> pa.Table:
         found = [np.frombuffer(zstandard.decompress(s), np.int64).reshape(3, -1) for s in spans["spans"].to_pylist()]
         documents, starts, stops = np.hstack(found) if found else np.empty((3, 0), np.int64)
@@ -214,7 +252,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         documents, starts, stops = documents[order], starts[order], stops[order]
         rows = []
         for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"]):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            data = np.frombuffer(zstandard.decompress(text.as_py()), np.uint8)
             of = slice(*np.searchsorted(documents, [doc_id, doc_id + 1]))
             change = np.bincount(starts[of], minlength=len(data) + 1) - np.bincount(stops[of], minlength=len(data) + 1)
             gone = np.cumsum(change[: len(data) + 1]) > 0
@@ -229,6 +267,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = docs.mapInArrow(cut, kinds).groupBy("bucket").applyInArrow(match, "part int, spans binary")
     part = F.pmod("doc_id", F.lit(groups)).cast("int")
     return (
-        docs.withColumn("part", part).groupBy("part").cogroup(spans.groupBy("part"))
+        docs.mapInArrow(shrink, "doc_id long, text binary").withColumn("part", part).groupBy("part").cogroup(spans.groupBy("part"))
         .applyInArrow(finish, "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
     )
