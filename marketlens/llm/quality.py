@@ -10,6 +10,7 @@ but never below zero.  The prior is estimated from the same samples.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,6 +70,10 @@ def features(text: bytes) -> np.ndarray:
     return np.concatenate([shares, classes.ravel()])
 
 
+#: Features of documents, and which of them are kept from fitting.
+Sample = tuple[np.ndarray, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Model:
     weights: np.ndarray
@@ -133,20 +138,22 @@ def best_cut(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
     return float(scores[max(0, best - 1) : best + 1].mean())
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray) -> Model:
-    """Fit to one half of the samples; the other gives the prior and where scores pass one half."""
-    if not len(good) or not len(unlabelled):
+def fit(good: Sample, unlabelled: Sample) -> Model:
+    """Fit to one half of the documents; the other gives the prior and where scores pass one half.
+
+    A good document can be in both samples, so it is in the same half of each.
+    """
+    if any(not half.any() or half.all() for _, half in (good, unlabelled)):
         return Model(np.zeros(WIDTH, np.float32), 0.0, 0.5)
-    good_kept, all_kept = (x[1::2] if len(x) > 1 else x for x in (good, unlabelled))
-    good, unlabelled = good[::2], unlabelled[::2]
+    (good, good_kept), (unlabelled, all_kept) = ((x[~half], x[half]) for x, half in (good, unlabelled))
     apart = _descend(good, unlabelled, 0.5)[:-1]
     prior = estimated_prior(good_kept @ apart, all_kept @ apart)
     weights = _descend(good, unlabelled, prior)[:-1]
     return Model(weights, -best_cut(good_kept @ weights, all_kept @ weights, prior), prior)
 
 
-def sample_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
-    """Features of the ``SAMPLE`` documents that come first in a hash order of the given ids."""
+def sample_features(docs: DataFrame, ids: DataFrame) -> Sample:
+    """The ``SAMPLE`` documents that come first in a hash order of the given ids."""
     chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +167,8 @@ def sample_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
         .mapInArrow(derive, "doc_id long, features binary").collect()
     )
     rows = sorted((r["doc_id"], bytes(r["features"])) for r in rows)
-    return np.frombuffer(b"".join(f for _, f in rows), np.float32).reshape(-1, WIDTH)
+    half = np.array([zlib.crc32(b"half %d" % doc_id) % 2 == 1 for doc_id, _ in rows], bool)
+    return np.frombuffer(b"".join(f for _, f in rows), np.float32).reshape(-1, WIDTH), half
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
