@@ -1,288 +1,75 @@
-"""Global positions and equal-sized tiers without a single-partition window.
+"""Exact ranks and equal-sized tiers without sorting the whole table.
 
-``ntile`` over an unpartitioned window moves every row into one task.  Here
-the total order is cut into contiguous ranges instead:
-
-1. A small sample of the sort key (bounded: about ``SAMPLE_PER_RANGE`` rows
-   per range) is sorted on the driver to choose range boundaries.  Boundaries
-   are tuples of the whole sort key, so one hot value (say a third of all
-   buyers sharing the same mean gap) is split across ranges by the tie-break
-   column.
-2. Each row's range is the number of boundaries it sorts after - a
-   codegen'd expression, no join.
-3. Rows per range are counted (one row per range comes back to the driver)
-   and turned into offsets.
-4. ``row_number`` within each range plus the range's offset is the row's
-   global position.
-
-Positions are deterministic when the sort key is a total order (include a
-unique tie-break column).  The input is evaluated several times (count,
-sample, range counts, final pass); callers pass an already materialised
-DataFrame when it is expensive to recompute (see :func:`materialize`).
+``ntile`` over an unpartitioned window moves every row into one task.  A tier
+only needs the rows at its edges: each edge is found by narrowing a range of
+values with quantile sketches until few distinct values are left in it.
+Every pass is one aggregation whose result is a single row, and the number of
+passes grows with the logarithm of the table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import cmp_to_key
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-SAMPLE_PER_RANGE = 64
+#: Distinct values that may be left for the last, exact look.
+FEW_VALUES = 5_000
+SKETCH_ACCURACY = 2_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` before it is read several times.
+def value_at(df: DataFrame, value: Column, position: int) -> tuple:
+    """The value at a 0-based ``position`` in rising order, and the number of smaller values.
 
-    Uses a reliable checkpoint when the session names a checkpoint folder
-    (``spark.checkpoint.dir``, a shared file system on a cluster), so a lost
-    executor does not force the upstream shuffle to be recomputed.  Without
-    one, the frame is persisted to memory and disk instead.
+    ``value`` is numeric and never null; ``position`` lies within the table.
     """
-    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        sc = df.sparkSession.sparkContext
-        if sc.getCheckpointDir() is None:
-            # Named as a session setting after start-up: point the context at it.
-            sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
-
-
-def _compare(a: tuple, b: tuple, ascending: Sequence[bool]) -> int:
-    for x, y, asc in zip(a, b, ascending):
-        if x == y:
-            continue
-        if x is None:
-            return -1 if asc else 1
-        if y is None:
-            return 1 if asc else -1
-        c = -1 if x < y else 1
-        return c if asc else -c
-    return 0
-
-
-def _after(cols: Sequence[str], ascending: Sequence[bool], bound: tuple) -> Column:
-    """True when a row sorts strictly after ``bound`` in the given order.
-
-    Nulls sort first in ascending and last in descending columns.
-    """
-    cond = F.lit(False)
-    prefix_equal = F.lit(True)
-    for c, asc, b in zip(cols, ascending, bound):
-        col = F.col(c)
-        if b is None:
-            greater = col.isNotNull() if asc else F.lit(False)
-            equal = col.isNull()
+    values = df.select(value.alias("_v"))
+    before = 0
+    while True:
+        row = values.agg(F.count("_v"), F.approx_count_distinct("_v"), F.min("_v"), F.max("_v")).first()
+        count, distinct, low, high = row
+        if low == high:
+            return low, before
+        if distinct <= FEW_VALUES:
+            for value, number in sorted(tuple(r) for r in values.groupBy("_v").count().collect()):
+                if position < before + number:
+                    return value, before
+                before += number
+        share = (position - before) / count
+        edges = [max(0.0, share - 5 / SKETCH_ACCURACY), min(1.0, share + 5 / SKETCH_ACCURACY)]
+        low, high = values.agg(F.percentile_approx("_v", edges, SKETCH_ACCURACY)).first()[0]
+        below, within = values.agg(
+            F.count_if(F.col("_v") < low), F.count_if(F.col("_v").between(low, high))
+        ).first()
+        # A sketch can be off; then the value lies on the side that the counts tell.
+        if position < before + below:
+            values = values.where(F.col("_v") < low)
+        elif position < before + below + within:
+            values, before = values.where(F.col("_v").between(low, high)), before + below
         else:
-            lit = F.lit(b)
-            if asc:
-                greater = col.isNotNull() & (col > lit)
-            else:
-                greater = col.isNull() | (col < lit)
-            equal = col.isNotNull() & (col == lit)
-        cond = cond | (prefix_equal & greater)
-        prefix_equal = prefix_equal & equal
-    return cond
-
-
-def _order_exprs(cols: Sequence[str], ascending: Sequence[bool]) -> list[Column]:
-    return [
-        F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last()
-        for c, asc in zip(cols, ascending)
-    ]
-
-
-def with_global_position(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    out: str = "position",
-    rows_per_range: int = ROWS_PER_RANGE,
-    seed: int = 7,
-) -> tuple[DataFrame, int]:
-    """Add the 0-based position of each row in the total order ``order``.
-
-    ``order`` is a list of (column, ascending).  Returns the frame and the
-    row count.
-    """
-    cols = [c for c, _ in order]
-    ascending = [a for _, a in order]
-    range_col, n = _range_column(df, cols, ascending, rows_per_range, seed)
-
-    ranged = df.withColumn("_range", range_col)
-    counts = sorted(
-        (r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect()
-    )
-    offsets = {}
-    total = 0
-    for rid, cnt in counts:
-        offsets[rid] = total
-        total += cnt
-    top = max(offsets) if offsets else 0
-    offset_arr = F.array(*[F.lit(offsets.get(i, 0)).cast("long") for i in range(top + 1)])
-    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, ascending))
-    result = ranged.withColumn(
-        out, offset_arr[F.col("_range")] + F.row_number().over(w) - 1
-    ).drop("_range")
-    return result, n
-
-
-def tile_of(position: Column, n: int, tiles: int) -> Column:
-    """1-based ``ntile`` of a 0-based position among ``n`` rows.
-
-    Tiles differ in size by at most one and the larger tiles come first,
-    exactly as SQL ``NTILE`` assigns them.
-    """
-    q, r = divmod(n, tiles)
-    if q == 0:
-        return (position + 1).cast("int")
-    cut = r * (q + 1)
-    return (
-        F.when(position < cut, F.floor(position / (q + 1)) + 1)
-        .otherwise(F.lit(r) + F.floor((position - cut) / q) + 1)
-        .cast("int")
-    )
+            values, before = values.where(F.col("_v") > high), before + below + within
 
 
 def equal_tiers(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    labels: Sequence[str],
-    out: str = "tier",
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Cut ``df`` in the total order ``order`` into ``len(labels)`` consecutive tiers.
-
-    Tier sizes differ by at most one, larger tiers first; tier i gets
-    ``labels[i]``.
-    """
-    positioned, n = with_global_position(df, order, "_pos", rows_per_range)
-    label_arr = F.array(*[F.lit(x) for x in labels])
-    tile = tile_of(F.col("_pos"), n, len(labels))
-    return positioned.withColumn(out, label_arr[tile - 1]).drop("_pos")
-
-
-def _range_column(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool],
-                  rows_per_range: int, seed: int) -> tuple[Column, int]:
-    """Range index of each row in the total order (from sampled boundaries)
-    and the row count."""
-    n = df.count()
-    ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-    if ranges == 1:
-        return F.lit(0), n
-    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
-    sample = [tuple(r) for r in df.select(*cols).sample(False, fraction, seed).collect()]
-    sample.sort(key=cmp_to_key(lambda a, b: _compare(a, b, ascending)))
-    step = len(sample) / ranges
-    bounds: list[tuple] = []
-    for i in range(1, ranges):
-        b = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or _compare(bounds[-1], b, ascending) < 0:
-            bounds.append(b)
-    return sum((_after(cols, ascending, b).cast("int") for b in bounds), F.lit(0)), n
-
-
-def add_range(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    rows_per_range: int = ROWS_PER_RANGE,
-    seed: int = 11,
-) -> DataFrame:
-    """Add ``_range``: the index of the contiguous slice of the total order
-    ``order`` that each row falls in (about ``rows_per_range`` rows each)."""
-    cols = [c for c, _ in order]
-    ascending = [a for _, a in order]
-    return df.withColumn("_range", _range_column(df, cols, ascending, rows_per_range, seed)[0])
-
-
-def _ascending_order(order: Sequence[tuple[str, bool]]) -> list[str]:
-    cols = [c for c, _ in order]
-    if not cols or not all(a for _, a in order):
-        raise ValueError("the order must be non-empty and all ascending")
-    return cols
-
-
-def _from_earlier_ranges(per_range: DataFrame, col: str) -> DataFrame:
-    """For each range, the last non-null ``col`` of the ranges before it.
-
-    ``per_range`` has one row per range, so this window and the broadcast
-    that follows are bounded by the number of ranges.
-    """
-    pw = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return F.broadcast(
-        per_range.select("_range", F.last(col, ignorenulls=True).over(pw).alias("_pred"))
-    )
-
-
-def previous_within_ranges(
-    ranged: DataFrame, order: Sequence[tuple[str, bool]], carry: Sequence[str], prefix: str = "prev_"
-) -> DataFrame:
-    """``carry`` columns of the preceding row in ``order``, for a frame with ``_range``."""
-    cols = _ascending_order(order)
-    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, [True] * len(cols)))
-    within = ranged.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry],
-    )
-    # Struct comparison is lexicographic with nulls first, like the window order.
-    key = F.struct(*[F.col(c) for c in cols])
-    last_of_range = ranged.groupBy("_range").agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), key).alias("_last")
-    )
-    joined = within.join(_from_earlier_ranges(last_of_range, "_last"), "_range", "left")
-    first = F.col("_rn") == 1
-    return joined.select(
-        *[c for c in ranged.columns],
-        *[
-            F.when(first, F.col("_pred")[c]).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
-            for c in carry
-        ],
-    )
-
-
-def carry_forward_within_ranges(
-    ranged: DataFrame, order: Sequence[tuple[str, bool]], flag: str, carry: Sequence[str], out: str
-) -> DataFrame:
-    """Struct ``out`` of the ``carry`` columns of the latest row at or before
-    each row (in ``order``) whose ``flag`` is true, for a frame with ``_range``."""
-    cols = _ascending_order(order)
-    w = Window.partitionBy("_range").orderBy(*_order_exprs(cols, [True] * len(cols))).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    marked = F.when(F.col(flag), F.struct(*[F.col(c) for c in carry]))
-    within = ranged.withColumn("_cur", F.last(marked, ignorenulls=True).over(w))
-    key = F.when(F.col(flag), F.struct(*[F.col(c) for c in cols]))
-    last_of_range = ranged.groupBy("_range").agg(F.max_by(marked, key).alias("_last"))
-    joined = within.join(_from_earlier_ranges(last_of_range, "_last"), "_range", "left")
-    return joined.select(*ranged.columns, F.coalesce("_cur", "_pred").alias(out))
-
-
-def with_previous(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    carry: Sequence[str],
-    prefix: str = "prev_",
-    rows_per_range: int = ROWS_PER_RANGE,
-    seed: int = 11,
+    df: DataFrame, value: str, key: str, labels: Sequence[str], ascending: bool = True, out: str = "tier"
 ) -> DataFrame:
-    """Add, for each row, the ``carry`` columns of the row just before it in ``order``.
+    """Cut ``df``, ordered by ``value`` and then by the unique number ``key``, into consecutive tiers.
 
-    A ``lag`` over a window partitioned by an entity sends each entity to one
-    task, so an entity holding a third of all rows would run alone.  Here the
-    total order (entity first, then a unique tie-break) is cut into sampled
-    ranges; ``lag`` runs within each range, and the first row of a range
-    takes its predecessor from the last row of the previous non-empty range,
-    found in a table with one row per range (broadcast: its size is bounded
-    by the number of ranges).  The first row overall gets nulls.  The order
-    must be ascending; output columns are the input's plus ``prefix + c``.
+    Tier sizes differ by at most one, larger tiers first, as SQL ``NTILE``
+    assigns them; tier i gets ``labels[i]``.  ``key`` always rises.  ``df`` is
+    read several times and ``value`` is never null.
     """
-    _ascending_order(order)
-    ranged = add_range(df, order, rows_per_range, seed)
-    return previous_within_ranges(ranged, order, carry, prefix).drop("_range")
+    ordered = F.col(value) if ascending else -F.col(value)
+    size, larger = divmod(df.count(), len(labels))
+    tier, end = F.lit(labels[-1]), 0
+    edges = []
+    for i, label in enumerate(labels[:-1]):
+        end += size + (i < larger)
+        if end:
+            last, before = value_at(df, ordered, end - 1)
+            last_key, _ = value_at(df.where(ordered == F.lit(last)), F.col(key), end - 1 - before)
+            edges.append((label, (ordered < F.lit(last)) | ((ordered == F.lit(last)) & (F.col(key) <= last_key))))
+    for label, inside in reversed(edges):
+        tier = F.when(inside, label).otherwise(tier)
+    return df.withColumn(out, tier)

@@ -1,100 +1,77 @@
-"""Sessionisation: bursts of events separated by a minimum gap."""
+"""Sessionisation: bursts of events separated by a minimum gap.
+
+A player can hold a large part of all events, so no window spans a player.
+Windows run over one player's day; what a day needs from earlier ones (how
+far they reach, and where their last session started) comes from a table with
+one row per player and day.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.positions import add_range, carry_forward_within_ranges, previous_within_ranges
-
 SESSION_GAP_MINUTES = 30
 
 
-def sessions_of(
-    events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, rows_per_range: int = 2_000_000
-) -> DataFrame:
+def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions per player from (id, event_time, amount, transaction_id) rows.
 
     A new session starts at a player's first transaction and wherever the
-    gap to the previous one is ``gap_minutes`` or more.  The previous
-    transaction and the current session start are found over ranges of the
-    whole order (player, time, id), not per player, so one very active player
-    is spread over several tasks; the sessions are then a plain aggregation.
+    gap to the previous one is ``gap_minutes`` or more.
     """
-    order = [("id", True), ("event_time", True), ("transaction_id", True)]
-    ranged = add_range(events, order, rows_per_range)
-    with_prev = previous_within_ranges(ranged, order, ["id", "event_time"])
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    starts = (
-        F.col("prev_id").isNull()
-        | (F.col("prev_id") != F.col("id"))
-        | (F.col("event_time") >= F.col("prev_event_time") + gap)
-    )
-    flagged = with_prev.withColumn("_start", starts)
-    carried = carry_forward_within_ranges(flagged, order, "_start", ["event_time"], "_session")
-    return carried.groupBy("id", F.col("_session.event_time").alias("session_start")).agg(
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("purchases"),
-        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0)).alias("spend"),
-    )
+    return _joined(_event_intervals(events), gap_minutes)
 
 
 def merge_sessions(
-    sessions: DataFrame,
-    events: DataFrame,
-    gap_minutes: int = SESSION_GAP_MINUTES,
-    rows_per_range: int = 2_000_000,
+    sessions: DataFrame, events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
 ) -> DataFrame:
     """Merge new events into existing sessions.
 
     ``sessions`` has (id, session_start, session_end, purchases, spend) -
     sessions already separated by at least ``gap_minutes``; ``events`` has
-    (transaction_id, id, event_time, amount).  Both become intervals, sorted
-    per player by start; an interval opens a new session when it starts at
-    least ``gap_minutes`` after the latest end seen so far for that player
-    (a running maximum, since an event can fall inside a long session).
-    The running maximum and the session start are computed over ranges of
-    the whole order, like :func:`sessions_of`, so one busy player is spread
-    over several tasks.  Returns the merged sessions.
+    (transaction_id, id, event_time, amount).
     """
-    intervals = sessions.select(
-        "id",
-        F.col("session_start").alias("_s"),
-        F.col("session_end").alias("_e"),
-        F.lit(0).alias("_kind"),
-        F.lit(0).cast("long").alias("_tid"),
-        F.col("purchases").cast("long").alias("_n"),
-        F.col("spend").alias("_spend"),
-    ).unionByName(
-        events.select(
-            "id",
-            F.col("event_time").alias("_s"),
-            F.col("event_time").alias("_e"),
-            F.lit(1).alias("_kind"),
-            F.col("transaction_id").cast("long").alias("_tid"),
-            F.lit(1).cast("long").alias("_n"),
-            F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
-        )
+    known = sessions.select(
+        "id", F.col("session_start").alias("_s"), F.col("session_end").alias("_e"),
+        F.col("purchases").cast("long").alias("_n"), F.col("spend").alias("_spend"),
+    )
+    return _joined(known.unionByName(_event_intervals(events)), gap_minutes)
+
+
+def _event_intervals(events: DataFrame) -> DataFrame:
+    return events.select(
+        "id", F.col("event_time").alias("_s"), F.col("event_time").alias("_e"),
+        F.lit(1).cast("long").alias("_n"),
+        F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.lit(0.0)).alias("_spend"),
     )
-    order = [("id", True), ("_s", True), ("_kind", True), ("_tid", True)]
-    ranged = add_range(intervals, order, rows_per_range)
-    sort = [F.col(c).asc_nulls_first() for c, _ in order]
-    # Latest end before each row, within its range and player ...
-    w_in = Window.partitionBy("_range", "id").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_pm_in", F.max("_e").over(w_in))
-    # ... and in the player's earlier ranges (one row per range and player).
-    per = ranged.groupBy("_range", "id").agg(F.max("_e").alias("_range_max"))
-    w_prev = Window.partitionBy("id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per.select("_range", "id", F.max("_range_max").over(w_prev).alias("_pm_prev"))
-    joined = within.join(carried, ["_range", "id"], "left")
-    latest_end = F.greatest("_pm_in", "_pm_prev")
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    flagged = joined.withColumn(
-        "_start", latest_end.isNull() | (F.col("_s") >= latest_end + gap)
-    ).drop("_pm_in", "_pm_prev")
-    starts = carry_forward_within_ranges(flagged, order, "_start", ["_s"], "_session")
-    return starts.groupBy("id", F.col("_session._s").alias("session_start")).agg(
-        F.max("_e").alias("session_end"),
-        F.sum("_n").alias("purchases"),
-        F.sum("_spend").alias("spend"),
+
+
+def _joined(intervals: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join a player's intervals that start less than the gap after the latest end so far.
+
+    Intervals are first added up per player and start, as equal starts always
+    belong together.
+    """
+    day = ["id", "_day"]
+    starts = intervals.groupBy("id", "_s").agg(
+        F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.sum("_spend").alias("_spend")
+    ).withColumn("_day", F.to_date("_s"))
+    in_day = Window.partitionBy(*day).orderBy("_s")
+    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+
+    reach = starts.groupBy(*day).agg(F.max("_e").alias("_reach"))
+    reach = reach.select(*day, F.max("_reach").over(earlier_days).alias("_reached"))
+    latest = F.greatest(F.max("_e").over(before), F.col("_reached"))
+    opens = latest.isNull() | (F.col("_s") >= latest + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    marked = starts.join(reach, day).withColumn("_opened", F.when(opens, F.col("_s")))
+
+    last = marked.groupBy(*day).agg(F.max("_opened").alias("_last"))
+    last = last.select(*day, F.max("_last").over(earlier_days).alias("_running"))
+    so_far = F.max("_opened").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        marked.withColumn("_opened", so_far).join(last, day)
+        .groupBy("id", F.coalesce("_opened", "_running").alias("session_start"))
+        .agg(F.max("_e").alias("session_end"), F.sum("_n").alias("purchases"), F.sum("_spend").alias("spend"))
     )

@@ -74,6 +74,6 @@ def approx_top_items(
     )
     return (
         shares.where(F.col("share_estimate") >= cut)
-        .join(F.broadcast(items), "item_code", "left")
+        .join(items, "item_code", "left")
         .select("item_code", F.col("game_items").alias("item"), "share_estimate")
     )

@@ -19,21 +19,26 @@ from marketlens.plans import approx as A
 from marketlens.plans import listings as L
 from marketlens.plans import models as M
 from marketlens.plans import purchases as P
-from marketlens.operators.positions import materialize
+from marketlens.operators.checkpoints import materialize
 from marketlens.plans.runs import run_listing_reports, run_purchase_reports
-from marketlens.sources.outputs import output_root, write_table
+from marketlens.sources.outputs import input_key, output_root, write_table
 from marketlens.sources.tables import load_listing_tables, load_purchase_tables, read_table
 
 
 def publish(
     spark: SparkSession,
+    root: str,
     name: str,
     df: DataFrame,
     partition_by: Sequence[str] = (),
     order: Sequence[Column] = (),
 ) -> DataFrame:
-    """Write ``df`` as the output ``name`` and return it read back, columns in order."""
-    path = f"{output_root(spark)}/{name}"
+    """Write ``df`` as the output ``name`` and return it read back, columns in order.
+
+    Outputs of different table folders lie apart, so that a run on one leaves
+    the results of another as they are.
+    """
+    path = f"{output_root(spark)}/{input_key(root.rstrip('/'))}/{name}"
     write_table(df, path, partition_by)
     out = spark.read.parquet(path).select(*df.columns)
     return out.orderBy(*order) if order else out
@@ -52,7 +57,7 @@ def _sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_sample(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "listing_sample", _sample(spark, root))
+    return publish(spark, root, "listing_sample", _sample(spark, root))
 
 
 def flat_outlier_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -65,26 +70,26 @@ def flat_outlier_bounds_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def flat_outlier_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return publish(
-        spark, "flat_outlier_quarantine", L.flat_outlier_quarantine(read_table(spark, root, "flats"))
+        spark, root, "flat_outlier_quarantine", L.flat_outlier_quarantine(read_table(spark, root, "flats"))
     )
 
 
 def listing_duration_profile(spark: SparkSession, root: str) -> DataFrame:
     df = L.listing_duration_profile(_sample(spark, root))
-    return publish(spark, "listing_duration_profile", df)
+    return publish(spark, root, "listing_duration_profile", df)
 
 
 def listing_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "listing_seasonality", L.listing_seasonality(_sample(spark, root)))
+    return publish(spark, root, "listing_seasonality", L.listing_seasonality(_sample(spark, root)))
 
 
 def city_market_summary(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "city_market_summary", L.city_market_summary(_sample(spark, root)))
+    return publish(spark, root, "city_market_summary", L.city_market_summary(_sample(spark, root)))
 
 
 def city_dispersion(spark: SparkSession, root: str) -> DataFrame:
     summary = L.city_market_summary(_sample(spark, root))
-    return publish(spark, "city_dispersion", L.city_dispersion(summary))
+    return publish(spark, root, "city_dispersion", L.city_dispersion(summary))
 
 
 def listing_reports_run(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +98,7 @@ def listing_reports_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_load_checks(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "listing_load_checks", L.listing_load_checks(load_listing_tables(spark, root)))
+    return publish(spark, root, "listing_load_checks", L.listing_load_checks(load_listing_tables(spark, root)))
 
 
 def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
@@ -161,52 +166,62 @@ def days_on_market_model(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _t(spark: SparkSession, root: str):
-    return load_purchase_tables(spark, root)
+class _Tables:
+    """The purchase tables in a folder; each is opened when a job asks for it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._root, name)
+
+
+def _t(spark: SparkSession, root: str) -> _Tables:
+    return _Tables(spark, root)
 
 
 def payer_share(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "payer_share", P.payer_share(_t(spark, root).players))
+    return publish(spark, root, "payer_share", P.payer_share(_t(spark, root).players))
 
 
 def payer_share_by_race(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return publish(spark, "payer_share_by_race", P.payer_share_by_race(t.players, t.races))
+    return publish(spark, root, "payer_share_by_race", P.payer_share_by_race(t.players, t.races))
 
 
 def purchase_amount_stats(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "purchase_amount_stats", P.purchase_amount_stats(_t(spark, root).purchases))
+    return publish(spark, root, "purchase_amount_stats", P.purchase_amount_stats(_t(spark, root).purchases))
 
 
 def amount_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "amount_anomaly_counts", P.amount_anomaly_counts(_t(spark, root).purchases))
+    return publish(spark, root, "amount_anomaly_counts", P.amount_anomaly_counts(_t(spark, root).purchases))
 
 
 def zero_amount_share(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "zero_amount_share", P.zero_amount_share(_t(spark, root).purchases))
+    return publish(spark, root, "zero_amount_share", P.zero_amount_share(_t(spark, root).purchases))
 
 
 def payer_activity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return publish(spark, "payer_activity", P.payer_activity(t.players, t.purchases))
+    return publish(spark, root, "payer_activity", P.payer_activity(t.players, t.purchases))
 
 
 def item_popularity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     df = P.item_popularity(t.game_items, t.purchases, t.players)
-    return publish(spark, "item_popularity", df, order=[F.col("sales").desc(), F.col("item")])
+    return publish(spark, root, "item_popularity", df, order=[F.col("sales").desc(), F.col("item")])
 
 
 def race_activity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     df = P.race_activity(t.players, t.races, t.purchases)
-    return publish(spark, "race_activity", df, order=[F.col("buyers").desc(), F.col("race_id")])
+    return publish(spark, root, "race_activity", df, order=[F.col("buyers").desc(), F.col("race_id")])
 
 
 def purchase_frequency_tiers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     df = P.purchase_frequency_tiers(t.players, t.purchases)
-    return publish(spark, "purchase_frequency_tiers", df, order=[F.col("days_between"), F.col("frequency")])
+    return publish(spark, root, "purchase_frequency_tiers", df, order=[F.col("days_between"), F.col("frequency")])
 
 
 def purchase_reports_run(spark: SparkSession, root: str) -> DataFrame:
@@ -216,8 +231,8 @@ def purchase_reports_run(spark: SparkSession, root: str) -> DataFrame:
 def players_load(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     players = P.players_with_race(t.players, t.races)
-    loaded = publish(spark, "players", players)
-    publish(spark, "players_quarantine", loaded.where(~F.col("valid")))
+    loaded = publish(spark, root, "players", players)
+    publish(spark, root, "players_quarantine", loaded.where(~F.col("valid")))
     return loaded
 
 
@@ -227,19 +242,19 @@ def purchases_load(spark: SparkSession, root: str) -> DataFrame:
     # days, so each writes files for only a few date folders, and a very
     # busy day is still split across tasks.
     ranged = clean.repartitionByRange("event_date", "transaction_id")
-    return publish(spark, "purchases_clean", ranged, partition_by=["event_date"])
+    return publish(spark, root, "purchases_clean", ranged, partition_by=["event_date"])
 
 
 def purchases_quarantine(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     df = P.purchases_quarantine(t.purchases, t.players, t.game_items)
-    return publish(spark, "purchases_quarantine", df)
+    return publish(spark, root, "purchases_quarantine", df)
 
 
 def purchase_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     df = P.purchase_integrity_checks(t.purchases, t.players, t.races, t.game_items)
-    return publish(spark, "purchase_integrity_checks", df)
+    return publish(spark, root, "purchase_integrity_checks", df)
 
 
 def player_purchase_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -59,11 +59,6 @@ BOUND_SPEC = {
 BOUND_TYPES = {"rooms_p99": "int", "balcony_p99": "int"}
 
 
-def _dim(df: DataFrame) -> DataFrame:
-    """A settlement dimension: a fixed-size table, safe to broadcast."""
-    return F.broadcast(df)
-
-
 # --------------------------------------------------------------------------
 # Outlier trimming
 # --------------------------------------------------------------------------
@@ -147,7 +142,7 @@ def priced_flats(
     kinds = tables.settlement_kinds
     if kind is not None:
         kinds = kinds.where(F.col("type") == kind)
-    placed = flats.join(_dim(tables.settlements), "city_id").join(_dim(kinds), "type_id")
+    placed = flats.join(tables.settlements, "city_id").join(kinds, "type_id")
     listed = placed.join(tables.advertisement, "id")
     return listed.select(
         "id",
@@ -650,8 +645,8 @@ def listing_load_checks(tables: ListingTables) -> DataFrame:
     f = (
         flats.select("id", "city_id", "type_id", "total_area", "rooms", "balcony", "ceiling_height")
         .join(ad_ids, "id", "left")
-        .join(_dim(city_ids), "city_id", "left")
-        .join(_dim(kind_ids), "type_id", "left")
+        .join(city_ids, "city_id", "left")
+        .join(kind_ids, "type_id", "left")
     )
     flat_counts = f.agg(
         F.count("*").alias("_n"),

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.dates import event_date
-from marketlens.operators.positions import equal_tiers, materialize
+from marketlens.operators.checkpoints import materialize
+from marketlens.operators.positions import equal_tiers
 from marketlens.plans.listings import METRO
 from marketlens.plans.purchases import buyer_spend, distinct_transactions, positive
 
@@ -132,7 +133,7 @@ def buyer_spend_clusters(
     """
     spark = purchases.sparkSession
     pts = materialize(buyer_points(purchases, players))
-    start = equal_tiers(pts, [("spend", True), ("id", True)], [str(i) for i in range(1, k + 1)], "_g")
+    start = equal_tiers(pts, "spend", "id", [str(i) for i in range(1, k + 1)], out="_g")
     init = {
         int(r["_g"]): (r["cx"], r["cy"])
         for r in start.groupBy("_g").agg(F.avg("px").alias("cx"), F.avg("py").alias("cy")).collect()
@@ -191,7 +192,7 @@ def player_features(players: DataFrame, races: DataFrame, purchases: DataFrame)
         F.count_distinct("item_code").alias("distinct_items"),
         F.count_distinct(d).alias("active_days"),
     )
-    p = players.join(F.broadcast(races), "race_id", "left").join(per, "id", "left")
+    p = players.join(races, "race_id", "left").join(per, "id", "left")
     return p.select(
         "id",
         "payer",

@@ -32,7 +32,8 @@ from marketlens.functions.numeric import (
     rounded_share,
 )
 from marketlens.operators.percentiles import join_on_keys, percentile_columns, percentile_table
-from marketlens.operators.positions import equal_tiers, materialize, with_previous
+from marketlens.operators.checkpoints import materialize
+from marketlens.operators.positions import equal_tiers
 from marketlens.operators.sessions import sessions_of
 from marketlens.operators.segments import payer_group
 
@@ -41,17 +42,16 @@ FREQUENCY_TIERS = ("low", "moderate", "high")
 SPEND_TIERS = ("top", "middle", "bottom")
 
 
-def _dim(df: DataFrame) -> DataFrame:
-    """A fixed-size dimension (races, items): safe to broadcast."""
-    return F.broadcast(df)
-
-
 def positive(c: str = "amount") -> Column:
     return F.col(c) > 0
 
 
 def distinct_transactions(purchases: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``; copies of a transaction are identical."""
+    """One row per ``transaction_id``; copies of a transaction are identical.
+
+    Select typed columns first where possible: with text columns Spark sorts
+    the log on both sides of the shuffle, without them it hashes.
+    """
     return purchases.dropDuplicates(["transaction_id"])
 
 
@@ -110,7 +110,7 @@ def payer_share_by_device(players: DataFrame) -> DataFrame:
 
 def payer_share_by_race_and_device(players: DataFrame, races: DataFrame) -> DataFrame:
     """Payer share per (race name, device type); players of unknown race left out."""
-    joined = players.join(_dim(races), "race_id", "inner")
+    joined = players.join(races, "race_id", "inner")
     agg = joined.groupBy("race", "tech_type").agg(
         F.count("*").alias("players"),
         count_where(F.col("payer") == 1).alias("payers"),
@@ -220,7 +220,7 @@ def item_popularity(items: DataFrame, purchases: DataFrame, players: DataFrame)
     absent.
     """
     counted = purchases.where(positive() | F.col("amount").isNull())
-    sold = counted.join(_dim(items), "item_code").groupBy("game_items").agg(
+    sold = counted.join(items, "item_code").groupBy("game_items").agg(
         F.count("*").alias("sales"),
         F.count_distinct("id").alias("buyers"),
     )
@@ -239,7 +239,7 @@ def item_popularity(items: DataFrame, purchases: DataFrame, players: DataFrame)
         .select(
             F.col("game_items").alias("item"),
             F.col("sales").cast("long"),
-            (F.col("sales") / F.sum("sales").over(w)).alias("sales_share"),
+            ratio(F.col("sales"), F.sum("sales").over(w)).alias("sales_share"),
             F.col("buyers").cast("long"),
             ratio("buyers", "_players").alias("buyer_share"),
         )
@@ -262,7 +262,7 @@ def race_activity(players: DataFrame, races: DataFrame, purchases: DataFrame) ->
         F.sum("pos_rows").alias("_purchases"),
         F.sum("pos_amount").alias("_amount"),
     )
-    out = agg.where(F.col("paying") > 0).join(_dim(races), "race_id", "inner")
+    out = agg.where(F.col("paying") > 0).join(races, "race_id", "inner")
     return out.select(
         F.col("race_id").cast("int"),
         "race",
@@ -326,10 +326,10 @@ def frequency_tier_assignment(
 
     Buyers are ordered by mean gap descending, then id, and cut into three
     consecutive tiers of equal size (larger first): low, moderate, high
-    frequency.  The cut runs distributed (see ``operators.positions``).
+    frequency.
     """
     gaps = materialize(regular_buyer_gaps(players, purchases, min_purchases))
-    tiers = equal_tiers(gaps, [("mean_gap", False), ("id", True)], FREQUENCY_TIERS)
+    tiers = equal_tiers(gaps, "mean_gap", "id", FREQUENCY_TIERS, ascending=False)
     return tiers.select("id", "payer", "race_id", "mean_gap", "tier")
 
 
@@ -358,7 +358,7 @@ def race_frequency_tiers(
 ) -> DataFrame:
     """Regular buyers per frequency tier and race name (null for unknown races)."""
     tiers = frequency_tier_assignment(players, purchases, min_purchases)
-    joined = tiers.join(_dim(races), "race_id", "left")
+    joined = tiers.join(races, "race_id", "left")
     agg = joined.groupBy("tier", "race").agg(
         F.count("*").alias("buyers"),
         count_where(F.col("payer") == 1).alias("paying_buyers"),
@@ -367,24 +367,22 @@ def race_frequency_tiers(
     return agg.select("tier", "race", F.col("buyers").cast("long"), "paying_buyers", "mean_gap")
 
 
-def purchase_gaps(purchases: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
+def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Days since the same player's previous transaction, for every distinct transaction.
 
-    The previous transaction is found over ranges of the whole order (player,
-    date, time, id) rather than per player, so one very active player is
-    spread over several tasks (see ``operators.positions.with_previous``).
+    Only a player's first transaction of a day can have a gap other than 0, so
+    the previous purchase day is looked up in a table with one row per player
+    and day, however many transactions a player has.
     """
-    txns = distinct_transactions(purchases).select(
-        "transaction_id", "id", event_date("date").alias("purchase_date"), "time"
-    )
-    order = [("id", True), ("purchase_date", True), ("time", True), ("transaction_id", True)]
-    with_prev = with_previous(materialize(txns), order, ["id", "purchase_date"], rows_per_range=rows_per_range)
-    same_player = F.col("prev_id") == F.col("id")
-    return with_prev.select(
-        "transaction_id",
-        "id",
-        "purchase_date",
-        F.when(same_player, F.datediff("purchase_date", "prev_purchase_date")).cast("int").alias("gap_days"),
+    txns = distinct_transactions(purchases.select(
+        "transaction_id", "id", event_time("date", "time").alias("event_time")
+    )).withColumn("purchase_date", F.to_date("event_time"))
+    previous = F.lag("purchase_date").over(Window.partitionBy("id").orderBy("purchase_date"))
+    days = txns.select("id", "purchase_date").distinct().withColumn("_gap", F.datediff("purchase_date", previous))
+    in_day = Window.partitionBy("id", "purchase_date").orderBy("event_time", "transaction_id")
+    gap = F.when(F.row_number().over(in_day) == 1, F.col("_gap")).otherwise(F.lit(0))
+    return txns.join(days, ["id", "purchase_date"]).select(
+        "transaction_id", "id", "purchase_date", gap.cast("int").alias("gap_days")
     )
 
 
@@ -393,11 +391,11 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A session is a burst of transactions separated by less than
     ``gap_minutes``; the same definition the session stream maintains
-    incrementally, computed here in one batch over ranges of the whole order.
+    incrementally, computed here in one batch.
     """
-    events = distinct_transactions(purchases).select(
+    events = distinct_transactions(purchases.select(
         "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount"
-    )
+    ))
     return sessions_of(materialize(events), gap_minutes).select(
         "id", "session_start", "session_end", F.col("purchases").cast("long"), "spend"
     )
@@ -488,7 +486,7 @@ def item_amount_stats(purchases: DataFrame, items: DataFrame) -> DataFrame:
         F.stddev_samp("amount").alias("stddev"),
     )
     med = percentile_columns(txns, ["item_code"], {"median": ("amount", 0.5, "interpolated")})
-    out = join_on_keys(stats, med, ["item_code"], "left").join(_dim(items), "item_code", "left")
+    out = join_on_keys(stats, med, ["item_code"], "left").join(items, "item_code", "left")
     return out.select(
         "item_code",
         F.col("game_items").alias("item"),
@@ -513,8 +511,8 @@ def item_popularity_by_race(
     """Positive purchases and buyers per (race, item), with the item's share of the race."""
     rows = (
         _positive_txns_with_players(purchases, players)
-        .join(_dim(races), "race_id", "inner")
-        .join(_dim(items), "item_code", "inner")
+        .join(races, "race_id", "inner")
+        .join(items, "item_code", "inner")
     )
     agg = rows.groupBy("race", F.col("game_items").alias("item")).agg(
         F.count("*").alias("sales"), F.count_distinct("id").alias("buyers")
@@ -585,7 +583,7 @@ def first_purchase_cohort_retention(purchases: DataFrame) -> DataFrame:
 def item_repeat_purchase_rate(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Per item code: buyers, buyers with two or more positive purchases, and their share."""
     txns = distinct_transactions(purchases).where(positive())
-    known = txns.join(_dim(items.select("item_code")), "item_code", "inner")
+    known = txns.join(items.select("item_code"), "item_code", "inner")
     per_pair = known.groupBy("item_code", "id").agg(F.count("*").alias("_n"))
     agg = per_pair.groupBy("item_code").agg(
         F.count("*").alias("buyers"), count_where(F.col("_n") >= 2).alias("repeat_buyers")
@@ -661,7 +659,7 @@ def conversion_funnel_by_device(
 def buyer_spend_tiers(purchases: DataFrame, players: DataFrame) -> DataFrame:
     """Buyers cut into three equal tiers by spend (descending, then id)."""
     spend = materialize(buyer_spend(purchases, players))
-    tiers = equal_tiers(spend, [("spend", False), ("id", True)], SPEND_TIERS)
+    tiers = equal_tiers(spend, "spend", "id", SPEND_TIERS, ascending=False)
     agg = tiers.groupBy("tier").agg(
         F.count("*").alias("buyers"),
         count_where(F.col("payer") == 1).alias("paying_buyers"),
@@ -694,7 +692,7 @@ def purchases_quarantine(purchases: DataFrame, players: DataFrame, items: DataFr
     txns = distinct_transactions(purchases)
     known_players = players.select("id", F.lit(True).alias("_player_ok"))
     known_items = items.select("item_code", F.lit(True).alias("_item_ok"))
-    joined = txns.join(known_players, "id", "left").join(_dim(known_items), "item_code", "left")
+    joined = txns.join(known_players, "id", "left").join(known_items, "item_code", "left")
     a = F.col("amount")
     checks = [
         ("null_amount", a.isNull()),
@@ -721,7 +719,7 @@ def purchase_integrity_checks(
     txns = distinct_transactions(purchases)
     known_players = players.select("id", F.lit(True).alias("_player_ok"))
     known_items = items.select("item_code", F.lit(True).alias("_item_ok"))
-    t = txns.join(known_players, "id", "left").join(_dim(known_items), "item_code", "left")
+    t = txns.join(known_players, "id", "left").join(known_items, "item_code", "left")
     late = F.col("received_at") > event_time("date", "time") + F.expr("INTERVAL 1 HOUR")
     per_txn = t.agg(
         count_where(F.col("_player_ok").isNull()).alias("unknown_player"),
@@ -729,7 +727,7 @@ def purchase_integrity_checks(
         count_where(late).alias("late_arrival"),
     )
     known_races = races.select("race_id", F.lit(True).alias("_race_ok"))
-    per_player = players.join(_dim(known_races), "race_id", "left").agg(
+    per_player = players.join(known_races, "race_id", "left").agg(
         count_where(F.col("_race_ok").isNull()).alias("unknown_race"),
         count_where(F.col("payer").isNull()).alias("null_payer"),
     )
@@ -742,6 +740,6 @@ def purchase_integrity_checks(
 
 def players_with_race(players: DataFrame, races: DataFrame) -> DataFrame:
     """Players with their race name and a validity flag (known race, payer 0 or 1)."""
-    joined = players.join(_dim(races), "race_id", "left")
+    joined = players.join(races, "race_id", "left")
     valid = F.col("race").isNotNull() & F.coalesce(F.col("payer").isin(0, 1), F.lit(False))
     return joined.select("id", "payer", "race_id", "race", "tech_type", valid.alias("valid"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.checkpoints import materialize
 from marketlens.plans import listings as L
 from marketlens.plans import purchases as P
 from marketlens.sources.outputs import write_and_count
@@ -47,7 +48,9 @@ def run_listing_reports(spark: SparkSession, tables: ListingTables, out_root: st
 def run_purchase_reports(spark: SparkSession, tables: PurchaseTables, out_root: str) -> DataFrame:
     """Write the nine player and purchase reports; return (output, rows)."""
     root = out_root.rstrip("/")
-    pl, ra, pu, it = tables.players, tables.races, tables.purchases, tables.game_items
+    pl, ra, it = tables.players, tables.races, tables.game_items
+    # The log is read once; all reports read the few columns that they need from this copy.
+    pu = materialize(tables.purchases.select("transaction_id", "id", "date", "item_code", "amount"))
     reports = [
         ("payer_share", P.payer_share(pl)),
         ("payer_share_by_race", P.payer_share_by_race(pl, ra)),

@@ -8,10 +8,13 @@ of each output.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.checkpoints import ensure_checkpoint_dir
+
 
 def write_table(
     df: DataFrame,
@@ -36,13 +39,13 @@ def write_and_count(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path).count()
 
 
-OUTPUT_DIR_KEY = "marketlens.output.dir"
+OUTPUT_DIR_KEY = "spark.marketlens.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their outputs.
 
-    Taken from the session setting ``marketlens.output.dir``; failing that, a
+    Taken from the session setting ``spark.marketlens.output.dir``; failing that, a
     ``marketlens-output`` folder in the session's shared checkpoint folder
     (``spark.checkpoint.dir``).  On a local master with neither set, a fresh
     scratch folder is created once per session.
@@ -54,12 +57,15 @@ def output_root(spark: SparkSession) -> str:
     if cp:
         root = f"{cp.rstrip('/')}/marketlens-output"
     elif spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="marketlens-output-")
+        root = f"{ensure_checkpoint_dir(spark)}/marketlens-output"
     else:
         raise RuntimeError(
             f"set {OUTPUT_DIR_KEY} (or spark.checkpoint.dir) to a shared folder for job outputs"
         )
     spark.conf.set(OUTPUT_DIR_KEY, root)
     return root
+
+
+def input_key(*parts: object) -> str:
+    """A short name for an input, to keep what is made from different inputs apart."""
+    return hashlib.sha1("\n".join(map(str, parts)).encode("utf-8")).hexdigest()[:16]

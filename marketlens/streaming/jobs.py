@@ -17,7 +17,7 @@ a rerun with the same checkpoint resumes where the last run committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -175,13 +175,17 @@ def read_late_arrivals(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _hour(at: Column) -> Column:
+    """The hour of a time without zone.  Truncating would go through the session's zone and its clock changes."""
+    return F.window(at, "1 hour")["start"]
+
+
 def start_amount_anomalies(stream: DataFrame, out: str, **trigger) -> StreamingQuery:
     """Per arrival hour: raw rows, repeats, and zero, null and negative amounts."""
 
     def batch(df: DataFrame, _: int) -> dict[str, DataFrame]:
-        hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("arrival_hour")
         a = F.col("amount")
-        counts = df.groupBy(hour).agg(
+        counts = df.withColumn("arrival_hour", _hour(F.col("received_at"))).groupBy("arrival_hour").agg(
             F.count("*").alias("rows"),
             F.count_if(a == 0).alias("zero"),
             F.count_if(a.isNull()).alias("null_amount"),
@@ -363,7 +367,7 @@ def start_watermarked_hourly_revenue(stream: DataFrame, out: str, **trigger) ->
     close_after = F.expr(f"INTERVAL {CLOSE_AFTER_HOURS + 1} HOURS")
 
     def batch(df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        hour = F.date_trunc("hour", event_time("date", "time")).cast("timestamp_ntz")
+        hour = _hour(event_time("date", "time"))
         rows = df.select(hour.alias("hour"), "transaction_id", "amount", "received_at")
         accepted = F.col("received_at") < F.col("hour") + close_after
         part = rows.groupBy("hour").agg(

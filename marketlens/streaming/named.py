@@ -6,17 +6,17 @@ the merged result.  Output and checkpoint live under
 ``{output root}/streams/{job}/{layout}-{input key}``, where the key is a hash of
 the tables folder and ``layout`` names the version of the output layout: a job
 resumes only its own checkpoint for the same input, and running it again adds
-nothing twice.
+nothing twice.  A table file that was replaced counts as another input.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.outputs import output_root
+from marketlens.sources.outputs import input_key, output_root
+from marketlens.sources.tables import table_path
 from marketlens.streaming import jobs as S
 from marketlens.streaming.feeds import table_stream
 
@@ -24,9 +24,13 @@ from marketlens.streaming.feeds import table_stream
 LAYOUT = "v2"
 
 
-def stream_folder(spark: SparkSession, root: str, job: str) -> str:
+def stream_folder(spark: SparkSession, root: str, job: str, table: str) -> str:
     """Output and checkpoint folder of ``job`` reading the tables in ``root``."""
-    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    path = table_path(root, table)
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length").limit(2).collect()
+    # A table that is one file is replaced as a whole; a folder grows by new files.
+    single = len(files) == 1 and files[0]["path"].endswith(path.rpartition("/")[2])
+    key = input_key(root.rstrip("/"), *(files[0][1:] if single else ()))
     return f"{output_root(spark)}/streams/{job}/{LAYOUT}-{key}"
 
 
@@ -38,7 +42,7 @@ def _run(
     start: Callable[..., object],
     read: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
-    out = stream_folder(spark, root, job)
+    out = stream_folder(spark, root, job, table)
     query = start(table_stream(spark, root, table), out)
     query.awaitTermination()
     return read(spark, out)

@@ -30,7 +30,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("marketlens.output.dir", f"{scratch}/outputs")
+        .config("spark.marketlens.output.dir", f"{scratch}/outputs")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.modes import grouped_modes
 from marketlens.operators.percentiles import approx_percentiles, percentile_table
-from marketlens.operators.positions import equal_tiers, with_global_position
+from marketlens.operators import positions
+from marketlens.operators.positions import equal_tiers, value_at
 from marketlens.operators.segments import bucketize
 
 
@@ -91,13 +92,14 @@ def test_approx_percentiles_within_rank_tolerance(spark):
         assert r.value in set(values)
 
 
-@pytest.mark.parametrize("rows_per_range", [7, 1000])
-def test_distributed_tiers_equal_ntile(spark, rows_per_range):
+@pytest.mark.parametrize("few", [2, 5000])
+def test_distributed_tiers_equal_ntile(spark, monkeypatch, few):
+    monkeypatch.setattr(positions, "FEW_VALUES", few)
     rng = random.Random(5)
-    # A third of the rows share one sort value, so ranges must split on the id.
+    # A third of the rows share one sort value, so a tier ends inside it.
     data = [(i, float(rng.choice([3, 3, 3, 1, 2, 4, 5, 6, 7]))) for i in range(1, 301)]
     df = spark.createDataFrame(data, "id long, gap double")
-    tiers = equal_tiers(df, [("gap", False), ("id", True)], ["low", "moderate", "high"], rows_per_range=rows_per_range)
+    tiers = equal_tiers(df, "gap", "id", ["low", "moderate", "high"], ascending=False)
     got = {r.id: r.tier for r in tiers.collect()}
     ordered = sorted(data, key=lambda x: (-x[1], x[0]))
     n = len(ordered)
@@ -112,14 +114,21 @@ def test_distributed_tiers_equal_ntile(spark, rows_per_range):
     assert got == expect
 
 
-def test_global_positions_are_a_permutation(spark):
-    df = spark.createDataFrame([(i, i % 4) for i in range(50)], "id long, k long")
-    positioned, n = with_global_position(df, [("k", True), ("id", False)], rows_per_range=6)
-    rows = positioned.collect()
-    assert n == 50
-    assert sorted(r.position for r in rows) == list(range(50))
-    first = min(rows, key=lambda r: r.position)
-    assert (first.k, first.id) == (0, 48)
+@pytest.mark.parametrize("few", [3, 5000])
+def test_value_at_every_kind_of_position(spark, monkeypatch, few):
+    monkeypatch.setattr(positions, "FEW_VALUES", few)
+    rng = random.Random(8)
+    values = sorted([7.5] * 900 + [rng.gauss(0, 100) for _ in range(2100)])
+    df = spark.createDataFrame([(v,) for v in rng.sample(values, len(values))], "v double")
+    for at in (0, 1, 999, 1500, 2998, 2999):
+        assert value_at(df, F.col("v"), at) == (values[at], sum(v < values[at] for v in values))
+
+
+def test_tiers_of_few_and_no_rows(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, 5.0)], "id long, v double")
+    tiers = equal_tiers(df, "v", "id", ["a", "b", "c"])
+    assert sorted(tuple(r) for r in tiers.select("id", "tier").collect()) == [(1, "a"), (2, "b")]
+    assert equal_tiers(df.limit(0), "v", "id", ["a", "b", "c"]).collect() == []
 
 
 def test_tied_modes_and_all_null_groups(spark):
@@ -157,28 +166,20 @@ def test_rounding_helpers(spark):
     assert (row.a, row.b, row.c, row.d, row.e) == (19900.0, 20000.0, 2.0, 0.67, 0.13)
 
 
-@pytest.mark.parametrize("rows_per_range", [5, 10_000])
-def test_previous_row_across_ranges(spark, rows_per_range):
-    from marketlens.operators.positions import with_previous
+def test_purchase_gaps_match_sorted_log(spark):
+    from marketlens.plans import purchases as P
 
     rng = random.Random(9)
-    # Player 1 holds most rows, so ranges must split inside one player.
-    rows = [(1 if rng.random() < 0.6 else rng.randint(2, 6), rng.randint(0, 20), i) for i in range(120)]
-    df = spark.createDataFrame(rows, "pid long, day long, tid long")
-    out = with_previous(df, [("pid", True), ("day", True), ("tid", True)], ["pid", "day"], rows_per_range=rows_per_range)
-    got = {r.tid: (r.prev_pid, r.prev_day) for r in out.collect()}
-    ordered = sorted(rows)
-    expect = {ordered[0][2]: (None, None)}
-    for a, b in zip(ordered, ordered[1:]):
-        expect[b[2]] = (a[0], a[1])
+    # Player 1 holds most rows; a few are copies.
+    rows = [
+        (i, 1 if rng.random() < 0.6 else rng.randint(2, 6), f"2024-03-{rng.randint(1, 30):02d}", f"{rng.randint(0, 3):02d}:00:00")
+        for i in range(150)
+    ]
+    df = spark.createDataFrame(rows + rows[:20], "transaction_id long, id long, date string, time string")
+    got = {r.transaction_id: r.gap_days for r in P.purchase_gaps(df).collect()}
+    expect, last = {}, {}
+    for pid, date, _, tid in sorted((p, d, t, i) for i, p, d, t in rows):
+        day = int(date[-2:])
+        expect[tid] = day - last[pid] if pid in last else None
+        last[pid] = day
     assert got == expect
-
-
-def test_purchase_gaps_split_over_ranges(spark, tables_dir):
-    from marketlens.plans import purchases as P
-    from marketlens.sources.tables import read_table
-
-    pur = read_table(spark, tables_dir, "purchases")
-    small = {r.transaction_id: r.gap_days for r in P.purchase_gaps(pur, rows_per_range=3000).collect()}
-    whole = {r.transaction_id: r.gap_days for r in P.purchase_gaps(pur).collect()}
-    assert small == whole

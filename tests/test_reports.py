@@ -206,32 +206,51 @@ def test_scans_read_only_needed_columns(spark, tables_dir):
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,town)" in sample_plan
 
 
-def test_batch_sessions_equal_stream_definition(spark, tables_dir):
-    from marketlens.functions.dates import event_time
+def test_batch_sessions_match_sorted_log(spark, tables_dir):
     from marketlens.sources.tables import read_table
-    from marketlens.streaming.jobs import sessions_of
 
     pur = read_table(spark, tables_dir, "purchases")
-    got = sorted(tuple(r) for r in P.purchase_sessions(pur).collect())
-    events = P.distinct_transactions(pur).select(
-        "transaction_id", "id", event_time("date", "time").alias("event_time"), "amount"
-    )
-    small = sorted(tuple(r) for r in sessions_of(events, rows_per_range=5000).collect())
-    assert got == small
-    assert sum(r[3] for r in got) == pur.select("transaction_id").distinct().count()
-
-
-def test_gap_and_tier_windows_partition_by_range(spark, tables_dir):
-    from marketlens.operators.positions import equal_tiers
+    got = sorted(tuple(r) for r in P.purchase_sessions(pur).select("id", "session_start", "session_end", "purchases").collect())
+    rows = {r.transaction_id: (r.id, dt.datetime.fromisoformat(f"{r.date} {r.time}")) for r in pur.collect()}
+    expect = []
+    for pid, at in sorted(rows.values()):
+        if expect and expect[-1][0] == pid and at - expect[-1][2] < dt.timedelta(minutes=30):
+            expect[-1][2:] = [at, expect[-1][3] + 1]
+        else:
+            expect.append([pid, at, at, 1])
+    assert got == [tuple(e) for e in expect]
+
+
+def test_no_window_spans_a_players_purchases(spark, tables_dir):
+    """Windows see one row per player and day, or one player's day, and no plan sorts to drop copies."""
     from marketlens.sources.tables import read_table
 
     pur = read_table(spark, tables_dir, "purchases")
-    gaps_plan = _plan(P.purchase_gaps(pur, rows_per_range=5000))
-    assert "hashpartitioning(_range" in gaps_plan
-    assert "BatchEvalPython" not in gaps_plan and "ArrowEvalPython" not in gaps_plan
-    buyers = pur.groupBy("id").agg(F.sum("amount").alias("spend"))
-    tiers_plan = _plan(equal_tiers(buyers, [("spend", False), ("id", True)], ["a", "b", "c"], rows_per_range=100))
-    assert "hashpartitioning(_range" in tiers_plan
+    plan = _plan(P.purchase_gaps(pur))
+    assert "SortAggregate" not in plan and "SinglePartition" not in plan
+    assert "Python" not in plan
+
+
+def test_items_without_any_purchase_log_have_no_sales(spark):
+    purchases = spark.createDataFrame([], "transaction_id long, id long, item_code long, amount double")
+    items = spark.createDataFrame([(1, "sword"), (2, "shield")], "item_code long, game_items string")
+    players = spark.createDataFrame([(1,)], "id long")
+    rows = P.item_popularity(items, purchases, players).collect()
+    assert [tuple(r) for r in rows] == [("shield", 0, None, 0, 0.0), ("sword", 0, None, 0, 0.0)]
+
+
+def test_item_popularity_and_payer_activity_by_hand(spark):
+    purchases = spark.createDataFrame(
+        [(1, 10, 1, 5.0), (1, 10, 1, 5.0), (2, 11, 1, None), (3, 10, 2, 4.0), (4, 12, 2, -1.0), (5, 12, 3, 0.0), (6, 99, 1, 2.0)],
+        "transaction_id long, id long, item_code long, amount double",
+    )
+    items = spark.createDataFrame([(1, "sword"), (2, "shield"), (3, "gift"), (4, "crown")], "item_code long, game_items string")
+    players = spark.createDataFrame([(10, 1), (11, 0), (12, None), (13, 0)], "id long, payer int")
+    rows = [tuple(r) for r in P.item_popularity(items, purchases, players).collect()]
+    # Most sold first; the gift was only given away, the crown never bought.
+    assert rows == [("sword", 4, 0.8, 3, 0.75), ("shield", 1, 0.2, 1, 0.25), ("crown", 0, 0.0, 0, 0.0)]
+    rows = [tuple(r) for r in P.payer_activity(players, purchases).collect()]
+    assert rows == [("payer", 1, 2, 14.0)]
 
 
 def test_load_checks_on_empty_tables(spark):

@@ -15,7 +15,7 @@ from marketlens.functions.dates import event_date, event_time
 from marketlens.plans import purchases as P
 from marketlens.sources.schemas import PURCHASES
 from marketlens.streaming import jobs as S
-from marketlens.streaming.feeds import folder_stream
+from marketlens.streaming.feeds import folder_stream, table_stream
 from tests.compare import same_rows
 
 
@@ -171,8 +171,7 @@ def test_listing_flow(spark, scratch_dir, tmp_path):
     assert ok, why
 
 
-@pytest.mark.parametrize("rows_per_range", [7, 100_000])
-def test_sessions_split_over_ranges_match_brute_force(spark, rows_per_range):
+def test_sessions_over_midnight_match_brute_force(spark):
     import datetime as dt
     import random
 
@@ -181,9 +180,9 @@ def test_sessions_split_over_ranges_match_brute_force(spark, rows_per_range):
     rows = []
     for t in range(150):
         pid = 1 if rng.random() < 0.6 else rng.randint(2, 4)
-        rows.append((t, pid, base + dt.timedelta(minutes=rng.randint(0, 600)), float(rng.choice([0, 5, 10]))))
+        rows.append((t, pid, base + dt.timedelta(minutes=rng.randint(1200, 2000)), float(rng.choice([0, 5, 10]))))
     df = spark.createDataFrame(rows, "transaction_id long, id long, event_time timestamp_ntz, amount double")
-    got = sorted(tuple(r) for r in S.sessions_of(df, rows_per_range=rows_per_range).collect())
+    got = sorted(tuple(r) for r in S.sessions_of(df).collect())
     expect = []
     for pid in sorted({r[1] for r in rows}):
         evs = sorted((r[2], r[0], r[3]) for r in rows if r[1] == pid)
@@ -212,16 +211,15 @@ def test_merge_sessions_equals_recompute(spark):
     new = []
     for t in range(200):
         pid = 1 if rng.random() < 0.5 else rng.randint(2, 5)
-        row = (t, pid, base + dt.timedelta(minutes=rng.randint(0, 900)), float(rng.choice([-1, 0, 5, 10])))
+        row = (t, pid, base + dt.timedelta(minutes=rng.randint(0, 4000)), float(rng.choice([-1, 0, 5, 10])))
         (old if rng.random() < 0.7 else new).append(row)
     schema = "transaction_id long, id long, event_time timestamp_ntz, amount double"
     old_df = spark.createDataFrame(old, schema)
     new_df = spark.createDataFrame(new, schema)
     current = sessions_of(old_df)
-    for rows_per_range in (9, 100_000):
-        merged = sorted(tuple(r) for r in merge_sessions(current, new_df, rows_per_range=rows_per_range).collect())
-        full = sorted(tuple(r) for r in sessions_of(old_df.unionByName(new_df)).collect())
-        assert merged == full
+    merged = sorted(tuple(r) for r in merge_sessions(current, new_df).collect())
+    full = sorted(tuple(r) for r in sessions_of(old_df.unionByName(new_df)).collect())
+    assert merged == full
 
 
 def test_resume_after_stop_with_new_files(spark, feed, scratch_dir, tmp_path):
@@ -275,3 +273,38 @@ def test_stream_jobs_keep_inputs_apart(spark):
         got = named.stream_late_arrivals(spark, root)
         txns = P2.distinct_transactions(read_table(spark, root, "purchases"))
         assert got.agg(F.sum("transactions")).first()[0] == txns.count()
+
+
+def test_hours_where_clocks_change(spark, scratch_dir):
+    """02:30 did not exist in New York on 10 March 2019, but it does in times without a zone."""
+    import datetime as dt
+
+    at = dt.datetime(2019, 3, 10, 2, 30)
+    rows = [(1, 5, "2019-03-10", "02:30:00", 7, 3.0, at)]
+    spark.createDataFrame(rows, PURCHASES).write.parquet(f"{scratch_dir}/in/purchases.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for start, read in (
+            (S.start_amount_anomalies, S.read_amount_anomalies),
+            (S.start_watermarked_hourly_revenue, S.read_watermarked_hourly_revenue),
+        ):
+            out = f"{scratch_dir}/{start.__name__}"
+            start(table_stream(spark, f"{scratch_dir}/in", "purchases"), out).awaitTermination()
+            assert [r[0] for r in read(spark, out).collect()] == [dt.datetime(2019, 3, 10, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_replaced_table_file_is_read_anew(spark, tmp_path):
+    import duckdb
+
+    from marketlens.streaming import named
+
+    def write(rows):
+        duckdb.sql(f"""COPY (SELECT range AS transaction_id, range AS id, '2024-01-01' AS date, '00:00:00' AS time,
+            range AS item_code, 1.0::DOUBLE AS amount, TIMESTAMP '2024-01-01 00:00:01' AS received_at
+            FROM range({rows})) TO '{tmp_path}/purchases.parquet'""")
+        return named.stream_purchase_dedup(spark, str(tmp_path)).count()
+
+    assert [write(10), write(25)] == [10, 25]
