@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.run_index import RunIndex
 
 LENGTH = 50
-GRAM = 16
+#: Bytes of an anchor, 9 to 16.  Shorter ones make longer segments, and fewer bytes travel.
+GRAM = 12
 #: Steps of the two looks for segments that can match, a quick and a close one.
 COARSE, FINE = 18, 4
 #: Places whose anchors are found together, few enough for a processor's cache.
@@ -55,7 +56,7 @@ def _words(data: np.ndarray) -> np.ndarray:
 def _anchors(eight: np.ndarray) -> np.ndarray:
     """The place of the anchor of each string of ``LENGTH`` bytes."""
     window = LENGTH - GRAM + 1
-    gram = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    gram = eight[: 8 - GRAM] * np.uint64(0x9E3779B97F4A7C15) + eight[GRAM - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
     gram = (gram ^ (gram >> np.uint64(32))) * np.uint64(0x7FB5D329728EA185)
     least, width = (gram & ~_PLACE) | np.arange(len(gram), dtype=np.uint64), 1
     while 2 * width <= window:
@@ -68,7 +69,7 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut texts, laid in a row, into segments: (text, start, size, place of the anchor inside)."""
     lengths = np.diff(ends, prepend=0)
     eight = _words(np.append(data, np.zeros(LENGTH, np.uint8)))
-    more = LENGTH - GRAM + 8
+    more = LENGTH - 8
     anchor = np.concatenate([
         at + _anchors(eight[at : min(at + STRETCH, len(data)) + more]) for at in range(0, len(data), STRETCH)
     ])
