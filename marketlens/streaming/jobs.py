@@ -191,7 +191,7 @@ def start_amount_anomalies(stream: DataFrame, out: str, **trigger) -> StreamingQ
             F.count_if(a.isNull()).alias("null_amount"),
             F.count_if(a < 0).alias("negative"),
         )
-        ids = df.select(hour, "transaction_id").distinct()
+        ids = df.select(_hour(F.col("received_at")).alias("arrival_hour"), "transaction_id").distinct()
         return {"counts": counts, "ids": ids}
 
     return start_partials(stream, out, _checkpoint(out), batch, **trigger)
