@@ -18,11 +18,13 @@ pairs whose ends still lie in different components are looked at, all of them.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -38,6 +40,11 @@ BITS = 4
 SLACK = 4
 #: Times that every text is compared with a few others before all that are still apart are.
 ROUNDS = 2
+#: Most texts of a band in a block, and about how many rows meet in one task.
+BLOCK = 1024
+TASK_ROWS = 8192
+#: What a comparison needs of each text.
+SIDE = ("n_shingles", "planes", "component")
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1)
@@ -93,18 +100,16 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def estimated_similarity(a: str, b: str) -> Column:
-    """Jaccard similarity by the share of equal low bits, less what agrees by chance."""
-    words = MINIMA // 64
-    unequal = F.lit(0)
-    for word in range(words):
-        differ = F.lit(0).cast("long")
-        for plane in range(BITS):
-            i = plane * words + word
-            differ = differ.bitwiseOR(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
-        unequal = unequal + F.bit_count(differ)
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity by the share of equal low bits, less what agrees by chance; one pair a row."""
+    differ = np.bitwise_or.reduce((a ^ b).reshape(-1, BITS, MINIMA // 64), axis=1)
     chance = 2.0**-BITS
-    return (1 - unequal / MINIMA - chance) / (1 - chance)
+    # bitwise_count takes the absolute value of signed numbers.
+    return (1 - np.bitwise_count(differ.view(np.uint64)).sum(axis=1) / MINIMA - chance) / (1 - chance)
+
+
+def _estimated(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(estimated_similarity(np.stack(a), np.stack(b)) if len(a) else [], dtype="float64")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -126,15 +131,61 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
-SIDE = ("n_shingles", "planes", "component")
+def _pairs_between(
+    left: dict[str, np.ndarray], right: dict[str, np.ndarray], band: int, limit: float, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of pairs across components that sizes and signatures may link, where ``band`` is the first they share."""
+    n = right["n_shingles"]
+    for i, doc_id in enumerate(left["doc_id"]):
+        size = left["n_shingles"][i]
+        may = (100 * np.minimum(n, size) >= percent * np.maximum(n, size)) & (right["component"] > left["component"][i])
+        rows = np.flatnonzero(may)
+        if len(rows):
+            rows = rows[estimated_similarity(right["planes"][rows], left["planes"][i]) >= limit]
+            same = right["bands"][rows] == left["bands"][i]
+            rows = rows[left["bands"][i][same.argmax(axis=1)] == band]
+            yield np.full(len(rows), doc_id), right["doc_id"][rows]
 
 
-def _may_be_linked(limit: float, percent: int) -> Column:
-    """Whether sizes and signatures of two sides leave room for a link."""
-    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
-        estimated_similarity("planes_a", "planes_b") >= limit
+def _all_apart(rest: DataFrame, limit: float, percent: int) -> DataFrame:
+    """Every pair (a, b) that shares a band across components and that sizes and signatures may link.
+
+    Texts of a band are dealt into blocks, and each two blocks meet in one
+    task, so a crowded band spreads over many tasks of bounded size.
+    """
+    sizes = materialize(
+        rest.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     )
+    parts = math.ceil((sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 1) / TASK_ROWS)
+    dealt = (
+        rest.join(sizes.select("band", "blocks"), "band")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+        .drop("other", "blocks")
+        .withColumn("part", F.pmod(F.xxhash64("band", "low", "high"), F.lit(parts)))
+    )
+
+    def compare(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(c, "ascending") for c in ("band", "low", "high", "own")])
+        plain = {c: part[c].to_numpy() for c in ("band", "low", "high", "own", "doc_id", "component", "n_shingles")}
+        for c in ("planes", "bands"):
+            plain[c] = part[c].combine_chunks().flatten().to_numpy().reshape(len(part), -1)
+        keys = np.stack([plain[c] for c in ("band", "low", "high", "own")])
+        starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+        blocks = {}
+        for start, end in zip(starts, [*starts[1:], len(part)]):
+            band, low, high, own = keys[:, start].tolist()
+            blocks[band, low, high, own] = {c: column[start:end] for c, column in plain.items()}
+        found = [(np.empty(0, np.int64),) * 2]
+        for (band, low, high, own), block in blocks.items():
+            other = blocks.get((band, low, high, low + high - own))
+            if other:
+                found += _pairs_between(block, other, band, limit, percent)
+        return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
+
+    return dealt.groupBy("part").applyInArrow(compare, "a long, b long")
 
 
 def _still_apart(candidates: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -169,11 +220,14 @@ def _one_partner_each(
         texts.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in SIDE])
         for side in "ab"
     )
-    alike = estimated_similarity("planes_a", "planes_b")
+    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
+    estimated = F.pandas_udf(_estimated, "double")
     return (
         pairs.join(left, "a").join(right, "b")
-        .where("component_a <> component_b").where(_may_be_linked(limit, percent))
-        .groupBy("a").agg(F.max_by("b", F.struct(alike, "b")).alias("b"))
+        .where("component_a <> component_b")
+        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        .select("a", "b", estimated("planes_a", "planes_b").alias("alike")).where(F.col("alike") >= limit)
+        .groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
     )
 
 
@@ -210,18 +264,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         found = _confirmed(materialize(likely), docs, words, percent)
         links = materialize(found if links is None else links.union(found))
     rest = materialize(_still_apart(candidates, links).join(heads, "doc_id"))
-    left, right = (
-        rest.select("band", F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in (*SIDE, "bands")])
-        for side in "ab"
-    )
-    # A pair that shares several bands counts in the first of them only.
-    earlier = [F.slice(f"bands_{side}", F.lit(1), F.array_position("bands_a", F.col("band")).cast("int") - 1)
-               for side in "ab"]
-    apart = left.join(right, "band").where(
-        (F.col("component_a") < F.col("component_b")) & _may_be_linked(limit, percent)
-        & ~F.arrays_overlap(*earlier)
-    ).select("a", "b")
-    more = _confirmed(materialize(apart), docs, words, percent)
+    more = _confirmed(materialize(_all_apart(rest, limit, percent)), docs, words, percent)
     final = connected_components(links.union(more)).withColumnRenamed("id", "class_id")
     component = F.coalesce("component", "class_id")
     return members.join(final, "class_id", "left").select(
