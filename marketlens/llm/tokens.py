@@ -35,15 +35,18 @@ class WordIds:
 
     def packed(self, text: str) -> bytes:
         known, words = self._known, text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
+        new = list(set(words).difference(known))
         if new:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
                 new = list(set(words))
-            for word in new:
-                ids = self._encode(word, add_special_tokens=False).ids
-                known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+            # One call for all new words; where a token starts tells whose it is.
+            found = self._encode(" ".join(new), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.cumsum([0] + [len(word) + 1 for word in new])
+            cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
+            known.update((word, ids[at:end]) for word, at, end in zip(new, cuts, cuts[1:]))
+        return b"".join(map(known.__getitem__, words))
 
 
 def token_pieces(
