@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketlens.llm import repeated_text
+from marketlens.llm import near_duplicates, repeated_text
 from marketlens.llm.components import connected_components
 from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.personal_data import replace_personal_data
@@ -92,6 +93,17 @@ def test_near_duplicates_match_all_pairs(spark, size, percent):
     assert {r[0]: tuple(r[1:]) for r in found} == groups_plainly(rows, size, percent)
 
 
+def test_pairs_of_a_crowded_band_do_not_depend_on_blocks(spark, monkeypatch):
+    common = " ".join(words(np.random.default_rng(4), 200))
+    docs = table(spark, [(i, f"{common} last{i}") for i in range(20)])
+    rest = near_duplicates.signatures(docs, 5).withColumn("component", F.col("doc_id"))
+    rest = rest.withColumn("band", F.explode("bands"))
+    for block in (3, 1024):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = near_duplicates._all_apart(rest, 0.7, 80).collect()
+        assert sorted(tuple(sorted(r)) for r in found) == list(combinations(range(20), 2))
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 130)]
