@@ -4,12 +4,12 @@ Lines that start with ``>`` quote another message, ``>>`` what that one
 quoted, and so on.  The text of each level is normalised and hashed; a message
 answers the one whose own text it quotes at the first level.  Where several
 messages have that text, what they answered themselves (the second level)
-tells them apart.
+tells them apart, and then time: the latest one before the answer counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.checkpoints import materialize
@@ -17,6 +17,8 @@ from marketlens.operators.checkpoints import materialize
 QUOTE = r"^(?:[ \t]*>)+"
 #: Introduces a quotation and belongs to no message.
 ATTRIBUTION = r"(?i)^[ \t>]*on .*wrote:[ \t\r]*$"
+#: Parts of the id range; only a key's rows of one part meet in a window.
+SLICES = 256
 
 
 def _lines(text: str) -> Column:
@@ -35,13 +37,37 @@ def _passage(level: int) -> Column:
     return F.when(plain != "", F.sha2(plain, 256))
 
 
+def _latest_before(known: DataFrame, asked: DataFrame, bounds: list[int]) -> DataFrame:
+    """``asked`` with ``found``: the latest message before each that ``known`` has under its key.
+
+    Both have key and message_id.  ``bounds`` cut the id range into slices, and
+    each slice of a key starts from the latest message of the slices before it,
+    so that a common key spreads over tasks.  Rows that find nothing are left out.
+    """
+    rows = known.select("key", "message_id", F.col("message_id").alias("own")).unionByName(
+        asked.withColumn("own", F.lit(None).cast("long")), allowMissingColumns=True
+    ).withColumn("slice", F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda b: b <= F.col("message_id"))))
+    earlier = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("key", "slice").agg(F.max("own").alias("last")).select(
+        "key", "slice", F.max("last").over(earlier).alias("start"))
+    # Questions come first among equal ids, so that no message finds itself.
+    inside = (
+        Window.partitionBy("key", "slice").orderBy("message_id", F.col("own").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.withColumn("near", F.max("own").over(inside)).where("own IS NULL").join(starts, ["key", "slice"])
+        .select(*asked.columns, F.coalesce("near", "start").alias("found")).where("found IS NOT NULL")
+    )
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """message_id, reply_to, conversation_id, depth and text without quotes, in reply order.
 
     ``messages`` has message_id, rising with time, and text.  A message answers
     an earlier one or none; ``conversation_id`` is the id of the first message
-    of its chain of answers.  Equal messages count as the first of them when
-    quoted.  Null texts, and messages without quotes, start conversations.
+    of its chain of answers.  Of equal messages, the latest before the answer
+    counts as quoted.  Null texts, and messages without quotes, start conversations.
     """
     own_text = F.array_join(F.filter("_lines", lambda line: _level(line) == 0), "\n")
     parsed = materialize(
@@ -49,19 +75,21 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .withColumn("_lines", _lines("text"))
         .select("message_id", F.trim(own_text).alias("text"), *[_passage(i).alias(f"level_{i}") for i in range(3)])
     )
-    # One row for each text, so that a common one is no more work than others.
-    known = parsed.where("level_0 IS NOT NULL")
-    exact = known.groupBy(F.col("level_0").alias("e0"), F.col("level_1").alias("e1")).agg(
-        F.min("message_id").alias("exact"))
-    alike = known.groupBy(F.col("level_0").alias("a0")).agg(F.min("message_id").alias("alike"))
-    quoting = parsed.where("level_1 IS NOT NULL").select("message_id", "level_1", "level_2")
-    answered = (
-        quoting.join(exact, (F.col("level_1") == F.col("e0")) & F.col("level_2").eqNullSafe(F.col("e1")), "left")
-        .join(alike, F.col("level_1") == F.col("a0"), "left")
-        .select("message_id", F.coalesce(*[
-            F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("exact", "alike")
-        ]).alias("reply_to"))
-        .where("reply_to IS NOT NULL")
+    cuts = parsed.select(F.percentile_approx("message_id", [i / SLICES for i in range(1, SLICES)])).first()[0]
+
+    def keys(text: str, answered: str) -> Column:
+        """A text together with what it answers, and alone."""
+        return F.explode(F.array(
+            F.struct(F.lit(2).alias("rank"), F.xxhash64(text, F.coalesce(answered, F.lit(""))).alias("key")),
+            F.struct(F.lit(1).alias("rank"), F.xxhash64(text).alias("key")),
+        ))
+
+    known = parsed.where("level_0 IS NOT NULL").select("message_id", keys("level_0", "level_1").alias("k"))
+    asked = parsed.where("level_1 IS NOT NULL").select("message_id", keys("level_1", "level_2").alias("k"))
+    answered = materialize(
+        _latest_before(known.select("message_id", "k.key"), asked.select("message_id", "k.*"), cuts or [])
+        .groupBy("message_id").agg(F.max(F.struct("rank", "found")).alias("best"))
+        .select("message_id", F.col("best.found").alias("reply_to"))
     )
     # Every step doubles how far up a message looks, until all have found their first one.
     above = materialize(answered.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth")))

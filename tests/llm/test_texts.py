@@ -160,6 +160,18 @@ def test_conversations_come_back_without_quotes(spark):
     assert found[3]["text"] == "Fine" and found[2]["text"] == "Hi"
 
 
+def test_replies_to_a_common_text_go_to_the_latest_before_them(spark):
+    # Made-up messages: many conversations start with the same words, far and near.
+    rows = []
+    for i in range(0, 3000, 10):
+        rows += [(i, "Hello")] + [(i + 7, f"Hi {i}\n> Hello")] * (i % 20 > 0)
+    rows += [(5000, "Last\n> Hello"), (5001, "Echo\n> Echo")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in found if r["reply_to"] is not None} == {
+        **{i + 7: i for i in range(10, 3000, 20)}, 5000: 2990
+    }
+
+
 @pytest.mark.parametrize("operator", [
     remove_repeats, near_duplicate_groups, lambda d: replace_personal_data(d, "key"),
     lambda d: score_quality(d, learn_quality(d, d.selectExpr("doc_id", "1 AS quality"))),
