@@ -172,6 +172,21 @@ def test_replies_to_a_common_text_go_to_the_latest_before_them(spark):
     }
 
 
+def test_parts_and_deeper_levels_of_quotes_are_found(spark):
+    # Made-up messages.
+    rows = [
+        (1, "First point\nwith two lines\n\nSecond point\nThanks"), (2, "Another topic\nThanks"),
+        (3, "One paragraph\n> first point with\n> two lines"), (4, "> First point\nYes\n> Second point\nNo\n> Thanks"),
+        (5, "Both\n> Another topic\n\n> Second point"), (6, "Lost\n> never written\n>> unknown\n>>> Another topic"),
+        (10, "A"), (11, "B"), (12, "Hi\n> A"), (13, "Hi\n> B"), (14, "Ok\n> Hi\n>> A"), (15, "Ok\n> Hi\n>> B"),
+        (16, "Deep\n> Ok\n>> Hi\n>>> A"),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in found if r["reply_to"]} == {
+        3: 1, 4: 1, 5: 2, 6: 2, 12: 10, 13: 11, 14: 12, 15: 13, 16: 14
+    }
+
+
 @pytest.mark.parametrize("operator", [
     remove_repeats, near_duplicate_groups, lambda d: replace_personal_data(d, "key"),
     lambda d: score_quality(d, learn_quality(d, d.selectExpr("doc_id", "1 AS quality"))),
