@@ -15,13 +15,35 @@ from marketlens.operators.checkpoints import materialize
 #: What counts as personal data.  Every pattern starts where no longer match could have
 #: begun, so that a text is read once.
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
-PHONE = r"\+\d{1,3} ?\(\d{2,4}\) ?\d{3}[ -]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-CARD = r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
+#: Eight groups, or fewer around a double colon; the last may be written as an older address.
+#: Without a digit it is more likely a name in program code.
+LONG_ADDRESS = (
+    r"(?<![\w:.])(?=[A-Fa-f:]*+\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)"
+    r"(?:(?:\.\d{1,3}){3})?(?![\w:])"
+)
+#: 13 to 19 digits in the groups that cards print.
+CARD = (
+    r"(?<!\d)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|[4-6]\d{3}([ -]?)\d{4}\2\d{4}\2\d{4}\2\d{1,3}"
+    r"|3\d{3}([ -]?)\d{6}\3\d{4,5}|4\d{12})(?!\d)"
+)
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+#: What may stand between digits of a phone number; an address after it is not part of it.
+GAP = r"(?: (?!\d{1,3}(?:\.\d{1,3}){3}(?![\d.]))|[.()/-]){0,2}"
+#: With a country code; with an area code in brackets; in groups of 3, 3 and 4; with a leading zero.
+PHONE = (
+    rf"\+(?:1(?:{GAP}\d){{7,10}}|[2-9](?:{GAP}\d){{7,12}})(?!\d)"
+    r"|\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+    r"|(?<![\w.,+-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\w-])"
+)
 ACCESS_KEY = r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])"
 HEX_SECRET = r"(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])"
-PASSWORD = r"(?<=password[=:])[A-Za-z0-9]{6,}"
+#: The short look back comes first, as it fails at nearly every place.
+PASSWORD = (
+    r"""(?<=[=:][ "']{0,2})(?<=(?i:password|passwd|passwort|пароль)["']? ?[=:] ?["']?)"""
+    r"""[^\s"'<>,;=:][^\s"'<>,;]{2,}[^\s"'<>,;.]"""
+)
 #: Forms of address that a name follows.
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
 #: A capital letter is tested first: few letters are, and looking back is slow.
@@ -29,9 +51,9 @@ NAME = (
     rf"\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}})\p{{Ll}}+"
     rf"|\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,20}} \p{{Lu}})\p{{Ll}}+"
 )
-ENTITY = "|".join(
-    [EMAIL, PHONE, ADDRESS, CARD, SOCIAL, ACCESS_KEY, HEX_SECRET, PASSWORD, NAME]
-)
+ENTITY = "|".join([
+    EMAIL, rf"(?=[\d(+])(?:{ADDRESS}|{CARD}|{SOCIAL}|{PHONE})", LONG_ADDRESS, ACCESS_KEY, HEX_SECRET, PASSWORD, NAME
+])
 
 #: Given names that keep their gender: each is replaced by another of its row.
 GIVEN_NAMES = (
@@ -82,8 +104,12 @@ def _surrogate() -> Column:
         local, F.lit("@mail"), _number(0, 1000).cast("string"), F.lit(".example.com")
     ))
     result = result.when(value.rlike(r"^\d+(?:\.\d+){3}$"), address)
-    result = result.when(value.rlike(r"^\+"), F.concat(
-        F.regexp_extract(value, r"^\+\d+", 0), _same_form(F.regexp_replace(value, r"^\+\d+", ""))
+    result = result.when(value.rlike(f"^(?:{LONG_ADDRESS})$"), F.concat_ws(
+        ":", F.lit("2001:db8"), *[F.substring("digest", 4 * i + 1, 4) for i in range(6)]
+    ))
+    country = r"^\+(?:\d{1,3}(?!\d)|\d)"
+    result = result.when(value.rlike(r"^\+\d"), F.concat(
+        F.regexp_extract(value, country, 0), _same_form(F.regexp_replace(value, country, ""))
     ))
     result = result.when(value.rlike("^AKIA"), F.concat(
         F.lit("AKIA"), _same_form(F.substring(value, 5, 16), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",))
@@ -96,7 +122,7 @@ def _surrogate() -> Column:
         at = F.pmod(F.array_position(row, value) - 1 + step, F.lit(len(names))).cast("int")
         result = result.when(value.isin(*names), F.get(row, at))
     name = F.concat(_same_form(value), F.when(F.col("attempt") > 2, _same_form(F.lower(value))).otherwise(""))
-    return result.otherwise(F.when(value.rlike(r"^\p{L}+$"), name).otherwise(_same_form(value)))
+    return result.otherwise(F.when(value.rlike(r"^\p{L}+$"), name).otherwise(F.concat(_same_form(value), more)))
 
 
 def surrogates(values: DataFrame, secret: str) -> DataFrame:

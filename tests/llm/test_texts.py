@@ -137,6 +137,28 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     assert again == {i: r["text"] for i, r in found.items()}
 
 
+def test_many_forms_of_personal_data_are_found(spark):
+    # All personal data below is made up.
+    private = [
+        "(415) 555-0100", "415-555-0100", "415.555.0100", "+44 20 7946 0958", "+14155550100", "+33 1 23 45 67 89",
+        "020 7946 0958", "3782 822463 10005", "378282246310005", "4111-1111-1111-1111", "2001:db8:0:1:1:2:3:4",
+        "fe80::1ff:fe23:4567", "::ffff:10.1.2.3",
+    ]
+    secrets = ["password: hunter2", "Password = 'x7$kLm'", "password:Winter", "passwd=abc123"]
+    plain = "At 12:30:45 on 2024-01-15, std::sort took 1,234,567 of 1700000000000 steps; see 4.0.1 (2015) and Face::add."
+    rows = [(i, f"It is {p}, as said.") for i, p in enumerate(private)]
+    rows += [(100 + i, f"Use {p} here") for i, p in enumerate(secrets)] + [(200, plain)]
+    rows += [(300, "+1 (415) 555-0100 10.1.2.3"), (301, "+49 30 123456 10.1.2.3")]
+    found = {r["doc_id"]: r for r in replace_personal_data(table(spark, rows), "key").collect()}
+    for i, value in enumerate(private):
+        new = re.fullmatch("It is (.+), as said[.]", found[i]["text"])[1]
+        assert new != value and found[i]["n_replaced"] == 1, value
+    for i, value in enumerate(secrets):
+        assert re.split("[ =:']+", value)[1] not in found[100 + i]["text"], value
+    assert found[300]["n_replaced"] == found[301]["n_replaced"] == 2
+    assert found[200]["text"] == plain and found[200]["n_replaced"] == 0
+
+
 def test_quality_on_held_out_texts(spark):
     random = np.random.default_rng(5)
     rows = [(i, " ".join(words(random, 60)) + "." if i % 4 else "$$ ## " * 40 + "BUY " * 20) for i in range(600)]
