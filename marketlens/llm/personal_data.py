@@ -44,15 +44,8 @@ PASSWORD = (
     r"""(?<=[=:][ "']{0,2})(?<=(?i:password|passwd|passwort|пароль)["']? ?[=:] ?["']?)"""
     r"""[^\s"'<>,;=:][^\s"'<>,;]{2,}[^\s"'<>,;.]"""
 )
-#: Forms of address that a name follows.
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
-#: A capital letter is tested first: few letters are, and looking back is slow.
-NAME = (
-    rf"\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}})\p{{Ll}}+"
-    rf"|\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,20}} \p{{Lu}})\p{{Ll}}+"
-)
 ENTITY = "|".join([
-    EMAIL, rf"(?=[\d(+])(?:{ADDRESS}|{CARD}|{SOCIAL}|{PHONE})", LONG_ADDRESS, ACCESS_KEY, HEX_SECRET, PASSWORD, NAME
+    EMAIL, rf"(?=[\d(+])(?:{ADDRESS}|{CARD}|{SOCIAL}|{PHONE})", LONG_ADDRESS, ACCESS_KEY, HEX_SECRET, PASSWORD
 ])
 
 #: Given names that keep their gender: each is replaced by another of its row.
@@ -63,6 +56,26 @@ GIVEN_NAMES = (
     ("Антон", "Борис", "Иван", "Олег", "Павел", "Пётр"),
 )
 
+#: Forms of address that a name follows.
+TITLES = (
+    "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа|Доктор"
+)
+#: Words with a capital that may follow a name without belonging to it.
+NO_NAMES = (
+    "The|An|And|But|Or|If|In|On|At|As|To|Of|For|From|By|With|He|She|It|We|You|They|This|That|His|Her|Is|Was|Has"
+    "|Der|Die|Das|Und|Er|Sie|Es|Le|Les|Et|Il|Elle|El|Los|Las|Он|Она|Они|Это|На|По|Но|И|В"
+)
+NAME_PART = rf"(?!(?:{NO_NAMES}|I)(?![\p{{L}}'’.]))\p{{Lu}}[\p{{L}}'’]*+"
+PARTICLES = "(?:(?:van|von|der|den|de|la|del|di|da|du|bin|al|el) ){0,2}"
+#: A name of up to four parts, after a title or from a listed given name on.
+NAME = (
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{TITLES})(?:\.\s?|\s)|(?=(?:{'|'.join(n for row in GIVEN_NAMES for n in row)})(?!\p{{L}})))"
+    rf"({PARTICLES}{NAME_PART}(?:(?:(?<=(?<!\p{{L}})\p{{Lu}})\.)?[ -]{PARTICLES}{NAME_PART}){{0,3}})"
+)
+#: One word of a name, wherever it stands.
+WORD = r"\p{Lu}(?<!\p{L}\p{Lu})\p{L}++"
+MENTION = f"{ENTITY}|{WORD}"
+
 #: Characters that stand in for each other.
 CLASSES = (
     "0123456789",
@@ -156,27 +169,29 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     Other columns and texts without personal data stay as they are, null and
     empty texts included.  Repeated rows get equal results.
     """
-    entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    names = F.regexp_extract_all(
+        F.array_join(F.regexp_extract_all("text", F.lit(NAME), F.lit(1)), " "), F.lit(WORD), F.lit(0)
+    )
+    entities = F.array_union(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), names)
     found = materialize(
         docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), entities.alias("found"))
         .where(F.size("found") > 0)
     )
-    mentions = found.dropDuplicates(["_id", "_text"]).select("_id", "_text", F.posexplode("found").alias("at", "value"))
+    mentions = found.dropDuplicates(["_id", "_text"]).select("_id", "_text", F.explode("found").alias("value"))
     known = surrogates(mentions.select("value").distinct(), secret)
-    in_order = F.array_sort(F.collect_list(F.struct("at", "surrogate")))
-    by_text = (
-        mentions.join(known, "value").groupBy("_id", "_text").agg(in_order.alias("_new"))
-        .withColumn("_new", F.col("_new.surrogate"))
-    )
+    by_text = mentions.join(known, "value").groupBy("_id", "_text").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
     joined = docs.withColumn("_hash", F.xxhash64("text")).join(
         by_text, (F.col("doc_id") == F.col("_id")) & (F.col("_hash") == F.col("_text")), "left"
-    )
-    between = F.split("text", ENTITY, -1)
-    replaced = F.array_join(
-        F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda kept, new: F.concat(kept, new)), ""
-    )
+    ).withColumn("_found", F.when(F.col("_new").isNotNull(), F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))))
+    # A found name is replaced wherever it stands in the text; other words with a capital stay.
+    new = F.transform("_found", lambda value: F.coalesce(F.try_element_at("_new", value), value))
+    replaced = F.array_join(F.zip_with(
+        F.split("text", MENTION, -1), F.concat(new, F.array(F.lit(""))), lambda kept, mention: F.concat(kept, mention)
+    ), "")
     text = F.when(F.col("_new").isNotNull(), replaced).otherwise(F.col("text"))
+    n_replaced = F.size(F.filter("_found", lambda value: F.map_contains_key("_new", value)))
     return joined.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("_new"), F.lit(0)).alias("n_replaced"),
+        F.when(F.col("_new").isNotNull(), n_replaced).otherwise(0).alias("n_replaced"),
     )

@@ -159,6 +159,21 @@ def test_many_forms_of_personal_data_are_found(spark):
     assert found[200]["text"] == plain and found[200]["n_replaced"] == 0
 
 
+def test_whole_names_are_replaced_wherever_they_stand(spark):
+    # All names below are made up.
+    rows = [
+        (1, "Mr. Paul Smith came. Smith said that Smith's car is red."), (2, "Mr. McDonald and Dr. Weber-Stone left."),
+        (3, "Then Anna Maria Keller spoke; Keller was right."), (4, "Mrs Emma J. van Houten The Hague"),
+        (5, "Smith is a common name."),
+    ]
+    found = {r["doc_id"]: r["text"] for r in replace_personal_data(table(spark, rows), "key").collect()}
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) came\. (\w+) said that (\w+)'s car is red\.", found[1])
+    assert first[1] != "Paul" and first[2] == first[3] == first[4] != "Smith"
+    for i, names in {2: "McDonald Donald Weber Stone", 3: "Anna Keller", 4: "Emma Houten"}.items():
+        assert not [n for n in names.split() if n in found[i]], found[i]
+    assert found[4].endswith(" The Hague") and found[5] == rows[4][1]
+
+
 def test_quality_on_held_out_texts(spark):
     random = np.random.default_rng(5)
     rows = [(i, " ".join(words(random, 60)) + "." if i % 4 else "$$ ## " * 40 + "BUY " * 20) for i in range(600)]
