@@ -182,7 +182,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     by_text = mentions.join(known, "value").groupBy("_id", "_text").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
     joined = docs.withColumn("_hash", F.xxhash64("text")).join(
-        by_text, (F.col("doc_id") == F.col("_id")) & (F.col("_hash") == F.col("_text")), "left"
+        by_text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left"
     ).withColumn("_found", F.when(F.col("_new").isNotNull(), F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))))
     # A found name is replaced wherever it stands in the text; other words with a capital stay.
     new = F.transform("_found", lambda value: F.coalesce(F.try_element_at("_new", value), value))

@@ -148,6 +148,7 @@ def test_many_forms_of_personal_data_are_found(spark):
     plain = "At 12:30:45 on 2024-01-15, std::sort took 1,234,567 of 1700000000000 steps; see 4.0.1 (2015) and Face::add."
     rows = [(i, f"It is {p}, as said.") for i, p in enumerate(private)]
     rows += [(100 + i, f"Use {p} here") for i, p in enumerate(secrets)] + [(200, plain)]
+    rows += [(None, "Write to nobody@mail.example")]
     rows += [(300, "+1 (415) 555-0100 10.1.2.3"), (301, "+49 30 123456 10.1.2.3")]
     found = {r["doc_id"]: r for r in replace_personal_data(table(spark, rows), "key").collect()}
     for i, value in enumerate(private):
@@ -155,6 +156,7 @@ def test_many_forms_of_personal_data_are_found(spark):
         assert new != value and found[i]["n_replaced"] == 1, value
     for i, value in enumerate(secrets):
         assert re.split("[ =:']+", value)[1] not in found[100 + i]["text"], value
+    assert found[None]["n_replaced"] == 1 and "nobody" not in found[None]["text"]
     assert found[300]["n_replaced"] == found[301]["n_replaced"] == 2
     assert found[200]["text"] == plain and found[200]["n_replaced"] == 0
 
