@@ -17,6 +17,9 @@ from marketlens.llm.quality import held_out, learn_quality, score_quality
 from marketlens.llm.repeated_text import remove_repeats
 from marketlens.llm.sharding import interleave_into_shards
 from marketlens.llm.tokens import token_pieces
+from marketlens.llm.toxicity import held_out as held_out_toxicity
+from marketlens.llm.toxicity import learn_toxicity, score_toxicity
+from marketlens.llm.whitening import whiten
 from marketlens.operators.checkpoints import materialize
 from marketlens.sources.tables import table_path
 
@@ -107,3 +110,18 @@ def deduplicated_passages(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is toxic, from 0 to 1; from 0.3 on it is taken for toxic."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, _table(spark, tables, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out_toxicity().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's place along the 16 widest components, in standard deviations."""
+    return whiten(_table(spark, tables, "embeddings"))
