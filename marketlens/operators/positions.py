@@ -1,54 +1,18 @@
 """Exact ranks and equal-sized tiers without sorting the whole table.
 
 ``ntile`` over an unpartitioned window moves every row into one task.  A tier
-only needs the rows at its edges: each edge is found by narrowing a range of
-values with quantile sketches until few distinct values are left in it.
-Every pass is one aggregation whose result is a single row, and the number of
-passes grows with the logarithm of the table.
+only needs the rows at its edges, which :mod:`marketlens.operators.selection`
+finds with a few aggregations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct values that may be left for the last, exact look.
-FEW_VALUES = 5_000
-SKETCH_ACCURACY = 2_000
-
-
-def value_at(df: DataFrame, value: Column, position: int) -> tuple:
-    """The value at a 0-based ``position`` in rising order, and the number of smaller values.
-
-    ``value`` is numeric and never null; ``position`` lies within the table.
-    """
-    values = df.select(value.alias("_v"))
-    before = 0
-    while True:
-        row = values.agg(F.count("_v"), F.approx_count_distinct("_v"), F.min("_v"), F.max("_v")).first()
-        count, distinct, low, high = row
-        if low == high:
-            return low, before
-        if distinct <= FEW_VALUES:
-            for value, number in sorted(tuple(r) for r in values.groupBy("_v").count().collect()):
-                if position < before + number:
-                    return value, before
-                before += number
-        share = (position - before) / count
-        edges = [max(0.0, share - 5 / SKETCH_ACCURACY), min(1.0, share + 5 / SKETCH_ACCURACY)]
-        low, high = values.agg(F.percentile_approx("_v", edges, SKETCH_ACCURACY)).first()[0]
-        below, within = values.agg(
-            F.count_if(F.col("_v") < low), F.count_if(F.col("_v").between(low, high))
-        ).first()
-        # A sketch can be off; then the value lies on the side that the counts tell.
-        if position < before + below:
-            values = values.where(F.col("_v") < low)
-        elif position < before + below + within:
-            values, before = values.where(F.col("_v").between(low, high)), before + below
-        else:
-            values, before = values.where(F.col("_v") > high), before + below + within
+from marketlens.operators.selection import value_at
 
 
 def equal_tiers(

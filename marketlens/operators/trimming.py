@@ -1,8 +1,7 @@
 """Percentile cut-offs and outlier trimming.
 
-Cut-offs come from a single one-row aggregate over the whole input, computed
-with the exact distributed percentile operator.  Applying them is a filter
-against that one broadcast row, so trimming never shuffles the fact table.
+Cut-offs are one row, found by counting values in ever smaller ranges.  Applying
+them is a filter against that row, so trimming never shuffles the fact table.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.percentiles import approx_percentiles, percentile_table
+from marketlens.operators.percentiles import approx_percentiles
+from marketlens.operators.selection import exact_percentiles
 
 
 def percentile_bounds(
@@ -24,13 +24,17 @@ def percentile_bounds(
 ) -> DataFrame:
     """One row of discrete percentile cut-offs.
 
-    ``spec`` maps an output column to ``(input column, level)``.  All measures
-    are stacked into one long (measure, value) layout so that every cut-off
-    comes out of the same two passes over ``df``.  With ``approximate`` the
-    cut-offs come from one sketch pass instead, each within ``1 / accuracy``
-    of its rank.  ``types`` casts outputs back to the input column types.
+    ``spec`` maps an output column to ``(input column, level)``; ``types`` casts
+    outputs back to the input column types.  With ``approximate`` the cut-offs
+    come from one sketch pass over ``df``, each within ``1 / accuracy`` of its
+    rank.
     """
-    names = list(spec)
+    names, types = list(spec), types or {}
+    if not approximate:
+        found = exact_percentiles(df, {name: (c, p, "discrete") for name, (c, p) in spec.items()})
+        return df.sparkSession.range(1).select(
+            *[F.lit(found[n]).cast("double").cast(types.get(n, "double")).alias(n) for n in names]
+        )
     # Stack each input column once, even when several cut-offs read it.
     columns = list(dict.fromkeys(c for c, _ in spec.values()))
     stacked = df.select(
@@ -44,11 +48,7 @@ def percentile_bounds(
         ).alias("_s")
     ).select(F.col("_s.m").alias("_measure"), F.col("_s.v").alias("_value"))
     probs = sorted({float(p) for _, p in spec.values()})
-    if approximate:
-        table = approx_percentiles(stacked, ["_measure"], "_value", probs, accuracy or 10_000, out="_pv")
-    else:
-        kwargs = {"accuracy": accuracy} if accuracy else {}
-        table = percentile_table(stacked, ["_measure"], "_value", probs, "discrete", out="_pv", **kwargs)
+    table = approx_percentiles(stacked, ["_measure"], "_value", probs, accuracy or 10_000, out="_pv")
     # Fold the long table into one row; a measure with no values stays null.
     row = table.agg(
         *[
@@ -61,7 +61,6 @@ def percentile_bounds(
             for name in names
         ]
     )
-    types = types or {}
     return row.select(*[F.col(n).cast(types.get(n, "double")).alias(n) for n in names])
 
 

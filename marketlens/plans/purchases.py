@@ -34,6 +34,7 @@ from marketlens.functions.numeric import (
 from marketlens.operators.percentiles import join_on_keys, percentile_columns, percentile_table
 from marketlens.operators.checkpoints import materialize
 from marketlens.operators.positions import equal_tiers
+from marketlens.operators.selection import exact_percentiles
 from marketlens.operators.sessions import sessions_of
 from marketlens.operators.segments import payer_group
 
@@ -140,20 +141,10 @@ def purchase_amount_stats(purchases: DataFrame) -> DataFrame:
         F.avg("amount").alias("mean"),
         round_half_away(F.stddev_samp("amount"), 2).alias("stddev"),
     )
-    med = percentile_table(purchases, [], "amount", [0.5], "interpolated", out="_median")
-    return _with_optional_median(stats, med)
-
-
-def _with_optional_median(stats: DataFrame, med: DataFrame) -> DataFrame:
-    # The median table has no row when every amount is null; keep the stats row.
-    one = med.agg(F.max("_median").alias("_median"))
-    return stats.crossJoin(F.broadcast(one)).select(
-        "events",
-        "total",
-        "min",
-        "max",
-        "mean",
-        round_half_away("_median", 2).alias("median"),
+    median = exact_percentiles(purchases, {"median": ("amount", 0.5, "interpolated")})["median"]
+    return stats.select(
+        "events", "total", "min", "max", "mean",
+        round_half_away(F.lit(median), 2).alias("median"),
         "stddev",
     )
 

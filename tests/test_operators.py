@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.modes import grouped_modes
 from marketlens.operators.percentiles import approx_percentiles, percentile_table
-from marketlens.operators import positions
-from marketlens.operators.positions import equal_tiers, value_at
+from marketlens.operators.positions import equal_tiers
+from marketlens.operators import selection
+from marketlens.operators.selection import exact_percentiles, value_at
 from marketlens.operators.segments import bucketize
 
 
@@ -92,9 +93,9 @@ def test_approx_percentiles_within_rank_tolerance(spark):
         assert r.value in set(values)
 
 
-@pytest.mark.parametrize("few", [2, 5000])
-def test_distributed_tiers_equal_ntile(spark, monkeypatch, few):
-    monkeypatch.setattr(positions, "FEW_VALUES", few)
+@pytest.mark.parametrize("parts", [2, 4096])
+def test_distributed_tiers_equal_ntile(spark, monkeypatch, parts):
+    monkeypatch.setattr(selection, "PARTS", parts)
     rng = random.Random(5)
     # A third of the rows share one sort value, so a tier ends inside it.
     data = [(i, float(rng.choice([3, 3, 3, 1, 2, 4, 5, 6, 7]))) for i in range(1, 301)]
@@ -114,9 +115,9 @@ def test_distributed_tiers_equal_ntile(spark, monkeypatch, few):
     assert got == expect
 
 
-@pytest.mark.parametrize("few", [3, 5000])
-def test_value_at_every_kind_of_position(spark, monkeypatch, few):
-    monkeypatch.setattr(positions, "FEW_VALUES", few)
+@pytest.mark.parametrize("parts", [2, 4096])
+def test_value_at_every_kind_of_position(spark, monkeypatch, parts):
+    monkeypatch.setattr(selection, "PARTS", parts)
     rng = random.Random(8)
     values = sorted([7.5] * 900 + [rng.gauss(0, 100) for _ in range(2100)])
     df = spark.createDataFrame([(v,) for v in rng.sample(values, len(values))], "v double")
@@ -124,6 +125,52 @@ def test_value_at_every_kind_of_position(spark, monkeypatch, few):
         assert value_at(df, F.col("v"), at) == (values[at], sum(v < values[at] for v in values))
 
 
+def test_search_between_two_common_values_ends(spark, monkeypatch):
+    """Rare values between two very common ones, numbers far apart, and passes counted."""
+    passes = []
+    count = selection._part
+    monkeypatch.setattr(selection, "_part", lambda *a: passes.append(1) or count(*a))
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") < 145_000, 1.0).when(F.col("id") >= 155_000, 2.0)
+        .otherwise(1 + (F.col("id") - 144_999) / 10_002).alias("v"),
+        F.when(F.col("id") % 2 == 0, F.lit(-(2**62)) - F.col("id")).otherwise(F.lit(2**62) + F.col("id")).alias("k"),
+    )
+    assert value_at(rows, F.col("v"), 150_000) == (1 + 5001 / 10_002, 150_000)
+    assert value_at(rows, F.col("k"), 149_999) == (-(2**62), 149_999)
+    assert value_at(rows, F.col("k"), 150_000) == (2**62 + 1, 150_000)
+    assert len(passes) <= 12
+
+
+def test_percentiles_of_several_columns(spark):
+    rng = random.Random(3)
+    big = [10.0 ** rng.uniform(-300, 300) for _ in range(400)] + [float("inf"), float("-inf")]
+    rows = [(v, rng.randint(0, 5) if i % 3 else None, None) for i, v in enumerate(big)]
+    df = spark.createDataFrame(rows, "a double, b int, c double")
+    levels = [0.01, 0.07, 0.5, 0.99]
+    got = exact_percentiles(df, {f"{c}{p}": (c, p, "discrete") for c in "abc" for p in levels})
+    for at, c in enumerate("ab"):
+        for p in levels:
+            assert got[f"{c}{p}"] == _disc([r[at] for r in rows if r[at] is not None], p)
+    assert {got[f"c{p}"] for p in levels} == {None}
+    assert exact_percentiles(df, {"m": ("b", 0.5, "interpolated")})["m"] == _median([r[1] for r in rows if r[1] is not None])
+
+
+def test_cut_offs_neither_shuffle_nor_sort_rows(spark):
+    """The plan only compares rows with the cut-offs, even where nothing may be broadcast by its size."""
+    from marketlens.plans.listings import trimmed_flats
+    from marketlens.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = trimmed_flats(read_table(spark, f"{data_dir()}/sf0.001", "flats"))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    physical = plan.split("== Physical Plan ==")[1]
+    assert "hashpartitioning" not in physical and "SortMergeJoin" not in physical and "Sort [" not in physical
+
+
 def test_tiers_of_few_and_no_rows(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 5.0)], "id long, v double")
     tiers = equal_tiers(df, "v", "id", ["a", "b", "c"])
