@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import approx as A
+from marketlens.plans import buying as B
+from marketlens.plans import forecasts
 from marketlens.plans import listings as L
 from marketlens.plans import models as M
+from marketlens.plans import prices
 from marketlens.plans import purchases as P
 from marketlens.operators.checkpoints import materialize
 from marketlens.plans.runs import run_listing_reports, run_purchase_reports
@@ -161,6 +164,42 @@ def days_on_market_model(spark: SparkSession, root: str) -> DataFrame:
     return M.days_on_market_model(_sample(spark, root))
 
 
+def _listings_and_changes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "advertisement"), read_table(spark, root, "price_changes")
+
+
+def listing_price_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Write what every listing asked and when; changes that don't count go to a quarantine table."""
+    tables = _listings_and_changes(spark, root)
+    publish(spark, root, "price_changes_quarantine", prices.rejected_changes(*tables))
+    return publish(spark, root, "listing_price_timeline", prices.listing_price_timeline(*tables))
+
+
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return prices.listing_price_changes(*_listings_and_changes(spark, root))
+
+
+def asking_price_index(spark: SparkSession, root: str) -> DataFrame:
+    timeline = prices.listing_price_timeline(*_listings_and_changes(spark, root))
+    return prices.asking_price_index(_sample(spark, root), timeline)
+
+
+def price_cut_effect(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_cut_effect(_sample(spark, root), read_table(spark, root, "price_changes"))
+
+
+def listing_price_appraisal(spark: SparkSession, root: str) -> DataFrame:
+    return prices.listing_price_appraisal(_sample(spark, root))
+
+
+def listing_measure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return prices.listing_measure_profile(read_table(spark, root, "flats"), read_table(spark, root, "advertisement"))
+
+
+def open_listing_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.open_listing_forecast(_sample(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Players and purchases
 # --------------------------------------------------------------------------
@@ -376,3 +415,34 @@ def buyer_spend_clusters(spark: SparkSession, root: str) -> DataFrame:
 def payer_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return M.payer_propensity_model(t.players, t.races, t.purchases)
+
+
+def rolling_active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return B.rolling_active_buyers(_t(spark, root).purchases)
+
+
+def buyer_reach_levels(spark: SparkSession, root: str) -> DataFrame:
+    return B.buyer_reach_levels(_t(spark, root).purchases)
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return B.items_bought_together(_t(spark, root).purchases)
+
+
+def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return B.item_recommendations(t.purchases, t.game_items)
+
+
+def repeat_buyer_intervals(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return B.repeat_buyer_intervals(t.purchases, t.game_items)
+
+
+def purchase_factor_tests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return B.purchase_factor_tests(t.players, t.races, t.purchases)
+
+
+def buyer_return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.buyer_return_forecast(_t(spark, root).purchases)

@@ -86,9 +86,20 @@ GAME_ITEMS = T.StructType(
     ]
 )
 
+PRICE_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("old_price", T.DoubleType()),
+        T.StructField("new_price", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "flats": FLATS,
     "advertisement": ADVERTISEMENT,
+    "price_changes": PRICE_CHANGES,
     "settlements": SETTLEMENTS,
     "settlement_kinds": SETTLEMENT_KINDS,
     "players": PLAYERS,

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "flats", "advertisement", "settlements", "settlement_kinds",
+    "flats", "advertisement", "price_changes", "settlements", "settlement_kinds",
     "players", "races", "purchases", "game_items",
 )
 
