@@ -6,8 +6,8 @@ score.  So an insult can weigh more beside the mention of a group than both do
 alone, which a sum of weights can't express.
 
 Words are hashed to ``BUCKETS`` terms.  The model keeps the ``TERMS`` of them
-that tell toxic from other texts best, by counts over all labelled texts, and
-is fitted to a bounded sample of those texts.
+that tell toxic from other texts best.  Terms and weights are learned from at
+most ``SAMPLE`` labelled texts; every text is scored.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ BUCKETS = 1 << 20
 TERMS = 512
 #: Texts that a term must occur in to be kept.
 LEAST_TEXTS = 4
-#: Most labelled documents that weights are fitted to.
+#: Most labelled documents that the model is fitted to.
 SAMPLE = 40_000
 #: Length of a term's vector.
 FACTORS = 6
@@ -100,11 +100,8 @@ def telling_terms(labelled: DataFrame, most: int = TERMS) -> list[int]:
     return sorted(r["term"] for r in best.limit(most).collect())
 
 
-def sample_terms(labelled: DataFrame, places: dict[int, int], most: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
-    """Which terms each sampled text has, packed as bits, and its label.
-
-    The sample is the first ``most`` rows in a hash order of their ids.
-    """
+def marked_terms(labelled: DataFrame, places: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which terms each text has, packed as bits, and its label."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +115,7 @@ def sample_terms(labelled: DataFrame, places: dict[int, int], most: int = SAMPLE
 
     rows = (
         labelled.select("doc_id", "toxic", "text").mapInArrow(mark, "doc_id long, toxic int, bits binary")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic", "bits").limit(most).toArrow()
+        .toArrow().sort_by([("doc_id", "ascending"), ("bits", "ascending")])
     )
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -1)
     return bits, rows["toxic"].to_numpy().astype(np.float32)
@@ -156,20 +153,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit to the documents that ``labels`` marks as toxic (1) or not (0).
 
     Labels of held-out documents and null labels are not used; a document with
-    several labels is toxic if one of them says so.  Without both kinds, every
-    text gets the same score.
+    several labels is toxic if one of them says so.  Of more than ``SAMPLE``
+    labelled documents, the first in a hash order are taken.  Without both kinds,
+    every text gets the same score.
     """
     known = (
         labels.where(~held_out() & F.col("toxic").isNotNull())
         .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     )
-    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
+    known = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
     places = {term: place for place, term in enumerate(telling_terms(labelled))}
     if not places:
         toxic = known.agg(F.avg("toxic")).first()[0] or 0.0
         z = float(np.log((toxic + 1e-3) / (1 - toxic + 1e-3)))
         return Model({}, z, np.zeros(0, np.float32), np.zeros((0, FACTORS), np.float32))
-    bits, marks = sample_terms(labelled, places)
+    bits, marks = marked_terms(labelled, places)
     return Model(places, *fit(bits, marks, len(places)))
 
 
