@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.checkpoints import materialize
+from marketlens.operators.checkpoints import free_shuffles, materialize
 
 
 def _state(links: DataFrame) -> tuple:
@@ -39,4 +39,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(least.toDF("a", "b")).distinct()
         )
         before, now = now, _state(links)
+        free_shuffles(links.sparkSession)
     return links.toDF("id", "component").union(links.select("b", "b").distinct())

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.shingles import shingle_set
-from marketlens.operators.checkpoints import materialize
+from marketlens.operators.checkpoints import free_shuffles, materialize
 
 #: Enough to tell most pairs just below a threshold from those above it without their full sets.
 MINIMA = 512
@@ -43,6 +43,8 @@ ROUNDS = 2
 #: Most texts of a band in a block, and about how many rows meet in one task.
 BLOCK = 1024
 TASK_ROWS = 8192
+#: Bits that mark the texts to compare in full: at most 2**18 rows of 32.
+FILTER_BITS = 1 << 23
 #: What a comparison needs of each text.
 SIDE = ("n_shingles", "planes", "component")
 
@@ -112,6 +114,18 @@ def _estimated(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(estimated_similarity(np.stack(a), np.stack(b)) if len(a) else [], dtype="float64")
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents of ``ids`` and perhaps some others, without a shuffle of texts.
+
+    Hashes of the ids are marked in a bitmap of fixed size, which every task gets.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 5), slot % 32
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(F.pow(F.lit(2.0), bit).cast("long")).alias("marks"))
+    found = docs.withColumns({"word": word, "bit": bit.cast("int")}).join(F.broadcast(marks), "word")
+    return found.where(F.getbit("marks", F.col("bit")) == 1).drop("word", "bit", "marks")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -122,8 +136,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             yield pa.record_batch([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "found"])
 
     found = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi")
-        .mapInArrow(sets, "id long, found array<long>")
+        _likely_among(docs.select(F.col("doc_id").cast("long"), "text"), ends)
+        .mapInArrow(sets, "id long, found array<long>").join(ends.withColumnRenamed("doc_id", "id"), "id", "left_semi")
     )
     both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -248,21 +262,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
     )
-    heads = signed.where("n_shingles > 0").join(
+    heads = materialize(signed.where("n_shingles > 0").join(
         members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"
-    )
+    ))
     banded = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = banded.join(shared, "band")
     # The text that a group's others were copied from meets more of them than they meet each other.
     crowds = met.groupBy("doc_id").agg(F.sum("n").alias("crowd"))
     candidates = materialize(met.drop("n").join(crowds, "doc_id"))
+    free_shuffles(docs.sparkSession)
 
     links = None
     for turn in range(ROUNDS):
         likely = _one_partner_each(_still_apart(candidates, links), heads, turn, limit, percent)
         found = _confirmed(materialize(likely), docs, words, percent)
         links = materialize(found if links is None else links.union(found))
+        free_shuffles(docs.sparkSession)
     rest = materialize(_still_apart(candidates, links).join(heads, "doc_id"))
     more = _confirmed(materialize(_all_apart(rest, limit, percent)), docs, words, percent)
     final = connected_components(links.union(more)).withColumnRenamed("id", "class_id")

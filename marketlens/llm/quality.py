@@ -101,20 +101,21 @@ def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def _descend(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400) -> np.ndarray:
     """Fit weights (the bias last) to the non-negative risk with the logistic loss."""
-    good, unlabelled = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (good, unlabelled))
-    weights = np.zeros(good.shape[1], np.float32)
+    weights = np.zeros(good.shape[1] + 1, np.float32)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    middle = np.append(good.mean(axis=0), np.float32(1))
 
     def called_bad(x: np.ndarray) -> tuple[float, np.ndarray]:
         """Mean loss of calling all of ``x`` bad, and its gradient."""
-        z = x @ weights
-        return float(np.logaddexp(0, z).mean()), x.T @ (1 / (1 + np.exp(-z))) / len(x)
+        z = x @ weights[:-1] + weights[-1]
+        called = 1 / (1 + np.exp(-z))
+        return float(np.logaddexp(0, z).mean()), np.append(x.T @ called, called.sum()) / len(x)
 
     for step in range(1, steps + 1):
         loss_good, bad_good = called_bad(good)
         loss_all, bad_all = called_bad(unlabelled)
         # Calling a good text good costs log(1 + exp(-z)), which is the loss of calling it bad less z.
-        gradient = prior * (bad_good - good.mean(axis=0))
+        gradient = prior * (bad_good - middle)
         rest = loss_all - prior * loss_good
         gradient = gradient + (bad_all - prior * bad_good) if rest >= 0 else prior * bad_good - bad_all
         gradient += 1e-4 * np.append(weights[:-1], 0)
@@ -164,11 +165,17 @@ def sample_features(docs: DataFrame, ids: DataFrame) -> Sample:
     rows = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .join(F.broadcast(chosen), "doc_id", "left_semi")
-        .mapInArrow(derive, "doc_id long, features binary").collect()
+        .mapInArrow(derive, "doc_id long, features binary").toArrow()
     )
-    rows = sorted((r["doc_id"], bytes(r["features"])) for r in rows)
-    half = np.array([zlib.crc32(b"half %d" % doc_id) % 2 == 1 for doc_id, _ in rows], bool)
-    return np.frombuffer(b"".join(f for _, f in rows), np.float32).reshape(-1, WIDTH), half
+    # One matrix, filled row by row: the sample is held once beside what arrived.
+    found = np.empty((len(rows), WIDTH), np.float32)
+    half = np.empty(len(rows), bool)
+    ids, features_of = rows["doc_id"].to_pylist(), rows["features"].combine_chunks()
+    order = sorted(range(len(ids)), key=lambda at: (ids[at], features_of[at].as_py()))
+    for row, at in enumerate(order):
+        found[row] = np.frombuffer(features_of[at].as_buffer(), np.float32)
+        half[row] = zlib.crc32(b"half %d" % ids[at]) % 2 == 1
+    return found, half
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
