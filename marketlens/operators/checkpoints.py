@@ -37,3 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the session's JVM collects its garbage, which a large heap puts
+    off for long.  A series of many jobs calls this between them, so
+    that neither disks nor that heap fill up with what is done.
+    """
+    spark.sparkContext._jvm.System.gc()
