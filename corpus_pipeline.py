@@ -19,7 +19,7 @@ from marketlens.llm.packing import pack_pieces
 from marketlens.llm.personal_data import replace_personal_data
 from marketlens.llm.quality import learn_quality, score_quality
 from marketlens.llm.tokens import token_pieces
-from marketlens.operators.checkpoints import ensure_checkpoint_dir, materialize
+from marketlens.operators.checkpoints import ensure_checkpoint_dir, free_shuffles, materialize
 from marketlens.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -76,5 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
+        free_shuffles(spark)
         docs = spark.read.parquet(path)
     return docs
