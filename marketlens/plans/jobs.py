@@ -35,18 +35,27 @@ def publish(
     df: DataFrame,
     partition_by: Sequence[str] = (),
     order: Sequence[Column] = (),
+    large: bool = False,
 ) -> DataFrame:
-    """Write ``df`` as the output ``name`` and return it read back, columns in order.
+    """Write ``df`` as the output ``name`` and return it, columns in order.
 
     Outputs of different table folders lie apart, so that a run on one leaves
-    the results of another as they are.
+    the results of another as they are.  The returned rows are a copy of their
+    own, which outlasts later runs.  ``large`` tables are written only once and
+    read back from their folder, which the next run replaces.
     """
-    path = f"{output_root(spark)}/{input_key(root.rstrip('/'))}/{name}"
-    write_table(df, path, partition_by)
-    out = spark.read.parquet(path).select(*df.columns)
+    path = f"{output_folder(spark, root)}/{name}"
+    kept = df if large else materialize(df)
+    write_table(kept, path, partition_by)
+    out = spark.read.parquet(path).select(*df.columns) if large else kept
     return out.orderBy(*order) if order else out
 
 
+def output_folder(spark: SparkSession, root: str) -> str:
+    """Where jobs on the tables in ``root`` write."""
+    return f"{output_root(spark)}/{input_key(root.rstrip('/'))}"
+
+
 def _sample(spark: SparkSession, root: str) -> DataFrame:
     """The listing sample, materialised once: reports read it several times
     (statistics, medians, modes), and recomputing it would repeat the
@@ -60,7 +69,7 @@ def _sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_sample(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, root, "listing_sample", _sample(spark, root))
+    return publish(spark, root, "listing_sample", L.listing_sample(load_listing_tables(spark, root)), large=True)
 
 
 def flat_outlier_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +82,8 @@ def flat_outlier_bounds_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def flat_outlier_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return publish(
-        spark, root, "flat_outlier_quarantine", L.flat_outlier_quarantine(read_table(spark, root, "flats"))
+        spark, root, "flat_outlier_quarantine", L.flat_outlier_quarantine(read_table(spark, root, "flats")),
+        large=True,
     )
 
 
@@ -97,7 +107,7 @@ def city_dispersion(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_reports_run(spark: SparkSession, root: str) -> DataFrame:
     tables = load_listing_tables(spark, root)
-    return run_listing_reports(spark, tables, f"{output_root(spark)}/listing_reports")
+    return run_listing_reports(spark, tables, f"{output_folder(spark, root)}/listing_reports")
 
 
 def listing_load_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -171,8 +181,8 @@ def _listings_and_changes(spark: SparkSession, root: str) -> tuple[DataFrame, Da
 def listing_price_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Write what every listing asked and when; changes that don't count go to a quarantine table."""
     tables = _listings_and_changes(spark, root)
-    publish(spark, root, "price_changes_quarantine", prices.rejected_changes(*tables))
-    return publish(spark, root, "listing_price_timeline", prices.listing_price_timeline(*tables))
+    publish(spark, root, "price_changes_quarantine", prices.rejected_changes(*tables), large=True)
+    return publish(spark, root, "listing_price_timeline", prices.listing_price_timeline(*tables), large=True)
 
 
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -264,14 +274,14 @@ def purchase_frequency_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_reports_run(spark: SparkSession, root: str) -> DataFrame:
-    return run_purchase_reports(spark, _t(spark, root), f"{output_root(spark)}/purchase_reports")
+    return run_purchase_reports(spark, _t(spark, root), f"{output_folder(spark, root)}/purchase_reports")
 
 
 def players_load(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     players = P.players_with_race(t.players, t.races)
-    loaded = publish(spark, root, "players", players)
-    publish(spark, root, "players_quarantine", loaded.where(~F.col("valid")))
+    loaded = publish(spark, root, "players", players, large=True)
+    publish(spark, root, "players_quarantine", loaded.where(~F.col("valid")), large=True)
     return loaded
 
 
@@ -281,13 +291,13 @@ def purchases_load(spark: SparkSession, root: str) -> DataFrame:
     # days, so each writes files for only a few date folders, and a very
     # busy day is still split across tasks.
     ranged = clean.repartitionByRange("event_date", "transaction_id")
-    return publish(spark, root, "purchases_clean", ranged, partition_by=["event_date"])
+    return publish(spark, root, "purchases_clean", ranged, partition_by=["event_date"], large=True)
 
 
 def purchases_quarantine(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     df = P.purchases_quarantine(t.purchases, t.players, t.game_items)
-    return publish(spark, root, "purchases_quarantine", df)
+    return publish(spark, root, "purchases_quarantine", df, large=True)
 
 
 def purchase_integrity_checks(spark: SparkSession, root: str) -> DataFrame:

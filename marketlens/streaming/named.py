@@ -3,16 +3,20 @@
 Each job starts its stream over the table folder with the ``availableNow``
 trigger, waits until everything that has arrived is processed, and returns
 the merged result.  Output and checkpoint live under
-``{output root}/streams/{job}/{layout}-{input key}``, where the key is a hash of
-the tables folder and ``layout`` names the version of the output layout: a job
-resumes only its own checkpoint for the same input, and running it again adds
-nothing twice.  A table file that was replaced counts as another input.
+``{output root}/streams/{job}/{layout}-{input key}/{version}``, where the key is a
+hash of the tables folder and ``layout`` names the version of the output layout: a
+job resumes only its own checkpoint for the same input, and running it again adds
+nothing twice.  A table grows by new files.  Where a file that an earlier run
+saw is gone or changed, the table was written anew, and a new version starts
+from nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.outputs import input_key, output_root
@@ -21,17 +25,28 @@ from marketlens.streaming import jobs as S
 from marketlens.streaming.feeds import table_stream
 
 # Version of the stream output layout; a new layout starts fresh checkpoints.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def stream_folder(spark: SparkSession, root: str, job: str, table: str) -> str:
-    """Output and checkpoint folder of ``job`` reading the tables in ``root``."""
-    path = table_path(root, table)
-    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length").limit(2).collect()
-    # A table that is one file is replaced as a whole; a folder grows by new files.
-    single = len(files) == 1 and files[0]["path"].endswith(path.rpartition("/")[2])
-    key = input_key(root.rstrip("/"), *(files[0][1:] if single else ()))
-    return f"{output_root(spark)}/streams/{job}/{LAYOUT}-{key}"
+    """Output and checkpoint folder of ``job`` for the present version of a table in ``root``.
+
+    The files that each run found are noted in it before the run starts.
+    """
+    base = f"{output_root(spark)}/streams/{job}/{LAYOUT}-{input_key(root.rstrip('/'))}"
+    files = spark.read.format("binaryFile").load(table_path(root, table)).select("path", "modificationTime", "length")
+    for version in count():
+        folder = f"{base}/{version}"
+        try:
+            seen = spark.read.parquet(f"{folder}/files")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            files.write.parquet(f"{folder}/files")
+            return folder
+        if seen.join(files, files.columns, "left_anti").isEmpty():
+            files.join(seen, files.columns, "left_anti").write.mode("append").parquet(f"{folder}/files")
+            return folder
 
 
 def _run(

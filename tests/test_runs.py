@@ -45,3 +45,11 @@ def test_files_added_between_runs_count(spark, tmp_path):
     assert jobs.purchase_gaps(spark, str(tmp_path)).count() == 10
     rows.withColumn("transaction_id", rows.transaction_id + 100).write.mode("append").parquet(f"{tmp_path}/purchases.parquet")
     assert jobs.purchase_gaps(spark, str(tmp_path)).count() == 20
+
+
+def test_a_result_outlasts_the_next_run(spark, tables_dir):
+    from marketlens.plans import jobs
+
+    first = jobs.item_popularity(spark, tables_dir)
+    again = jobs.item_popularity(spark, tables_dir).collect()
+    assert first.collect() == again

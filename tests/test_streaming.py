@@ -7,6 +7,9 @@ in a different batch from the original.
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from marketlens.functions.dates import event_date, event_time
 from marketlens.plans import purchases as P
 from marketlens.sources.schemas import PURCHASES
 from marketlens.streaming import jobs as S
+from marketlens.streaming import named
 from marketlens.streaming.feeds import folder_stream, table_stream
 from tests.compare import same_rows
 
@@ -308,3 +312,30 @@ def test_replaced_table_file_is_read_anew(spark, tmp_path):
         return named.stream_purchase_dedup(spark, str(tmp_path)).count()
 
     assert [write(10), write(25)] == [10, 25]
+
+
+@pytest.mark.parametrize("change", ["same rows", "fewer rows", "one file", "a new file"])
+def test_rewritten_table_folders_are_not_added_up(spark, tmp_path, change):
+    """Every stream gives the result of the table as it is now."""
+    from marketlens.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    for table, own in (("purchases", "transaction_id"), ("advertisement", "id")):
+        rows = read_table(spark, f"{data_dir()}/sf0.001", table)
+        path = f"{tmp_path}/{table}.parquet"
+        rows.where(F.col(own) % 4 != 0).repartition(3).write.parquet(path)
+        run = named.stream_amount_anomalies if table == "purchases" else named.stream_listing_daily_flow
+        first = run(spark, str(tmp_path)).collect()
+        assert sorted(map(str, run(spark, str(tmp_path)).collect())) == sorted(map(str, first))
+        if change == "one file":
+            part = sorted(f for f in os.listdir(path) if f.startswith("part-"))[0]
+            spark.read.parquet(f"{path}/{part}").limit(5).toPandas().to_parquet(f"{path}/{part}", coerce_timestamps="us")
+            os.remove(f"{path}/.{part}.crc")
+        elif change == "a new file":
+            rows.where(F.col(own) % 4 == 0).write.mode("append").parquet(path)
+        else:
+            left = rows.where(F.col(own) % 4 != 0) if change == "same rows" else rows.where(F.col(own) % 4 == 1)
+            left.repartition(3).write.mode("overwrite").parquet(path)
+        shutil.copytree(path, f"{tmp_path}/fresh-{table}/{table}.parquet")
+        expected = run(spark, f"{tmp_path}/fresh-{table}").collect()
+        assert sorted(map(str, run(spark, str(tmp_path)).collect())) == sorted(map(str, expected))
