@@ -45,6 +45,8 @@ BLOCK = 1024
 TASK_ROWS = 8192
 #: Bits that mark the texts to compare in full: at most 2**18 rows of 32.
 FILTER_BITS = 1 << 23
+#: About how many pairs are confirmed in one task.
+TILE_PAIRS = 16_384
 #: What a comparison needs of each text.
 SIDE = ("n_shingles", "planes", "component")
 
@@ -135,14 +137,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             found = [shingle_set((t.as_py() or "").encode(), words).view(np.int64) for t in batch["text"]]
             yield pa.record_batch([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "found"])
 
-    found = materialize(
+    found = (
         _likely_among(docs.select(F.col("doc_id").cast("long"), "text"), ends)
-        .mapInArrow(sets, "id long, found array<long>").join(ends.withColumnRenamed("doc_id", "id"), "id", "left_semi")
+        .mapInArrow(sets, "id long, found array<long>")
     )
-    both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+    # Pairs lie in a square of ids; a text goes to the few tiles of it that it has pairs in, not to each pair.
+    side = math.ceil(math.sqrt(pairs.count() / TILE_PAIRS)) or 1
+    tile = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
+    tiled = pairs.withColumn("tile", tile)
+    wanted = tiled.select(F.col("tile").alias("part"), F.explode(F.array("a", "b")).alias("id")).distinct()
+
+    def confirm(some: pa.Table, texts: pa.Table) -> pa.Table:
+        place = {doc_id: at for at, doc_id in enumerate(texts["id"].to_pylist())}
+        lists = texts["found"].combine_chunks()
+        # Hashes were rising as unsigned numbers.
+        values, cuts = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+        similar = []
+        for a, b in zip(some["a"].to_pylist(), some["b"].to_pylist()):
+            one, other = (values[cuts[place[i]] : cuts[place[i] + 1]] for i in (a, b))
+            both = np.sort(np.concatenate([one, other]), kind="stable")
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            similar.append(100 * shared >= percent * (len(both) - shared))
+        return some.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return tiled.groupBy("tile").cogroup(found.join(wanted, "id").groupBy("part")).applyInArrow(confirm, "a long, b long")
 
 
 def _pairs_between(
