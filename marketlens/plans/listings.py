@@ -28,6 +28,7 @@ from marketlens.operators.percentiles import (
     join_on_keys,
     percentile_columns,
 )
+from marketlens.operators.profiles import coefficient_of_variation, grouped_profile, period_means, ranked_flow_counts
 from marketlens.operators.segments import bucketize, one_vs_rest, top_tile_keys
 from marketlens.operators.trimming import outlier_checks, percentile_bounds, with_bounds
 from marketlens.sources.tables import ListingTables
@@ -209,22 +210,9 @@ def listing_duration_profile(sample: DataFrame) -> DataFrame:
     """
     keys = ["duration", "region"]
     closed = _closed(sample)
-    stats = closed.groupBy(*keys).agg(
-        F.count("*").alias("listings"),
-        round_half_away(F.avg("unit_price")).alias("price_mean"),
-        round_half_away(F.stddev_samp("unit_price")).alias("price_stddev"),
-        round_half_even(F.avg("total_area")).alias("area_mean"),
-        round_half_even(F.stddev_samp("total_area")).alias("area_stddev"),
-    )
-    medians = percentile_columns(
-        closed,
-        keys,
-        {
-            "price_median": ("unit_price", 0.5, "discrete"),
-            "area_median": ("total_area", 0.5, "discrete"),
-            "balcony_median": ("balcony", 0.5, "discrete"),
-            "rooms_median": ("rooms", 0.5, "discrete"),
-        },
+    stats = grouped_profile(
+        closed, keys, {"price": "unit_price", "area": "total_area"},
+        {"price": "unit_price", "area": "total_area", "balcony": "balcony", "rooms": "rooms"},
     )
     room_modes = grouped_modes(closed, keys, "rooms", "rooms_mode", keep_all_null=False).drop("mode_count")
     balcony_modes = grouped_modes(closed, keys, "balcony", "balcony_mode", keep_all_null=False).drop("mode_count")
@@ -232,19 +220,18 @@ def listing_duration_profile(sample: DataFrame) -> DataFrame:
     # group whose rooms are all unknown; the inner join drops groups whose
     # balconies are all unknown.
     out = (
-        join_on_keys(stats, medians, keys, "left")
-        .join(balcony_modes, keys, "inner")
+        stats.join(balcony_modes, keys, "inner")
         .join(room_modes, keys, "left")
     )
     return out.select(
         "duration",
         "region",
-        F.col("listings").cast("long"),
-        "price_mean",
-        "price_stddev",
+        F.col("rows").alias("listings"),
+        round_half_away("price_mean").alias("price_mean"),
+        round_half_away("price_stddev").alias("price_stddev"),
         F.col("price_median").cast("double"),
-        "area_mean",
-        "area_stddev",
+        round_half_even("area_mean").alias("area_mean"),
+        round_half_even("area_stddev").alias("area_stddev"),
         F.col("area_median").cast("double"),
         F.col("balcony_median").cast("int"),
         F.col("rooms_median").cast("int"),
@@ -274,33 +261,15 @@ def _ranked_flows(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     At most twelve months per key, so the ranking windows are tiny.
     """
-    published = rows.groupBy(*keys, F.col("start_month").alias("month")).agg(
-        F.count("*").alias("published")
-    )
-    removed = rows.groupBy(*keys, F.col("end_month").alias("month")).agg(
-        F.count("*").alias("removed")
-    )
-    flows = published.join(removed, keys + ["month"], "inner")
-    w_pub = Window.partitionBy(*keys).orderBy(F.col("published").desc())
-    w_rem = Window.partitionBy(*keys).orderBy(F.col("removed").desc())
-    return flows.select(
-        *keys,
-        "month",
-        F.col("published").cast("long"),
-        F.dense_rank().over(w_pub).cast("int").alias("published_rank"),
-        F.col("removed").cast("long"),
-        F.dense_rank().over(w_rem).cast("int").alias("removed_rank"),
-    )
+    flows = ranked_flow_counts(rows, keys, "start_month", "end_month")
+    return flows.toDF(*keys, "month", "published", "published_rank", "removed", "removed_rank")
 
 
 def listing_seasonality(sample: DataFrame, years: tuple[int, int] = (2015, 2018)) -> DataFrame:
     """Monthly publication and removal counts with dense ranks, years pooled."""
     rows = _seasonal_rows(sample, years)
     flows = _ranked_flows(rows, [])
-    means = rows.groupBy(F.col("end_month").alias("month")).agg(
-        round_half_away(F.avg("unit_price"), -3).alias("price_mean"),
-        round_half_away(F.avg("total_area"), 0).alias("area_mean"),
-    )
+    means = period_means(rows, "end_month", {"unit_price": -3, "total_area": 0}).toDF("month", "price_mean", "area_mean")
     return flows.join(means, "month").select(
         "month", "published", "published_rank", "removed", "removed_rank", "price_mean", "area_mean"
     ).orderBy("published_rank", "removed_rank", "month")
@@ -347,17 +316,11 @@ def city_dispersion(summary: DataFrame) -> DataFrame:
         round_half_away(F.stddev_samp("area_mean"), 2).alias("_area_sd"),
     )
 
-    def cv(sd: str, mean: str) -> Column:
-        pct = F.try_divide(
-            F.col(sd).cast("decimal(24,2)") * F.lit(100), F.col(mean).cast("decimal(24,2)")
-        )
-        return F.round(pct, 1).cast("double")
-
     return agg.select(
         "price_mean",
-        cv("_price_sd", "price_mean").alias("price_cv_pct"),
+        coefficient_of_variation("_price_sd", "price_mean").alias("price_cv_pct"),
         "area_mean",
-        cv("_area_sd", "area_mean").alias("area_cv_pct"),
+        coefficient_of_variation("_area_sd", "area_mean").alias("area_cv_pct"),
     )
 
 

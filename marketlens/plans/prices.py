@@ -16,8 +16,8 @@ from marketlens.functions.dates import add_rounded_days
 from marketlens.functions.numeric import ratio
 from marketlens.operators.percentiles import join_on_keys, percentile_columns
 from marketlens.operators.periods import covers, validity_periods
+from marketlens.operators.profiles import describe_measures
 from marketlens.operators.segments import bucketize
-from marketlens.operators.selection import exact_percentiles
 
 UNKNOWN_LISTING = "unknown listing"
 OUTSIDE_EXPOSURE = "outside exposure"
@@ -198,20 +198,6 @@ def listing_price_appraisal(sample: DataFrame) -> DataFrame:
     )
 
 
-def measure_profile(df: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """One row per numeric column: gaps, range, centre and spread of all rows."""
-    medians = exact_percentiles(df, {m: (m, 0.5, "interpolated") for m in measures})
-    made: dict[str, Column] = {}
-    for m in measures:
-        v = F.col(m).cast("double")
-        made[m] = F.struct(
-            F.lit(m).alias("measure"), F.count("*").alias("rows"), F.count_if(v.isNull()).alias("nulls"),
-            F.sum(v).alias("total"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
-            F.lit(medians[m]).cast("double").alias("median"), F.stddev_samp(v).alias("stddev"),
-        )
-    return df.agg(F.array(*made.values()).alias("m")).select(F.explode("m").alias("m")).select("m.*")
-
-
 def listing_measure_profile(flats: DataFrame, advertisement: DataFrame) -> DataFrame:
     """The profile of every numeric measure of flats and listings."""
-    return measure_profile(flats, FLAT_MEASURES).union(measure_profile(advertisement, LISTING_MEASURES))
+    return describe_measures(flats, FLAT_MEASURES).union(describe_measures(advertisement, LISTING_MEASURES))

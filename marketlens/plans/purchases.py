@@ -34,7 +34,17 @@ from marketlens.functions.numeric import (
 from marketlens.operators.percentiles import join_on_keys, percentile_columns, percentile_table
 from marketlens.operators.checkpoints import materialize
 from marketlens.operators.positions import equal_tiers
-from marketlens.operators.selection import exact_percentiles
+from marketlens.operators.profiles import (
+    active_entities,
+    anomaly_counts,
+    conversion_funnel,
+    describe_measures,
+    entity_activity,
+    flag_rate,
+    mean_event_gap,
+    share_and_reach,
+    tier_summary,
+)
 from marketlens.operators.sessions import sessions_of
 from marketlens.operators.segments import payer_group
 
@@ -63,10 +73,9 @@ def distinct_transactions(purchases: DataFrame) -> DataFrame:
 
 def payer_share(players: DataFrame) -> DataFrame:
     """Players, payers (null when none) and the mean payer flag."""
-    return players.agg(
-        F.count("*").cast("long").alias("players"),
-        F.sum(F.when(F.col("payer") == 1, F.lit(1))).cast("long").alias("payers"),
-        F.avg("payer").alias("payer_share"),
+    return flag_rate(players, [], "payer").select(
+        F.col("population").alias("players"), F.when(F.col("flagged") > 0, F.col("flagged")).alias("payers"),
+        F.col("share").alias("payer_share"),
     )
 
 
@@ -76,9 +85,8 @@ def payer_share_by_race(players: DataFrame, races: DataFrame) -> DataFrame:
     Players are first reduced to one row per race id, so the join with the
     race table carries at most one row per race.
     """
-    per_race = players.groupBy("race_id").agg(
-        F.count("*").alias("_players"),
-        count_where(F.col("payer") == 1).alias("_payers"),
+    per_race = flag_rate(players, ["race_id"], "payer").select(
+        "race_id", F.col("population").alias("_players"), F.col("flagged").alias("_payers")
     )
     joined = races.join(per_race, "race_id", "left")
     agg = joined.groupBy("race").agg(
@@ -96,34 +104,20 @@ def payer_share_by_race(players: DataFrame, races: DataFrame) -> DataFrame:
 
 def payer_share_by_device(players: DataFrame) -> DataFrame:
     """Players, payers and payer share per device type as stored."""
-    agg = players.groupBy("tech_type").agg(
-        F.count("*").alias("players"),
-        count_where(F.col("payer") == 1).alias("payers"),
-        F.count("payer").alias("_known"),
-    )
-    return agg.select(
-        "tech_type",
-        F.col("players").cast("long"),
-        "payers",
-        rounded_share("payers", "_known", 3).alias("payer_share"),
+    return _known_payer_share(players, ["tech_type"])
+
+
+def _known_payer_share(players: DataFrame, keys: list[str]) -> DataFrame:
+    """Players, payers and the payers' share of players whose flag is known."""
+    return flag_rate(players, keys, "payer").select(
+        *keys, F.col("population").alias("players"), F.col("flagged").alias("payers"),
+        rounded_share("flagged", "known", 3).alias("payer_share"),
     )
 
 
 def payer_share_by_race_and_device(players: DataFrame, races: DataFrame) -> DataFrame:
     """Payer share per (race name, device type); players of unknown race left out."""
-    joined = players.join(races, "race_id", "inner")
-    agg = joined.groupBy("race", "tech_type").agg(
-        F.count("*").alias("players"),
-        count_where(F.col("payer") == 1).alias("payers"),
-        F.count("payer").alias("_known"),
-    )
-    return agg.select(
-        "race",
-        "tech_type",
-        F.col("players").cast("long"),
-        "payers",
-        rounded_share("payers", "_known", 3).alias("payer_share"),
-    )
+    return _known_payer_share(players.join(races, "race_id", "inner"), ["race", "tech_type"])
 
 
 # --------------------------------------------------------------------------
@@ -133,38 +127,21 @@ def payer_share_by_race_and_device(players: DataFrame, races: DataFrame) -> Data
 
 def purchase_amount_stats(purchases: DataFrame) -> DataFrame:
     """Count, sum, min, max, mean, interpolated median and stddev of the amount."""
-    stats = purchases.agg(
-        F.count("*").cast("long").alias("events"),
-        F.sum("amount").alias("total"),
-        F.min("amount").alias("min"),
-        F.max("amount").alias("max"),
-        F.avg("amount").alias("mean"),
-        round_half_away(F.stddev_samp("amount"), 2).alias("stddev"),
-    )
-    median = exact_percentiles(purchases, {"median": ("amount", 0.5, "interpolated")})["median"]
-    return stats.select(
-        "events", "total", "min", "max", "mean",
-        round_half_away(F.lit(median), 2).alias("median"),
-        "stddev",
+    return describe_measures(purchases, ["amount"]).select(
+        F.col("rows").alias("events"), "total", "min", "max", "mean",
+        round_half_away("median", 2).alias("median"), round_half_away("stddev", 2).alias("stddev"),
     )
 
 
 def amount_anomaly_counts(purchases: DataFrame) -> DataFrame:
     """Rows with a zero amount and rows with a missing amount, as two labelled rows."""
-    agg = purchases.agg(
-        count_where(F.col("amount") == 0).alias("zero"),
-        count_where(F.col("amount").isNull()).alias("null"),
-    )
-    return agg.unpivot([], ["zero", "null"], "check", "events").select(
-        "check", F.col("events").cast("long")
-    )
+    checks = {"zero": F.col("amount") == 0, "null": F.col("amount").isNull()}
+    return anomaly_counts(purchases, checks).select("check", F.col("rows").alias("events"))
 
 
 def zero_amount_share(purchases: DataFrame) -> DataFrame:
     """Zero-amount rows over all rows, nulls included in the denominator."""
-    return purchases.agg(
-        ratio(count_where(F.col("amount") == 0), F.count("*")).alias("zero_share")
-    )
+    return anomaly_counts(purchases, {"zero": F.col("amount") == 0}).select(F.col("share").alias("zero_share"))
 
 
 # --------------------------------------------------------------------------
@@ -175,11 +152,8 @@ def zero_amount_share(purchases: DataFrame) -> DataFrame:
 def player_positive_activity(purchases: DataFrame) -> DataFrame:
     """Per player id (purchases as stored): positive rows, distinct positive
     transactions and the positive amount sum."""
-    pos = purchases.where(positive())
-    return pos.groupBy("id").agg(
-        F.count("*").alias("pos_rows"),
-        F.count_distinct("transaction_id").alias("pos_txns"),
-        F.sum("amount").alias("pos_amount"),
+    return entity_activity(purchases.where(positive()), "id", "transaction_id", "amount").select(
+        "id", F.col("rows").alias("pos_rows"), F.col("transactions").alias("pos_txns"), F.col("amount").alias("pos_amount")
     )
 
 
@@ -224,15 +198,11 @@ def item_popularity(items: DataFrame, purchases: DataFrame, players: DataFrame)
         F.sum("sales").alias("sales"), F.sum("buyers").alias("buyers")
     )
     population = players.agg(F.count_distinct("id").alias("_players"))
-    w = Window.partitionBy()
     return (
-        per_name.crossJoin(F.broadcast(population))
+        share_and_reach(per_name, "sales", "buyers", population)
         .select(
-            F.col("game_items").alias("item"),
-            F.col("sales").cast("long"),
-            ratio(F.col("sales"), F.sum("sales").over(w)).alias("sales_share"),
-            F.col("buyers").cast("long"),
-            ratio("buyers", "_players").alias("buyer_share"),
+            F.col("game_items").alias("item"), "sales", F.col("share").alias("sales_share"), "buyers",
+            F.col("reach").alias("buyer_share"),
         )
         .orderBy(F.col("sales").desc(), F.col("item"))
     )
@@ -246,12 +216,9 @@ def race_activity(players: DataFrame, races: DataFrame, purchases: DataFrame) ->
     per_player = player_positive_activity(purchases)
     p = players.select("id", "payer", "race_id").join(per_player, "id", "left")
     is_buyer = F.col("pos_rows") > 0
-    agg = p.groupBy("race_id").agg(
-        F.count("*").alias("players"),
-        count_where(is_buyer).alias("buyers"),
-        count_where(is_buyer & (F.col("payer") == 1)).alias("paying"),
-        F.sum("pos_rows").alias("_purchases"),
-        F.sum("pos_amount").alias("_amount"),
+    stages = {"players": F.lit(True), "buyers": is_buyer, "paying": is_buyer & (F.col("payer") == 1)}
+    agg = conversion_funnel(
+        p, ["race_id"], stages, F.sum("pos_rows").alias("_purchases"), F.sum("pos_amount").alias("_amount")
     )
     out = agg.where(F.col("paying") > 0).join(races, "race_id", "inner")
     return out.select(
@@ -282,32 +249,19 @@ def regular_buyer_gaps(
     telescope, so their mean is (last date - first date) / (rows - 1): one
     aggregation per player, no per-player sort.
     """
-    d = event_date("date")
-    per_player = purchases.groupBy("id").agg(
-        F.count("*").alias("_rows"),
-        count_where(positive()).alias("positive_purchases"),
-        F.min(d).alias("_first"),
-        F.max(d).alias("_last"),
+    per_player = mean_event_gap(
+        purchases, "id", event_date("date"), count_where(positive()).alias("positive_purchases")
     )
     regular = per_player.where(F.col("positive_purchases") >= min_purchases)
-    mean_gap = F.datediff("_last", "_first") / (F.col("_rows") - 1)
     return regular.join(players.select("id", "payer", "race_id"), "id", "inner").select(
-        "id",
-        "payer",
-        "race_id",
-        F.col("positive_purchases").cast("long"),
-        round_half_away(mean_gap, 0).alias("mean_gap"),
+        "id", "payer", "race_id", "positive_purchases", "mean_gap"
     )
 
 
 def active_buyers(players: DataFrame, purchases: DataFrame, min_purchases: int = REGULAR_MIN_PURCHASES) -> DataFrame:
     """Players with at least ``min_purchases`` positive purchase rows."""
-    pos = purchases.where(positive()).groupBy("id").agg(F.count("*").alias("positive_purchases"))
-    return (
-        pos.where(F.col("positive_purchases") >= min_purchases)
-        .join(players.select("id"), "id", "left_semi")
-        .select("id", F.col("positive_purchases").cast("long"))
-    )
+    regular = active_entities(purchases, "id", positive(), min_purchases)
+    return regular.join(players.select("id"), "id", "left_semi").select("id", F.col("events").alias("positive_purchases"))
 
 
 def frequency_tier_assignment(
@@ -329,17 +283,11 @@ def purchase_frequency_tiers(
 ) -> DataFrame:
     """Buyers, paying buyers, payer share and mean days between purchases per tier."""
     tiers = frequency_tier_assignment(players, purchases, min_purchases)
-    agg = tiers.groupBy("tier").agg(
-        F.count("*").alias("buyers"),
-        count_where(F.col("payer") == 1).alias("paying_buyers"),
-        F.avg("mean_gap").alias("_gap"),
-    )
-    return agg.where(F.col("paying_buyers") > 0).select(
-        F.col("tier").alias("frequency"),
-        F.col("buyers").cast("long"),
-        "paying_buyers",
-        rounded_share("paying_buyers", "buyers", 3).alias("payer_share"),
-        round_half_away("_gap", 0).alias("days_between"),
+    agg = tier_summary(tiers, "tier", "payer", "mean_gap")
+    return agg.where(F.col("flagged") > 0).select(
+        F.col("tier").alias("frequency"), F.col("members").alias("buyers"), F.col("flagged").alias("paying_buyers"),
+        rounded_share("flagged", "members", 3).alias("payer_share"),
+        round_half_away("mean", 0).alias("days_between"),
     ).orderBy("days_between", "frequency")
 
 
@@ -630,12 +578,10 @@ def conversion_funnel_by_device(
     pos = purchases.where(positive()).groupBy("id").agg(F.count("*").alias("_pos"))
     p = players.select("id", "payer", "tech_type").join(pos, "id", "left")
     buyer = F.col("_pos") > 0
-    agg = p.groupBy("tech_type").agg(
-        F.count("*").alias("players"),
-        count_where(buyer).alias("buyers"),
-        count_where(buyer & (F.col("payer") == 1)).alias("paying_buyers"),
-        count_where(F.col("_pos") >= min_purchases).alias("regular_buyers"),
-    )
+    agg = conversion_funnel(p, ["tech_type"], {
+        "players": F.lit(True), "buyers": buyer, "paying_buyers": buyer & (F.col("payer") == 1),
+        "regular_buyers": F.col("_pos") >= min_purchases,
+    })
     return agg.select(
         "tech_type",
         F.col("players").cast("long"),
@@ -651,13 +597,10 @@ def buyer_spend_tiers(purchases: DataFrame, players: DataFrame) -> DataFrame:
     """Buyers cut into three equal tiers by spend (descending, then id)."""
     spend = materialize(buyer_spend(purchases, players))
     tiers = equal_tiers(spend, "spend", "id", SPEND_TIERS, ascending=False)
-    agg = tiers.groupBy("tier").agg(
-        F.count("*").alias("buyers"),
-        count_where(F.col("payer") == 1).alias("paying_buyers"),
-        F.avg("spend").alias("spend_mean"),
-        F.min("spend").alias("spend_min"),
+    return tier_summary(tiers, "tier", "payer", "spend").select(
+        "tier", F.col("members").alias("buyers"), F.col("flagged").alias("paying_buyers"),
+        F.col("mean").alias("spend_mean"), F.col("least").alias("spend_min"),
     )
-    return agg.select("tier", F.col("buyers").cast("long"), "paying_buyers", "spend_mean", "spend_min")
 
 
 # --------------------------------------------------------------------------
