@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.selection import value_at
+from marketlens.operators.selection import value_at, values_at
 
 
 def equal_tiers(
@@ -26,14 +26,13 @@ def equal_tiers(
     """
     ordered = F.col(value) if ascending else -F.col(value)
     size, larger = divmod(df.count(), len(labels))
-    tier, end = F.lit(labels[-1]), 0
+    ends = [(label, size * (i + 1) + min(i + 1, larger)) for i, label in enumerate(labels[:-1])]
+    ends = [(label, end) for label, end in ends if end]
     edges = []
-    for i, label in enumerate(labels[:-1]):
-        end += size + (i < larger)
-        if end:
-            last, before = value_at(df, ordered, end - 1)
-            last_key, _ = value_at(df.where(ordered == F.lit(last)), F.col(key), end - 1 - before)
-            edges.append((label, (ordered < F.lit(last)) | ((ordered == F.lit(last)) & (F.col(key) <= last_key))))
+    for (label, end), (last, before) in zip(ends, values_at(df, ordered, [end - 1 for _, end in ends])):
+        last_key, _ = value_at(df.where(ordered == F.lit(last)), F.col(key), end - 1 - before)
+        edges.append((label, (ordered < F.lit(last)) | ((ordered == F.lit(last)) & (F.col(key) <= last_key))))
+    tier = F.lit(labels[-1])
     for label, inside in reversed(edges):
         tier = F.when(inside, label).otherwise(tier)
     return df.withColumn(out, tier)

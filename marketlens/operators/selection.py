@@ -10,7 +10,7 @@ reaches the driver is one row for each part, however large the table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from math import ceil, floor
 
@@ -79,14 +79,21 @@ def _search(df: DataFrame, columns: list[Column], wanted: list[tuple[int, int]],
     return found
 
 
-def value_at(df: DataFrame, value: Column, position: int) -> tuple:
-    """The value at a 0-based ``position`` in rising order, and the number of smaller values.
+def values_at(df: DataFrame, value: Column, positions: Sequence[int]) -> list[tuple]:
+    """For each 0-based position in rising order its value, and the number of smaller values.
 
-    ``value`` is numeric; nulls do not count.  ``position`` lies within the
-    table, which is read several times.
+    ``value`` is numeric; nulls do not count.  Positions lie within the table,
+    which is read several times, for all of them together.
     """
+    if not positions:
+        return []
     (count, grid), = _starting_ranges(df, [value])
-    return _search(df, [value], [(0, position)], [_range(grid, position, count)])[0]
+    return _search(df, [value], [(0, at) for at in positions], [_range(grid, at, count) for at in positions])
+
+
+def value_at(df: DataFrame, value: Column, position: int) -> tuple:
+    """The value at one position; see :func:`values_at`."""
+    return values_at(df, value, [position])[0]
 
 
 def _range(grid: list, position: int, count: int) -> tuple:
