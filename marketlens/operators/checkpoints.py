@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark deletes the shuffle files of a query with this setting as soon as it has ended.
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that intermediates go to.
@@ -33,10 +36,26 @@ def materialize(df: DataFrame) -> DataFrame:
     The copy survives lost executors and belongs to the returned frame alone,
     so a later run always sees its tables' current rows.  With
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes it when
-    the frame is no longer used.
+    the frame is no longer used.  The shuffle files behind it go at once, as
+    nothing reads them again.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return _with_cleanup(df).checkpoint(eager=True)
+
+
+def _with_cleanup(df: DataFrame) -> DataFrame:
+    """The same rows as a query of its own that leaves no shuffle files; the session's setting stays."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP_SETTING, None)
+    conf.set(CLEANUP_SETTING, "true")
+    try:
+        # A query takes the setting when it is made, not when it runs.
+        return df.select("*")
+    finally:
+        if before is None:
+            conf.unset(CLEANUP_SETTING)
+        else:
+            conf.set(CLEANUP_SETTING, before)
 
 
 def free_shuffles(spark: SparkSession) -> None:
