@@ -44,8 +44,30 @@ PASSWORD = (
     r"""(?<=[=:][ "']{0,2})(?<=(?i:password|passwd|passwort|пароль)["']? ?[=:] ?["']?)"""
     r"""[^\s"'<>,;=:][^\s"'<>,;]{2,}[^\s"'<>,;.]"""
 )
+#: Keys of web services, by the marks that they start with, and signed web tokens.
+TOKEN = (
+    r"(?<![\w-])(?:gh[oprsu]_\w{20,}|github_pat_\w{20,}|glpat-[\w-]{20,}|[rs]k[-_][\w-]{20,}|xox[abeprs]-[\w-]{10,}"
+    r"|AIza[\w-]{35}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]+)"
+)
+#: Country, check digits and up to 30 more in groups of four; all but the first group hold a digit.
+BANK_ACCOUNT = (
+    r"(?<![\w-])[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?(?!\w)"
+)
+DEVICE = r"(?=[0-9A-Fa-f]{2}[:-])(?<![\w:-])[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{2}){5}|(?:-[0-9A-Fa-f]{2}){5})(?![\w:-])"
+#: Passports, and dates in digits, count where the words before them say what they are.
+PASSPORT = r"(?=[A-Z]{0,2}\d{6})(?<=(?i:passport)(?: (?i:number|no\.?))?(?: is|:)? ?)(?<!\w)[A-Z]{0,2}\d{6,9}(?!\w)"
+BIRTH_DATE = (
+    r"(?=\d{1,4}[./-]\d)(?<=(?i:born|birth|birthday|dob|geboren)(?: on| is| am|:)? ?)(?<!\d)"
+    r"(?:\d{4}-\d\d-\d\d|\d{1,2}([./-])\d{1,2}\4\d{4})(?!\d)"
+)
+#: Number and name of a street; the word for its kind stays.
+STREET = (
+    r"(?<![\w.,-])\d{1,5}[a-z]? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+    r"(?= (?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Terrace)(?!\w))"
+)
 ENTITY = "|".join([
-    EMAIL, rf"(?=[\d(+])(?:{ADDRESS}|{CARD}|{SOCIAL}|{PHONE})", LONG_ADDRESS, ACCESS_KEY, HEX_SECRET, PASSWORD
+    EMAIL, rf"(?=[\d(+])(?:{ADDRESS}|{CARD}|{SOCIAL}|{BIRTH_DATE}|{STREET}|{PHONE})", DEVICE, LONG_ADDRESS, ACCESS_KEY,
+    rf"(?=[A-Z\d])(?:{BANK_ACCOUNT}|{PASSPORT})", rf"(?=[Aegrsx])(?:{TOKEN})", HEX_SECRET, PASSWORD,
 ])
 
 #: Given names that keep their gender: each is replaced by another of its row.
@@ -67,9 +89,17 @@ NO_NAMES = (
 )
 NAME_PART = rf"(?!(?:{NO_NAMES}|I)(?![\p{{L}}'’.]))\p{{Lu}}[\p{{L}}'’]*+"
 PARTICLES = "(?:(?:van|von|der|den|de|la|del|di|da|du|bin|al|el) ){0,2}"
-#: A name of up to four parts, after a title or from a listed given name on.
+#: What people say before their names, and what only people do; names of two or three parts stand next to it.
+BEFORE_NAMES = "(?i:my name is|i am|i'm|signed by|signed|sincerely,|regards,|patient|employee|customer|tenant)"
+AFTER_NAMES = (
+    "lives|lived|was born|is married|married|died|graduated|phoned|emailed|e-mailed|retired|works as|worked as"
+    r"|and (?:his|her) |\(born|, aged \d|, \d\d,"
+)
+FULL_NAME = rf"{NAME_PART}(?:[ -]{PARTICLES}{NAME_PART}){{1,2}}"
+IN_CONTEXT = rf"(?={FULL_NAME})(?:(?<={BEFORE_NAMES}\s)|(?={FULL_NAME} ?(?:{AFTER_NAMES})))"
+#: A name of up to four parts: after a title, from a listed given name on, or told by the words around it.
 NAME = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{TITLES})(?:\.\s?|\s)|(?=(?:{'|'.join(n for row in GIVEN_NAMES for n in row)})(?!\p{{L}})))"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{TITLES})(?:\.\s?|\s)|(?=(?:{'|'.join(n for row in GIVEN_NAMES for n in row)})(?!\p{{L}}))|{IN_CONTEXT})"
     rf"({PARTICLES}{NAME_PART}(?:(?:(?<=(?<!\p{{L}})\p{{Lu}})\.)?[ -]{PARTICLES}{NAME_PART}){{0,3}})"
 )
 #: One word of a name, wherever it stands.
@@ -113,6 +143,14 @@ def _surrogate() -> Column:
     local = F.concat(_same_form(F.substring_index(value, "@", 1)), more)
     address = F.concat_ws(".", *[(_number(i, 254) + 1).cast("string") for i in range(4)])
     hexadecimal = _same_form(value, ("0123456789abcdef",))
+
+    def date_part(part: Column, i: Column) -> Column:
+        year = (_number(i, 70) + 1935).cast("string")
+        # Day and month may stand in either order.
+        return F.when(F.length(part) == 4, year).otherwise(F.lpad((_number(i, 12) + 1).cast("string"), 2, "0"))
+
+    mark = F.regexp_extract(value, r"\D", 0)
+    date = F.array_join(F.transform(F.regexp_extract_all(value, F.lit(r"\d+"), F.lit(0)), date_part), "\n")
     result = F.when(value.rlike(f"^(?:{EMAIL})$"), F.concat(
         local, F.lit("@mail"), _number(0, 1000).cast("string"), F.lit(".example.com")
     ))
@@ -120,6 +158,13 @@ def _surrogate() -> Column:
     result = result.when(value.rlike(f"^(?:{LONG_ADDRESS})$"), F.concat_ws(
         ":", F.lit("2001:db8"), *[F.substring("digest", 4 * i + 1, 4) for i in range(6)]
     ))
+    result = result.when(value.rlike(r"^(?:\d{4}-\d\d-\d\d|\d{1,2}([./-])\d{1,2}\1\d{4})$"), F.replace(date, F.lit("\n"), mark))
+    result = result.when(value.rlike(f"^(?:{DEVICE})$"), _same_form(value, ("0123456789", "abcdef", "ABCDEF")))
+    # Marks of keys and countries of accounts stay.
+    kept = r"^(?:gh[oprsu]_|github_pat_|glpat-|[rs]k[-_]|xox[abeprs]-|AIza|eyJ|[A-Z]{2}(?=\d\d ?[A-Z0-9]{4} ?[A-Z0-9]{4}))"
+    result = result.when(value.rlike(f"^(?:{TOKEN}|{BANK_ACCOUNT})$"), F.concat(
+        F.regexp_extract(value, kept, 0), _same_form(F.regexp_replace(value, kept, "")), more
+    ))
     country = r"^\+(?:\d{1,3}(?!\d)|\d)"
     result = result.when(value.rlike(r"^\+\d"), F.concat(
         F.regexp_extract(value, country, 0), _same_form(F.regexp_replace(value, country, ""))
@@ -134,7 +179,10 @@ def _surrogate() -> Column:
         step = F.pmod(F.xxhash64("secret", F.lit(names[0])), F.lit(len(names) - 1)) + 1
         at = F.pmod(F.array_position(row, value) - 1 + step, F.lit(len(names))).cast("int")
         result = result.when(value.isin(*names), F.get(row, at))
-    name = F.concat(_same_form(value), F.when(F.col("attempt") > 2, _same_form(F.lower(value))).otherwise(""))
+    # The last vowel tells the gender of many names.
+    end = F.regexp_extract(value, "[aeiouаеиоуя]$", 0)
+    alike = F.concat(_same_form(F.regexp_replace(value, "[aeiouаеиоуя]$", "")), end)
+    name = F.concat(alike, F.when(F.col("attempt") > 2, _same_form(F.lower(value))).otherwise(""))
     return result.otherwise(F.when(value.rlike(r"^\p{L}+$"), name).otherwise(F.concat(_same_form(value), more)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def tokenizer_path() -> str:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, "marketlens")
+    """The key that the session names, or else a new one, which nobody can try values against."""
+    return spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -161,6 +161,26 @@ def test_many_forms_of_personal_data_are_found(spark):
     assert found[200]["text"] == plain and found[200]["n_replaced"] == 0
 
 
+def test_marked_secrets_and_records_are_found(spark):
+    # All personal data and secrets below are made up.
+    private = [
+        "ghp_" + "a1B2" * 9, "sk-" + "Zx9" * 10, "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "00:1a:2B:3c:4d:5e",
+        "passport number X1234567", "born 1985-03-12", "born on 12.03.1985", "12 Baker Street",
+    ]
+    names = ["Priya Raman lives in Pune", "My name is Wei Zhang.", "Tomasz Nowak, aged 41, won", "Ines Costa was born here"]
+    plain = "New York and Los Angeles grew in 1985-03-12; AB12 units, 12 Angry Men, The High Court said no. I am Happy."
+    rows = list(enumerate([*private, *names, plain]))
+    found = [r["text"] for r in sorted(replace_personal_data(table(spark, rows), "key").collect(), key=lambda r: r["doc_id"])]
+    for (_, old), new in zip(rows[: len(private)], found):
+        assert new.split()[-1 if "Street" not in old else 0] != old.split()[-1 if "Street" not in old else 0], new
+        assert len(new) == len(old) and re.sub(r"\w", "", new) == re.sub(r"\w", "", old), new
+    assert found[0].startswith("ghp_") and found[2].startswith("DE") and found[8].endswith(" Street")
+    assert 1 <= int(found[6][10:12]) <= 12 and 1 <= int(found[7][8:10]) <= 12
+    for part, new in zip(["Priya|Raman", "Wei|Zhang", "Tomasz|Nowak", "Ines|Costa"], found[len(private):]):
+        assert not re.search(part, new), new
+    assert found[-1] == plain
+
+
 def test_whole_names_are_replaced_wherever_they_stand(spark):
     # All names below are made up.
     rows = [
