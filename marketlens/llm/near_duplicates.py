@@ -11,25 +11,26 @@
 
 Groups of copies can hold a large part of a corpus, so their pairs are never
 all listed.  First every class is compared with one partner of each of its
-bands and linked to the likeliest; most groups are whole after that.  Then only
-pairs whose ends still lie in different components are looked at, all of them.
+bands and linked to the likeliest; most groups are whole after that.  Then all
+texts that may still have a link to another component are compared in full,
+block by block; of the links found in a task only those that join something go on.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.shingles import shingle_set
-from marketlens.operators.checkpoints import free_shuffles, materialize
+from marketlens.operators.checkpoints import TEXT_BYTES, free_shuffles, materialize
 
 #: Enough to tell most pairs just below a threshold from those above it without their full sets.
 MINIMA = 512
@@ -47,6 +48,9 @@ TASK_ROWS = 8192
 FILTER_BITS = 1 << 23
 #: About how many pairs are confirmed in one task.
 TILE_PAIRS = 16_384
+#: Most shingles of texts compared in full in a block, and about how many meet in one task.
+SET_BLOCK = 1 << 18
+TASK_SHINGLES = 1 << 19
 #: What a comparison needs of each text.
 SIDE = ("n_shingles", "planes", "component")
 
@@ -128,19 +132,23 @@ def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.getbit("marks", F.col("bit")) == 1).drop("word", "bit", "marks")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (id, found) of the documents of ``ids``, and perhaps of some others."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set((t.as_py() or "").encode(), words).view(np.int64) for t in batch["text"]]
             yield pa.record_batch([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "found"])
 
-    found = (
-        _likely_among(docs.select(F.col("doc_id").cast("long"), "text"), ends)
-        .mapInArrow(sets, "id long, found array<long>")
+    return _likely_among(docs.select(F.col("doc_id").cast("long"), "text"), ids).mapInArrow(
+        sets, "id long, found array<long>"
     )
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    found = _shingle_sets(docs, ends, words)
     # Pairs lie in a square of ids; a text goes to the few tiles of it that it has pairs in, not to each pair.
     side = math.ceil(math.sqrt(pairs.count() / TILE_PAIRS)) or 1
     tile = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
@@ -163,63 +171,122 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return tiled.groupBy("tile").cogroup(found.join(wanted, "id").groupBy("part")).applyInArrow(confirm, "a long, b long")
 
 
-def _pairs_between(
-    left: dict[str, np.ndarray], right: dict[str, np.ndarray], band: int, limit: float, percent: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of pairs across components that sizes and signatures may link, where ``band`` is the first they share."""
-    n = right["n_shingles"]
-    for i, doc_id in enumerate(left["doc_id"]):
-        size = left["n_shingles"][i]
-        may = (100 * np.minimum(n, size) >= percent * np.maximum(n, size)) & (right["component"] > left["component"][i])
-        rows = np.flatnonzero(may)
-        if len(rows):
-            rows = rows[estimated_similarity(right["planes"][rows], left["planes"][i]) >= limit]
-            same = right["bands"][rows] == left["bands"][i]
-            rows = rows[left["bands"][i][same.argmax(axis=1)] == band]
-            yield np.full(len(rows), doc_id), right["doc_id"][rows]
+def _in_blocks(rows: DataFrame, key: str, weight: Column, block: int, task: int) -> DataFrame:
+    """Deal the rows of each ``key`` into blocks, of which each two meet in one ``part``.
 
-
-def _all_apart(rest: DataFrame, limit: float, percent: int) -> DataFrame:
-    """Every pair (a, b) that shares a band across components and that sizes and signatures may link.
-
-    Texts of a band are dealt into blocks, and each two blocks meet in one
-    task, so a crowded band spreads over many tasks of bounded size.
+    A crowded key so spreads over many tasks of bounded size.
     """
     sizes = materialize(
-        rest.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+        rows.groupBy(key).agg(F.sum(weight).alias("n")).withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
     )
-    parts = math.ceil((sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 1) / TASK_ROWS)
-    dealt = (
-        rest.join(sizes.select("band", "blocks"), "band")
+    parts = math.ceil((sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 1) / task)
+    return (
+        rows.join(sizes.select(key, "blocks"), key)
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
         .drop("other", "blocks")
-        .withColumn("part", F.pmod(F.xxhash64("band", "low", "high"), F.lit(parts)))
+        .withColumn("part", F.pmod(F.xxhash64(key, "low", "high"), F.lit(parts)))
     )
 
+
+def _joining_pairs(
+    part: pa.Table, key: str, sizes: np.ndarray, joined: np.ndarray, percent: int,
+    alike: Callable[[int, np.ndarray], np.ndarray],
+) -> pa.Table:
+    """Pairs (a, b) of a part's texts that are ``alike``, without those whose ends others already join.
+
+    ``part`` is sorted by its blocks; ``joined`` tells for each row what it already belongs to.
+    """
+    keys = np.stack([part[c].to_numpy() for c in (key, "low", "high", "own")])
+    cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+    rows = np.split(np.arange(len(part)), cuts)
+    blocks = {tuple(keys[:, block[0]].tolist()): block for block in rows if len(block)}
+    found = []
+    for (of, low, high, own), block in blocks.items():
+        other = blocks.get((of, low, high, high), ())
+        if own != low or not len(other):
+            continue
+        for at, row in enumerate(block):
+            rest = other[at + 1 :] if low == high else other
+            n, size = sizes[rest], sizes[row]
+            may = (100 * np.minimum(n, size) >= percent * np.maximum(n, size)) & (joined[rest] != joined[row])
+            rest = rest[may]
+            if len(rest):
+                rest = rest[alike(row, rest)]
+                for new in rest[np.unique(joined[rest], return_index=True)[1]]:
+                    found.append((row, new))
+                    joined[joined == joined[new]] = joined[row]
+    ends = np.array(found, np.int64).reshape(-1, 2)
+    ids = part["doc_id"].to_numpy()
+    return pa.table({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+
+
+def _by_block(part: pa.Table, key: str) -> pa.Table:
+    return part.sort_by([(c, "ascending") for c in (key, "low", "high", "own")])
+
+
+def _all_apart(rest: DataFrame, limit: float, percent: int) -> DataFrame:
+    """Pairs (a, b) that hold together all texts which may be linked across components.
+
+    Any two texts that share a band, lie in different components and may be
+    linked by their sizes and signatures are joined by these pairs, if not
+    directly then through others.  There are fewer of them than texts in a task.
+    """
+
     def compare(part: pa.Table) -> pa.Table:
-        part = part.sort_by([(c, "ascending") for c in ("band", "low", "high", "own")])
-        plain = {c: part[c].to_numpy() for c in ("band", "low", "high", "own", "doc_id", "component", "n_shingles")}
-        for c in ("planes", "bands"):
-            plain[c] = part[c].combine_chunks().flatten().to_numpy().reshape(len(part), -1)
-        keys = np.stack([plain[c] for c in ("band", "low", "high", "own")])
-        starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
-        blocks = {}
-        for start, end in zip(starts, [*starts[1:], len(part)]):
-            band, low, high, own = keys[:, start].tolist()
-            blocks[band, low, high, own] = {c: column[start:end] for c, column in plain.items()}
-        found = [(np.empty(0, np.int64),) * 2]
-        for (band, low, high, own), block in blocks.items():
-            other = blocks.get((band, low, high, low + high - own))
-            if other:
-                found += _pairs_between(block, other, band, limit, percent)
-        return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
+        part = _by_block(part, "band")
+        component = part["component"].to_numpy()
+        planes = part["planes"].combine_chunks().flatten().to_numpy().reshape(len(part), -1)
+
+        def alike(row: int, others: np.ndarray) -> np.ndarray:
+            may = component[others] != component[row]
+            if may.any():
+                may[may] = estimated_similarity(planes[others[may]], planes[row]) >= limit
+            return may
 
+        texts = np.unique(part["doc_id"].to_numpy(), return_inverse=True)[1]
+        return _joining_pairs(part, "band", part["n_shingles"].to_numpy(), texts, percent, alike)
+
+    columns = rest.select("band", "doc_id", "n_shingles", "component", "planes")
+    dealt = _in_blocks(columns, "band", F.lit(1), BLOCK, TASK_ROWS)
     return dealt.groupBy("part").applyInArrow(compare, "a long, b long")
 
 
+def _links_between(rest: DataFrame, near: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) by full shingle sets that join all components which such links join.
+
+    ``near`` (id, component) has the texts that may be linked, in groups beyond which none has a link.
+    """
+    texts = materialize(
+        rest.select("doc_id", "component").distinct().join(near.distinct().toDF("doc_id", "near"), "doc_id")
+        .join(rest.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    )
+    sets = _shingle_sets(docs, texts.select("doc_id"), words).where(F.size("found") > 0)
+
+    def confirm(part: pa.Table) -> pa.Table:
+        part = _by_block(part, "near")
+        lists = part["found"].combine_chunks()
+        cuts = lists.offsets.to_numpy()
+        values, shingles = np.unique(lists.values.to_numpy(), return_inverse=True)
+        sizes, marked = np.diff(cuts), np.zeros(len(values), np.uint8)
+
+        def alike(row: int, others: np.ndarray) -> np.ndarray:
+            own, first, last = shingles[cuts[row] : cuts[row + 1]], others[0], others[-1] + 1
+            marked[own] = 1
+            both = marked[shingles[cuts[first] : cuts[last]]]
+            shared = np.add.reduceat(both, cuts[first:last] - cuts[first], dtype=np.int64)[others - first]
+            marked[own] = 0
+            return 100 * shared >= percent * (sizes[others] + sizes[row] - shared)
+
+        return _joining_pairs(part, "near", sizes, part["component"].to_numpy().copy(), percent, alike)
+
+    dealt = _in_blocks(texts, "near", F.col("n_shingles"), SET_BLOCK, TASK_SHINGLES).drop("n_shingles")
+    return dealt.join(sets.withColumnRenamed("id", "doc_id"), "doc_id").groupBy("part").applyInArrow(
+        confirm, "a long, b long"
+    )
+
+
 def _still_apart(candidates: DataFrame, links: DataFrame | None) -> DataFrame:
     """Candidates in bands that more than one component has part in, with their component."""
     if links is None:
@@ -274,7 +341,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     agree = percent / 100 + (1 - percent / 100) * 2.0**-BITS
     limit = percent / 100 - SLACK * (agree * (1 - agree) / MINIMA) ** 0.5 / (1 - 2.0**-BITS)
-    signed = materialize(signatures(docs, words))
+    signed = materialize(signatures(docs, words), TEXT_BYTES)
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     members = materialize(
         signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
@@ -295,10 +362,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     for turn in range(ROUNDS):
         likely = _one_partner_each(_still_apart(candidates, links), heads, turn, limit, percent)
         found = _confirmed(materialize(likely), docs, words, percent)
-        links = materialize(found if links is None else links.union(found))
+        links = materialize(found if links is None else links.union(found), TEXT_BYTES)
         free_shuffles(docs.sparkSession)
     rest = materialize(_still_apart(candidates, links).join(heads, "doc_id"))
-    more = _confirmed(materialize(_all_apart(rest, limit, percent)), docs, words, percent)
+    near = connected_components(_all_apart(rest, limit, percent))
+    more = _links_between(rest, near, docs, words, percent)
     final = connected_components(links.union(more)).withColumnRenamed("id", "class_id")
     component = F.coalesce("component", "class_id")
     return members.join(final, "class_id", "left").select(

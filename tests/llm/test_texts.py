@@ -101,7 +101,33 @@ def test_pairs_of_a_crowded_band_do_not_depend_on_blocks(spark, monkeypatch):
     for block in (3, 1024):
         monkeypatch.setattr(near_duplicates, "BLOCK", block)
         found = near_duplicates._all_apart(rest, 0.7, 80).collect()
-        assert sorted(tuple(sorted(r)) for r in found) == list(combinations(range(20), 2))
+        # One pair less than texts joins them all; the number doesn't grow with its square.
+        assert len(found) == 19
+        assert len({tuple(sorted(r)) for r in found}) == 19
+        joined = connected_components(spark.createDataFrame(found, "a long, b long")).collect()
+        assert {r["id"]: r["component"] for r in joined} == dict.fromkeys(range(20), 0)
+
+
+@pytest.mark.parametrize("block", [300, 1 << 18])
+def test_texts_near_the_threshold_are_compared_in_full(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", 4 * block)
+    random = np.random.default_rng(8)
+    common = words(random, 100)
+    rows = []
+    for i in range(40):
+        text = list(common)
+        for at in random.integers(0, 100, 3):
+            text[at] = f"new{random.integers(9)}"
+        rows.append((i, " ".join(text)))
+    docs = table(spark, rows)
+    rest = near_duplicates.signatures(docs, 3).withColumn("component", F.col("doc_id"))
+    near = spark.createDataFrame([(i, 0) for i in range(40)], "id long, component long")
+    found = near_duplicates._links_between(rest, near, docs, 3, 85).collect()
+    groups = {i: group for i, (_, group, _) in groups_plainly(rows, 3, 85).items()}
+    assert 1 < len(set(groups.values())) < 40
+    joined = connected_components(spark.createDataFrame(found, "a long, b long")).collect()
+    assert {i: i for i in range(40)} | {r["id"]: r["component"] for r in joined} == groups
 
 
 def test_components_of_chains_stars_and_rings(spark):
