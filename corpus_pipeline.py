@@ -19,7 +19,7 @@ from marketlens.llm.packing import pack_pieces
 from marketlens.llm.personal_data import replace_personal_data
 from marketlens.llm.quality import learn_quality, score_quality
 from marketlens.llm.tokens import token_pieces
-from marketlens.operators.checkpoints import ensure_checkpoint_dir, free_shuffles, materialize
+from marketlens.operators.checkpoints import TEXT_BYTES, ensure_checkpoint_dir, free_shuffles, materialize
 from marketlens.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -57,7 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     pieces = token_pieces(
         docs, queries.tokenizer_path(), queries.END_ID, queries.SEQUENCE_LENGTH, with_ids=False
     )
-    return pack_pieces(materialize(pieces), queries.SEQUENCE_LENGTH)
+    return pack_pieces(materialize(pieces, TEXT_BYTES), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [

@@ -21,7 +21,7 @@ from marketlens.llm.tokens import token_pieces
 from marketlens.llm.toxicity import held_out as held_out_toxicity
 from marketlens.llm.toxicity import learn_toxicity, score_toxicity
 from marketlens.llm.whitening import whiten
-from marketlens.operators.checkpoints import materialize
+from marketlens.operators.checkpoints import TEXT_BYTES, materialize
 from marketlens.sources.tables import table_path
 
 SHARDS = 24
@@ -88,7 +88,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = token_pieces(
         _table(spark, tables, "documents"), tokenizer_path(), END_ID, SEQUENCE_LENGTH, with_ids=False
     )
-    return pack_pieces(materialize(pieces), SEQUENCE_LENGTH)
+    return pack_pieces(materialize(pieces, TEXT_BYTES), SEQUENCE_LENGTH)
 
 
 def surrogate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -16,8 +16,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words, and pieces of them, whose ids a worker remembers at once.
-REMEMBERED = 300_000
+#: Most words, and as many pieces of them, whose ids a worker remembers.  Frequent ones come
+#: early, so what comes once this is full is worked out anew each time.
+REMEMBERED = 60_000
 #: Characters that lower-casing and letter classes treat alike everywhere: printable
 #: ASCII, white space, and Latin, Greek and Cyrillic letters without combining marks.
 _PLAIN = re.compile("[\t-\r -~\u00c0-\u024f\u0391-\u03a1\u03a4-\u03a9\u03b1-\u03c9\u0410-\u044f\u2010-\u2026]*")
@@ -59,19 +60,17 @@ class TokenIds:
         words, known = _SPACE.sub(" ", text).split(" "), self._words
         new = set(words).difference(known)
         if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = set(words)
             self._learn(list(new))
-        return b"".join(map(known.__getitem__, words))
+        ids = b"".join(map(known.__getitem__, words))
+        if len(known) > REMEMBERED:
+            _forget(known, new)
+        return ids
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of plain words."""
         # Only a capital sigma's lower case depends on what follows it.
         cut = [self._pieces(word.replace("\u03a3", "\u03c3").lower()) for word in words]
         known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
         new = list(set(chain.from_iterable(cut)).difference(known))
         if new:
             # Spaces are bytes too; here they only keep the pieces apart.
@@ -80,6 +79,13 @@ class TokenIds:
                 known[piece] = struct.pack(f"<{len(ids)}I", *ids) if (ids := [t.id for t in self._merge(signs)]) else b""
         for word, pieces in zip(words, cut):
             self._words[word] = known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces])
+        if len(known) > REMEMBERED:
+            _forget(known, new)
+
+
+def _forget(known: dict[str, bytes], some: Iterable[str]) -> None:
+    for key in some:
+        del known[key]
 
 
 @lru_cache(maxsize=2)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.llm import tokens
 from marketlens.llm.hashed_search import nearest_by_codes
 from marketlens.llm.mixing import mix_sources, repeat_taken, word_count
 from marketlens.llm.packing import best_fit_plan, pack_pieces
@@ -108,6 +109,17 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert len(packed) == len({(r["sequence_id"], r["offset"]) for r in packed}) == pieces.count()
 
 
+def test_what_the_tokenizer_remembers_is_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    ids = tokens.TokenIds(path)
+    for i in range(50):
+        text = f"One more text, the {i}th, with word{i} and it's new{i} words."
+        whole = ids._tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.packed(text), "<u4").tolist() == whole
+        assert max(len(ids._words), len(ids._known)) <= 10
+
+
 def vectors(spark):
     """Clusters, repeated vectors, and rows that take no part."""
     random = np.random.default_rng(2)
