@@ -1,9 +1,8 @@
 """Sessionisation: bursts of events separated by a minimum gap.
 
-A player can hold a large part of all events, so no window spans a player.
-Windows run over one player's day; what a day needs from earlier ones (how
-far they reach, and where their last session started) comes from a table with
-one row per player and day.
+A player can hold a large part of all events, so no window spans all of a
+player's events.  Those of a day are joined first; that leaves at most one
+session per gap and day, and only these are joined across days.
 """
 
 from __future__ import annotations
@@ -51,27 +50,28 @@ def _joined(intervals: DataFrame, gap_minutes: int) -> DataFrame:
     """Join a player's intervals that start less than the gap after the latest end so far.
 
     Intervals are first added up per player and start, as equal starts always
-    belong together.
+    belong together.  All steps of a day use the same shuffle.
     """
-    day = ["id", "_day"]
-    starts = intervals.groupBy("id", "_s").agg(
+    days = intervals.withColumn("_day", F.to_date("_s")).where(F.col("id").isNotNull() & F.col("_day").isNotNull())
+    starts = days.repartition("id", "_day").groupBy("id", "_day", "_s").agg(
         F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.sum("_spend").alias("_spend")
-    ).withColumn("_day", F.to_date("_s"))
-    in_day = Window.partitionBy(*day).orderBy("_s")
-    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_days = Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-
-    reach = starts.groupBy(*day).agg(F.max("_e").alias("_reach"))
-    reach = reach.select(*day, F.max("_reach").over(earlier_days).alias("_reached"))
-    latest = F.greatest(F.max("_e").over(before), F.col("_reached"))
-    opens = latest.isNull() | (F.col("_s") >= latest + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
-    marked = starts.join(reach, day).withColumn("_opened", F.when(opens, F.col("_s")))
+    )
+    within_days = _joined_within(starts, ["id", "_day"], gap_minutes)
+    return _joined_within(within_days, ["id"], gap_minutes).select(
+        "id", F.col("_s").alias("session_start"), F.col("_e").alias("session_end"),
+        F.col("_n").alias("purchases"), F.col("_spend").alias("spend"),
+    )
 
-    last = marked.groupBy(*day).agg(F.max("_opened").alias("_last"))
-    last = last.select(*day, F.max("_last").over(earlier_days).alias("_running"))
-    so_far = F.max("_opened").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+def _joined_within(intervals: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("_s")
+    latest = F.max("_e").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest.isNull() | (F.col("_s") >= latest + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        marked.withColumn("_opened", so_far).join(last, day)
-        .groupBy("id", F.coalesce("_opened", "_running").alias("session_start"))
-        .agg(F.max("_e").alias("session_end"), F.sum("_n").alias("purchases"), F.sum("_spend").alias("spend"))
+        intervals.withColumn("_opened", F.when(opens, F.col("_s")))
+        .withColumn("_opened", F.max("_opened").over(so_far))
+        .groupBy(*keys, "_opened")
+        .agg(F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.sum("_spend").alias("_spend"))
+        .withColumnRenamed("_opened", "_s")
     )

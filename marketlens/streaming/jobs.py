@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.dates import add_rounded_days, event_date, event_time, seconds_between
+from marketlens.operators.checkpoints import materialize
 from marketlens.operators.sessions import SESSION_GAP_MINUTES, merge_sessions, sessions_of
 from marketlens.streaming.feeds import read_partials, start_partials, write_partial
 
@@ -285,20 +286,23 @@ def read_player_running_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 SESSION_BUCKETS = 64
-SESSION_SCHEMA = (
-    "id long, session_start timestamp_ntz, session_end timestamp_ntz, purchases long, spend double"
-)
 
 
-def _session_records(spark: SparkSession, out: str, before_batch: int, buckets: list[int]) -> DataFrame:
-    """Current sessions (latest record per key, not deleted) in the given buckets."""
+def _current_sessions(changes: DataFrame) -> DataFrame:
+    """The latest record of each session that is not deleted; a batch has one record of each at most."""
+    columns = ["session_end", "purchases", "spend", "deleted"]
+    latest = changes.groupBy("id", "session_start").agg(*[F.max_by(c, "batch_id").alias(c) for c in columns])
+    return latest.where(~F.col("deleted")).drop("deleted")
+
+
+def _session_records(spark: SparkSession, out: str, before_batch: int) -> DataFrame | None:
+    """Session records of earlier batches; None where there are none."""
     try:
         changes = read_partials(spark, out, "sessions")
     except AnalysisException:  # nothing written yet
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    changes = changes.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < before_batch))
-    latest = _latest(changes, ["id", "session_start"])
-    return latest.where(~F.col("deleted")).select("id", "session_start", "session_end", "purchases", "spend")
+        return None
+    earlier = changes.where(F.col("batch_id") < before_batch)
+    return None if earlier.isEmpty() else earlier
 
 
 def start_player_sessions(stream: DataFrame, out: str, **trigger) -> StreamingQuery:
@@ -319,28 +323,29 @@ def start_player_sessions(stream: DataFrame, out: str, **trigger) -> StreamingQu
 
     def batch(df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         bucket = F.pmod(F.xxhash64("id"), F.lit(SESSION_BUCKETS)).cast("int")
-        rows = df.select("transaction_id", "id", event_time("date", "time").alias("event_time"), "amount")
-        buckets = [r.b for r in rows.select(bucket.alias("b")).distinct().collect()]
-        span = rows.groupBy("id").agg(F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"))
-        current = _session_records(spark, out, batch_id, buckets) if buckets else spark.createDataFrame([], SESSION_SCHEMA)
-        near = current.join(span, "id").where(
+        earlier = _session_records(spark, out, batch_id)
+        if earlier is None:
+            new = sessions_of(df).withColumn("deleted", F.lit(False))
+            return {"sessions": new.withColumn("bucket", bucket)}
+        buckets = [r.b for r in df.select(bucket.alias("b")).distinct().collect()]
+        span = df.groupBy("id").agg(F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"))
+        near = _current_sessions(earlier.where(F.col("bucket").isin(buckets))).join(span, "id").where(
             (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap)
         ).drop("_lo", "_hi")
-        merged = merge_sessions(near, rows)
+        near = materialize(near)
+        merged = materialize(merge_sessions(near, df))
         absorbed = near.join(merged.select("id", "session_start"), ["id", "session_start"], "left_anti")
-        records = merged.select(*[F.col(c) for c in ["id", "session_start", "session_end", "purchases", "spend"]],
-                                F.lit(False).alias("deleted")).unionByName(
-            absorbed.withColumn("deleted", F.lit(True))
-        )
+        records = merged.withColumn("deleted", F.lit(False)).unionByName(absorbed.withColumn("deleted", F.lit(True)))
         return {"sessions": records.withColumn("bucket", bucket)}
 
-    return start_partials(dedup_transactions(stream), out, _checkpoint(out), batch,
+    # Only what sessions need goes through the shuffle that finds repeated transactions.
+    rows = stream.select("transaction_id", "id", event_time("date", "time").alias("event_time"), "amount")
+    return start_partials(dedup_transactions(rows), out, _checkpoint(out), batch,
                           partition_by={"sessions": ["bucket"]}, **trigger)
 
 
 def read_player_sessions(spark: SparkSession, out: str) -> DataFrame:
-    latest = _latest(read_partials(spark, out, "sessions"), ["id", "session_start"])
-    return latest.where(~F.col("deleted")).select(
+    return _current_sessions(read_partials(spark, out, "sessions")).select(
         "id",
         F.col("session_start").cast("timestamp_ntz"),
         F.col("session_end").cast("timestamp_ntz"),

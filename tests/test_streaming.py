@@ -175,6 +175,14 @@ def test_listing_flow(spark, scratch_dir, tmp_path):
     assert ok, why
 
 
+def test_sessions_shuffle_events_once_and_then_only_a_days_sessions(spark):
+    df = spark.createDataFrame([], "transaction_id long, id long, event_time timestamp_ntz, amount double")
+    plan = S.sessions_of(df)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+    plan = S.sessions_of(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_sessions_over_midnight_match_brute_force(spark):
     import datetime as dt
     import random
