@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import event_date
 from marketlens.functions.numeric import ratio
-from marketlens.operators.baskets import basket_patterns, item_counts, lift, pair_counts
+from marketlens.operators.baskets import basket_patterns, best_additions, item_counts, lift, pair_counts
 from marketlens.operators.checkpoints import materialize
 from marketlens.operators.independence import independence_tests
 from marketlens.operators.percentiles import percentile_columns
@@ -70,16 +70,12 @@ def item_recommendations(purchases: DataFrame, items: DataFrame, most: int = 5)
         "item_a", "item_b", (F.col("baskets") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("similarity")
     )
     both_ways = materialize(similar.union(similar.select("item_b", "item_a", "similarity")))
-    has = patterns.select("set", F.explode("items").alias("item_a"))
-    scores = has.join(both_ways, "item_a").groupBy("set", "item_b").agg(F.round(F.sum("similarity"), 9).alias("score"))
-    new = scores.where(F.col("score") > 0).join(has.withColumnRenamed("item_a", "item_b"), ["set", "item_b"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("score"), "item_b"))
-    best = new.withColumn("rank", rank).where(F.col("rank") <= most).join(
-        items.select(F.col("item_code").alias("item_b"), F.col("game_items").alias("item")), "item_b"
-    )
-    listed = F.collect_list(F.struct("rank", F.col("item_b").alias("item_code"), "item", "score")).alias("best")
-    by_items = patterns.select("set", "items").join(best.groupBy("set").agg(listed), "set")
-    return owned.join(by_items, "items").select("id", F.explode("best").alias("b")).select("id", "b.*")
+    by_items = patterns.select("set", "items").join(best_additions(patterns, both_ways, most), "set")
+    ranked = owned.join(by_items, "items").select("id", F.posexplode("best").alias("place", "b"))
+    names = items.select("item_code", F.col("game_items").alias("item"))
+    return ranked.select("id", (F.col("place") + 1).alias("rank"), F.col("b.item").alias("item_code"), "b.below").join(
+        names, "item_code"
+    ).select("id", "rank", "item_code", "item", (-F.col("below")).alias("score"))
 
 
 def repeat_buyer_intervals(purchases: DataFrame, items: DataFrame) -> DataFrame:

@@ -105,6 +105,27 @@ def test_a_huge_basket_is_paired_in_parts(spark, monkeypatch):
     assert {p for p, n in pairs.items() if n > 1} == {(3, 5)}
 
 
+@pytest.mark.parametrize("scored, held, cells", [(512, 1 << 19, 1 << 22), (4, 30, 40)])
+def test_best_additions_match_plain_sums(spark, monkeypatch, scored, held, cells):
+    for name, value in (("SCORED", scored), ("TASK_ITEMS", held), ("CELLS", cells)):
+        monkeypatch.setattr(baskets, name, value)
+    rng = random.Random(6)
+    # Few different similarities, so that many scores tie; item 99 is like nothing.
+    alike = {(a, b): rng.choice([0.25, 0.5]) for a in range(20) for b in range(a) if rng.random() < 0.4}
+    alike |= {(b, a): s for (a, b), s in alike.items()}
+    sets = [sorted(rng.sample(range(20), rng.randint(1, 8))) for _ in range(30)] + [[99], list(range(20))]
+    found = baskets.best_additions(
+        spark.createDataFrame(list(enumerate(sets)), "set long, items array<long>"),
+        spark.createDataFrame([(*p, s) for p, s in alike.items()], "item_a long, item_b long, similarity double"), 5,
+    )
+    expected = {}
+    for i, items in enumerate(sets):
+        scores = {b: sum(alike.get((a, b), 0) for a in items) for b in range(20) if b not in items}
+        if best := sorted((-score, b) for b, score in scores.items() if score > 0)[:5]:
+            expected[i] = best
+    assert {r["set"]: [tuple(b) for b in r["best"]] for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("value, degrees, tail", [
     (3.841, 1, 0.05), (5.991, 2, 0.05), (6.635, 1, 0.01), (15.086, 5, 0.01), (18.307, 10, 0.05), (124.342, 100, 0.05),
     (0.0, 3, 1.0), (2000.0, 1, 0.0),
