@@ -182,15 +182,16 @@ def buyer_spend_clusters(
 
 def player_features(players: DataFrame, races: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per player: purchase behaviour (distinct transactions), race name and device."""
-    txns = distinct_transactions(purchases)
+    txns = distinct_transactions(
+        purchases.select("transaction_id", "id", "item_code", "amount", event_date("date").alias("day"))
+    )
     a = F.col("amount")
-    d = event_date("date")
     per = txns.groupBy("id").agg(
         F.count("*").alias("purchases"),
         F.count_if(a > 0).alias("positive_purchases"),
         F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("spend"),
         F.count_distinct("item_code").alias("distinct_items"),
-        F.count_distinct(d).alias("active_days"),
+        F.count_distinct("day").alias("active_days"),
     )
     p = players.join(races, "race_id", "left").join(per, "id", "left")
     return p.select(
@@ -212,7 +213,8 @@ def payer_propensity_model(players: DataFrame, races: DataFrame, purchases: Data
     Trained on players with a known 0/1 flag in the 'train' split; every
     player is scored.  Returns id, payer, split and score.
     """
-    feats = player_features(players, races, purchases).withColumn("split", holdout_split("id"))
+    # Every stage of the pipeline reads the features, so the purchase log is reduced to them once.
+    feats = materialize(player_features(players, races, purchases).withColumn("split", holdout_split("id")))
     labelled = feats.where(F.col("payer").isin(0, 1)).withColumn("label", F.col("payer").cast("double"))
     numeric = ["log_purchases", "log_positive", "log_spend", "log_items", "log_days"]
     pipeline = Pipeline(

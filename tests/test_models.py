@@ -102,6 +102,25 @@ def test_payer_model_beats_chance_on_held_out_players(spark, tables_dir):
     assert _auc([r.score for r in test], [r.payer for r in test]) > 0.55
 
 
+def test_payer_model_reads_the_purchase_log_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    players = spark.createDataFrame(
+        [(i, i % 2, i % 3, "pc" if i % 5 else "phone") for i in range(60)], "id long, payer int, race_id int, tech_type string"
+    )
+    races = spark.createDataFrame([(0, "elf"), (1, "orc")], "race_id int, race string")
+    rows = [(t, t % 40, t % 7, float(t % 4), f"2021-01-{t % 28 + 1:02}") for t in range(200)]
+    kinds = "transaction_id long, id long, item_code long, amount double, date string"
+    purchases = spark.createDataFrame(rows, kinds).mapInArrow(count, kinds)
+    assert M.payer_propensity_model(players, races, purchases).count() == 60
+    assert read.value == 200
+
+
 def test_days_model_beats_constant_on_held_out_listings(spark, tables_dir):
     pred = jobs.days_on_market_model(spark, tables_dir)
     train_mean = pred.where(F.col("split") == "train").agg(F.avg(F.log1p("days_exposition"))).first()[0]
